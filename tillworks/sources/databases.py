@@ -1,0 +1,32 @@
+"""Exchanging tables with a relational database over JDBC.
+
+``options`` are Spark's JDBC options, such as ``user`` and ``password``; the database's JDBC jar must be on
+Spark's class path.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_ROWS_PER_REQUEST = "10000"
+
+
+def read_database_table(
+    spark: SparkSession, url: str, table: str, columns: Sequence[str], slices: Sequence[str], **options: str
+) -> DataFrame:
+    """``columns`` of a table or view, fetched by one task per SQL condition in ``slices``.
+
+    The conditions must cover every row once. Without them Spark would pull the table through one task.
+    """
+    properties = {"fetchsize": _ROWS_PER_REQUEST} | options
+    return spark.read.jdbc(url, table, predicates=list(slices), properties=properties).select(*columns)
+
+
+def append_to_database(df: DataFrame, url: str, table: str, connections: int = 8, **options: str) -> None:
+    """Append ``df`` to a table, creating it if need be, over at most ``connections`` at a time.
+
+    Each connection commits by itself, so a failed run can leave some rows behind. Where that matters,
+    append to a staging table and swap it in inside the database.
+    """
+    properties = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": str(connections)} | options
+    df.write.jdbc(url, table, mode="append", properties=properties)
