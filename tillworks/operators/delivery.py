@@ -10,10 +10,10 @@ from tillworks.functions.money import sum_money
 from tillworks.functions.times import days_between, month_of
 from tillworks.operators.joins import lookup, side_by_side
 from tillworks.operators.orders import (
-    distinct_items,
     distinct_orders,
     is_delivered,
     item_totals,
+    priced_items,
     state_or_unknown,
     with_customer,
 )
@@ -72,8 +72,7 @@ def seller_scorecard(sellers: DataFrame, orders: DataFrame, items: DataFrame) ->
     """
     outcome = ("delivery_days", "is_late")
     deliveries = distinct_orders(orders.where(is_delivered()), delivery_days(), is_late())
-    priced = items.select("order_id", "order_item_id", "seller_id", "price", "freight_value")
-    sold = distinct_items(lookup(priced, deliveries, "order_id"), "seller_id", *outcome)
+    sold = lookup(priced_items(items, "seller_id"), deliveries, "order_id").distinct()
     shipments = materialize(sold.groupBy("seller_id", "order_id", *outcome).agg(*item_totals()).drop("order_id"))
     totals = shipments.groupBy("seller_id").agg(
         F.count("*").alias("orders"),

@@ -53,6 +53,16 @@ def lookup(
     return salted.join(repeated, [key, _SALT], how).drop(_SALT)
 
 
+def gather(df: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Shuffle ``df`` by ``key`` once, so that later groupings and joins that include it need no shuffle.
+
+    That would send a hot key to one task, so if there is one ``df`` is returned as it is: each later step
+    then combines rows before a shuffle of its own. ``keys_from`` is as in ``lookup``.
+    """
+    sampled = df if keys_from is None else keys_from
+    return df.repartition(key) if _small_enough_to_broadcast(sampled) or not hot_keys(sampled, key) else df
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

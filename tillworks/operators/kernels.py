@@ -24,12 +24,22 @@ def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return sum((at[:, None] - values) ** 2 for at, values in zip(centres, points))
 
 
-def member_totals(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Over the points nearest each centre (column), weighted sums of 1, squared distance and each feature."""
-    distances = squared_distances(centres, points)
-    nearest = distances.argmin(axis=0)
-    summands = (1, distances.min(axis=0), *points)
-    return np.array([np.bincount(nearest, weights * values, centres.shape[1]) for values in summands])
+def member_totals(runs: Sequence[np.ndarray], points: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    """For each run's centres: weighted sums of 1, |point|^2 and each feature over every centre's members.
+
+    A point belongs to its nearest centre, or to the first of several.
+    """
+    summands = np.vstack([np.ones_like(weights), (points**2).sum(axis=0), points]) * weights
+    lifted = np.vstack([points, np.ones_like(weights)])
+    totals = []
+    for centres in runs:
+        # The squared distance less |point|^2, which is the same for every centre.
+        scores = np.vstack([-2 * centres, (centres**2).sum(axis=0)]).T @ lifted
+        nearest = scores == scores.min(axis=0)
+        if np.count_nonzero(nearest) > len(weights):
+            nearest &= nearest.cumsum(axis=0) == 1
+        totals.append(summands @ nearest.astype(float).T)
+    return totals
 
 
 def memberships(slots: np.ndarray, weights: np.ndarray, slot_count: int) -> np.ndarray:

@@ -5,11 +5,13 @@ over the data per run and iteration, and cannot continue from given centres. Her
 unfinished runs together (Lloyd, 1982), and tasks return only per-centre totals.
 
 Few passes are needed because every start is first settled on a histogram of the data: a grid with a fixed
-number of cells, which is all that is ever collected.
+number of cells, which is all that is ever collected. The starts are then compared on all points, and the
+best of each ten is iterated on all points until it rests.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,60 +64,60 @@ class KMeans:
         """
         settings = list(dict.fromkeys(settings))
         cells, weights = self._histogram(max(k for k, _ in settings) + spare_points)
+        on_histogram = partial(member_totals, points=cells, weights=weights)
 
-        def on_histogram(runs: list[np.ndarray]) -> list[np.ndarray]:
-            return [member_totals(centres, cells, weights) for centres in runs]
-
-        settled: dict[tuple[int, int], list[Centres]] = {}
+        seeded = []
         for k, seed in settings:
             random = np.random.default_rng(seed)
-            seeded = [_seed_centres(cells, weights, k, random) for _ in range(starts)]
-            settled[k, seed] = [tuple(sorted(fit.centres)) for fit in self._iterate(seeded, on_histogram)]
-
-        # Starts that have already met would do the same work from here on, so they share one run.
-        distinct = list(dict.fromkeys(centres for group in settled.values() for centres in group))
-        fits = dict(zip(distinct, self._iterate(distinct, self._on_all_points)))
-        return {
-            setting: min((fits[centres] for centres in group), key=lambda fit: (fit.empty_clusters, fit.inertia))
-            for setting, group in settled.items()
-        }
+            seeded += [_seed_centres(cells, weights, k, random) for _ in range(starts)]
+        settled = self._iterate(seeded, on_histogram, self._max_iterations)
+
+        # Sorted centres give equal clusterings equal numbers, whichever start found them.
+        measured = self._iterate([sorted(fit.centres) for fit in settled], self._on_all_points, max_iterations=1)
+        winners = [
+            min(measured[first : first + starts], key=lambda fit: (fit.empty_clusters, fit.inertia))
+            for first in range(0, len(measured), starts)
+        ]
+        finished = self._iterate([fit.centres for fit in winners], self._on_all_points, self._max_iterations)
+        return dict(zip(settings, finished))
 
     def refit(self, centres: Centres) -> Fit:
-        """One run from the given centres, which keep their numbers."""
-        return self._iterate([centres], self._on_all_points)[0]
+        """One run on all points from the given centres, which keep their numbers."""
+        return self._iterate([centres], self._on_all_points, self._max_iterations)[0]
 
-    def _iterate(self, starts: Sequence[Centres], totals_of: _TotalsFunction) -> list[Fit]:
+    def _iterate(self, starts: Sequence[Centres], totals_of: _TotalsFunction, max_iterations: int) -> list[Fit]:
+        """Move every run's centres to their members' means until they rest. One without members stays put."""
         running = {run: np.array(centres, dtype=float).T for run, centres in enumerate(starts)}
         fits: dict[int, Fit] = {}
         iteration = 0
         while running:
             iteration += 1
             for run, totals in zip(list(running), totals_of(list(running.values()))):
-                members, errors, sums = totals[0], totals[1], totals[2:]
+                members, norms, sums = totals[0], totals[1], totals[2:]
                 moved = np.divide(sums, members, out=running[run].copy(), where=members > 0)
-                moves = ((moved - running[run]) ** 2).sum(axis=0)
+                movement = ((moved - running[run]) ** 2).sum()
                 running[run] = moved
-                if moves.sum() <= self._tolerance or iteration >= self._max_iterations:
+                if movement <= self._tolerance or iteration >= max_iterations:
                     centres = tuple(map(tuple, running.pop(run).T.tolist()))
-                    inertia = float(errors.sum() - members @ moves)
+                    inertia = float(norms.sum() - (moved * sums).sum())
                     fits[run] = Fit(centres, inertia, iteration, int((members == 0).sum()))
         return [fits[run] for run in range(len(starts))]
 
     def _on_all_points(self, runs: list[np.ndarray]) -> list[np.ndarray]:
         """One Spark pass: ``member_totals`` of every run over all points."""
         features = self._features
-        measures = ["members", "error", *(f"sum_{index}" for index in range(len(features)))]
+        measures = ["members", "norms", *(f"sum_{index}" for index in range(len(features)))]
 
         def partition_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((len(measures), sum(centres.shape[1] for centres in runs)))
             for batch in batches:
                 points, weights = to_matrix(batch, features), batch.column(WEIGHT).to_numpy()
-                totals += np.hstack([member_totals(centres, points, weights) for centres in runs])
+                totals += np.hstack(member_totals(runs, points, weights))
             yield pa.record_batch([np.arange(totals.shape[1]), *totals], ["centre", *measures])
 
         schema = ", ".join(["centre bigint", *(f"{name} double" for name in measures)])
-        partial = self._points.mapInArrow(partition_totals, schema)
-        totals = np.array(sorted(partial.groupBy("centre").sum(*measures).collect())).T[1:]
+        per_task = self._points.mapInArrow(partition_totals, schema)
+        totals = np.array(sorted(per_task.groupBy("centre").sum(*measures).collect())).T[1:]
         return np.split(totals, np.cumsum([centres.shape[1] for centres in runs])[:-1], axis=1)
 
     def _histogram(self, at_least: int) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ SWEEP_SCORES = ("inertia", "silhouette_score", "calinski_harabasz_score", "davie
 # The lowest mean adjusted Rand index that earns each grade; anything less is "Poor".
 STABILITY_LEVELS = {"Excellent": 0.90, "Good": 0.75, "Moderate": 0.50}
 
-_SILHOUETTE_TOLERANCE = 0.015
+_SILHOUETTE_TOLERANCE = 0.02
 
 
 def _assign_all(

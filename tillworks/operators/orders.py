@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import item_revenue, sum_money
 from tillworks.functions.times import date_of
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import gather, lookup
 from tillworks.schema import CATEGORIES, PERSON, PURCHASED
 
 # Statuses of orders that brought in nothing. Status is free text and compares exactly.
@@ -36,9 +36,15 @@ def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
     return orders.select("order_id", *columns).dropDuplicates(["order_id"])
 
 
-def distinct_items(items: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per item, with its ``revenue`` and ``columns``."""
-    return items.select("order_id", "order_item_id", item_revenue().alias("revenue"), *columns).distinct()
+def priced_items(items: DataFrame, *columns: str) -> DataFrame:
+    """The item rows cut down to their key, their ``revenue`` and ``columns``."""
+    return items.select("order_id", "order_item_id", item_revenue().alias("revenue"), *columns)
+
+
+def with_product(items: DataFrame, products: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Distinct ``priced_items`` with the other columns of ``products`` in place of ``product_id``."""
+    described = lookup(priced_items(items, "product_id", *columns), products, "product_id", how)
+    return gather(described.drop("product_id"), "order_id", keys_from=items).distinct()
 
 
 def items_of(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def item_totals() -> list[Column]:
 
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order that has items: ``items_sold`` and ``revenue``."""
-    return distinct_items(items).groupBy("order_id").agg(*item_totals())
+    return gather(priced_items(items), "order_id").distinct().groupBy("order_id").agg(*item_totals())
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, *columns: Column | str, how: str = "inner") -> DataFrame:
@@ -76,9 +82,7 @@ def categorized_items(
     labels = translated.select(
         "product_id", F.coalesce("category_name_english", "product_category_name").alias("category")
     )
-    sold = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
-    category = F.coalesce("category", F.lit(UNKNOWN)).alias("category")
-    return distinct_items(lookup(sold, labels, "product_id", how), category, *amounts)
+    return with_product(items, labels, *amounts, how=how).fillna(UNKNOWN, "category")
 
 
 def buyers_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

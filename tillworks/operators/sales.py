@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import MONEY, exact_ratio, sum_counts, sum_money
 from tillworks.functions.times import month_of
-from tillworks.operators.joins import lookup
 from tillworks.operators.orders import (
     categorized_items,
-    distinct_items,
     distinct_orders,
     is_delivered,
     is_sale,
@@ -23,6 +21,7 @@ from tillworks.operators.orders import (
     order_totals,
     state_or_unknown,
     with_customer,
+    with_product,
 )
 from tillworks.schema import PERSON, PURCHASED
 from tillworks.sources.scratch import materialize
@@ -134,24 +133,44 @@ def sales_cube(
 ) -> DataFrame:
     """Sales for every subset of purchase year, customer state and category; null stands for "all".
 
-    A cube with two distinct counts would copy each item 24 times. An order has one year and one state, so
-    it is enough to total it once per category and once overall, and to expand only those rows.
+    A plain cube with two distinct counts would copy each item 24 times. But an order has one year and one
+    state, so once it is totalled per category and overall, orders add up like revenue. Persons are made to
+    add up too, by counting each only in their first cell of a year, of a state and of all.
     """
-    dated = orders.select("order_id", "customer_id", F.year(PURCHASED).alias("purchase_year")).dropna()
-    located = with_customer(dated, customers, PERSON, state_or_unknown())
-    placed = distinct_orders(located, PERSON, "purchase_year", "customer_state")
-    sold = categorized_items(items, products, categories)
-    baskets = sold.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(*item_totals())
-
-    dimensions = ("purchase_year", "customer_state", "category")
-    subsets = ([], ["purchase_year"], ["customer_state"], ["purchase_year", "customer_state"])
+    year, state = "purchase_year", "customer_state"
+    dated = orders.select("order_id", "customer_id", F.year(PURCHASED).alias(year)).dropna()
+    placed = distinct_orders(with_customer(dated, customers, PERSON, state_or_unknown()), PERSON, year, state)
+    own_and_all = F.explode(F.array("category", F.lit(None)))
+    sold = categorized_items(items, products, categories).withColumn("category", own_and_all)
     per_person = (
-        baskets.join(placed, "order_id")
-        .groupingSets([[PERSON, "category", *subset] for subset in subsets], PERSON, *dimensions)
+        sold.groupBy("order_id", "category")
+        .agg(*item_totals())
+        .join(placed, "order_id")
+        .groupBy(PERSON, "category", year, state)
         .agg(F.count("*").alias("orders"), *_rolled_up())
     )
-    return per_person.groupBy(*dimensions).agg(
-        F.sum("orders").alias("orders"), F.count("*").alias("customers"), *_rolled_up()
+
+    def previous(dimension: str) -> Column:
+        return F.lag(dimension).over(Window.partitionBy(PERSON, "category").orderBy(dimension))
+
+    cells = (
+        per_person.withColumns({"previous_year": previous(year), "previous_state": previous(state)})
+        .groupBy(year, state, "category")
+        .agg(
+            F.count("*").alias("persons"),
+            F.count_if(~F.col("previous_year").eqNullSafe(F.col(year))).alias("first_in_year"),
+            F.count_if(~F.col("previous_state").eqNullSafe(F.col(state))).alias("first_in_state"),
+            F.count_if(F.isnull("previous_year")).alias("first_of_all"),
+            F.sum("orders").alias("orders"),
+            *_rolled_up(),
+        )
+    )
+    customers_of = {(year, state): "persons", (year,): "first_in_year", (state,): "first_in_state", (): "first_of_all"}
+    subset = 2 * F.grouping(year) + F.grouping(state)
+    return cells.groupingSets([["category", *kept] for kept in customers_of], year, state, "category").agg(
+        F.sum("orders").alias("orders"),
+        F.array(*map(F.sum, customers_of.values()))[subset].alias("customers"),
+        *_rolled_up(),
     )
 
 
@@ -163,10 +182,8 @@ def revenue_reconciliation(
     Items of unknown or undated orders share the row whose month is null.
     """
     known = F.lit(True)
-    priced = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
-    listed = lookup(priced, products.select("product_id", known.alias("listed")), "product_id", "left")
     totals = (
-        distinct_items(listed, "listed")
+        with_product(items, products.select("product_id", known.alias("listed")), how="left")
         .groupBy("order_id")
         .agg(
             sum_money("revenue").alias("revenue"),

@@ -27,6 +27,9 @@ _MIN_BLOCK_POINTS, _MAX_BLOCK_POINTS = 1_000, 50_000
 # An estimate is accepted when the tolerance is at least this many standard errors.
 _STANDARD_ERRORS = 4
 
+# The variance of single silhouettes that the first sample is sized for.
+_USUAL_VARIANCE = 0.05
+
 # Silhouettes lie in [-1, 1], so this keeps every sample to (4 / 0.004)^2 = 1,000,000 rows.
 _MIN_TOLERANCE = 0.004
 
@@ -162,7 +165,7 @@ def estimate_silhouettes(
     clusterings = _Clusterings(df, features, labels)
     shuffled = clusterings.with_slots(df).orderBy(F.xxhash64(key), key)
     largest = math.ceil((_STANDARD_ERRORS / tolerance) ** 2)
-    size = math.ceil(tolerance**-2)
+    size = math.ceil(largest * _USUAL_VARIANCE)
     while True:
         sample = shuffled.limit(size).select(key, *features, *clusterings.slots)
         scored = clusterings.silhouettes(_sums_for_sample(clusterings, sample, features))

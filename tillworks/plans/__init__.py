@@ -3,5 +3,6 @@
 A job that writes takes a third location: ``output`` for a folder of CSV reports or ``target`` for a store
 of tables. Without one it writes to a scratch folder that lasts as long as the application.
 
-Beside each module, ``<module>_sql.py`` states the same results in plain SQL for the tests to compare with.
+A module lists its jobs in ``JOBS``, from which the command line is built. Beside it,
+``<module>_sql.py`` states the same results in plain SQL for the tests to compare with.
 """

@@ -89,3 +89,18 @@ def customer_lifetime_value(spark: SparkSession, source: str, horizon_days: int
 def lifetime_value_backtest(spark: SparkSession, source: str, horizon_days: int = forecasts.HORIZON_DAYS) -> DataFrame:
     """How well the spend forecast would have done over the latest horizon."""
     return forecasts.lifetime_value_backtest(read_purchases(spark, source), horizon_days)
+
+
+JOBS = (
+    customer_rfm,
+    validate_rfm,
+    rfm_features,
+    rfm_distribution,
+    approx_rfm_quantiles,
+    rfm_snapshots,
+    repeat_purchase_cohorts,
+    approx_monthly_customers,
+    churn_scores,
+    customer_lifetime_value,
+    lifetime_value_backtest,
+)

@@ -62,3 +62,16 @@ def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def review_scores_by_lateness(spark: SparkSession, source: str) -> DataFrame:
     """Review scores of late, punctual and undelivered orders, which show what a missed estimate costs."""
     return reviews.scores_by_lateness(*Shop(spark, source).tables("shop_orders", "reviews"))
+
+
+JOBS = (
+    validate_orders,
+    inspect_order_anomalies,
+    anomaly_summary,
+    earliest_anomalies,
+    delivery_durations,
+    delivery_performance_by_state,
+    approx_delivery_quantiles,
+    seller_scorecard,
+    review_scores_by_lateness,
+)

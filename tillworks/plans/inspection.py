@@ -114,3 +114,17 @@ def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
         name: stack(estimates.heavy_keys(df, column) for column in _SKEWED_COLUMNS[name]) for name, df in tables.items()
     }
     return stack_labelled("table_name", found)
+
+
+JOBS = (
+    inspect_dataset,
+    validate_keys,
+    validate_relationships,
+    orphan_keys,
+    constraint_violations,
+    inspect_reviews,
+    duplicate_review_rows,
+    zip_prefix_coverage,
+    approx_key_cardinalities,
+    approx_heavy_keys,
+)

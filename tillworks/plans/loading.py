@@ -106,10 +106,11 @@ class Load:
         return rows if spec.key else materialize(rows)
 
 
-def load_dataset(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_dataset(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Load each table whole or not at all, parents first, and stop at the first with a bad row.
 
-    Returns every table's status. The cause of a failure is logged and kept in the store's notes.
+    Returns every table's status. The cause of a failure is logged and kept in the store's notes; if
+    ``strict``, it is raised as well.
     """
     store = Store(spark, target)
     failure = None
@@ -119,6 +120,8 @@ def load_dataset(spark: SparkSession, source: str, target: str | None = None) ->
         failure = str(error)
         log.error("The load stopped: %s", failure)
     store.draft().note("load/failure", failure).commit()
+    if failure and strict:
+        raise DataError(failure)
 
     loaded = load_records(store)
     statuses = ["loaded"] * len(loaded) + ["failed"] + ["skipped"] * len(SOURCE_TABLES)
@@ -158,3 +161,6 @@ def conform_products(spark: SparkSession, source: str) -> DataFrame:
 def review_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Every review row with a record id counting from 1, because review ids repeat."""
     return number_rows(Shop(spark, source)["reviews"].select(*REVIEWS.columns), REVIEWS.record_id)
+
+
+JOBS = (load_dataset, load_with_quarantine, conform_products, review_surrogate_keys)

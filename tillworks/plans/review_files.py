@@ -91,3 +91,6 @@ def append_review_files(spark: SparkSession, source: str, target: str | None = N
         store.draft().replace(REVIEWS.name, review_surrogate_keys(spark, source)).commit()
     append_files(store, *Shop(spark, source).tables("review_files", "shop_orders"))
     return store.read(FILE_OUTCOMES)
+
+
+JOBS = (csv_scan_reviews, review_file_inventory, review_file_type_errors, append_review_files)

@@ -65,3 +65,17 @@ def order_fact_table(spark: SparkSession, source: str, target: str | None = None
     """Replace the table ``order_facts``, which has one wide row per order for dashboards."""
     facts = order_facts.order_fact_table(*Shop(spark, source).tables(*_ORDER_TABLES, "payments", "reviews"))
     return Store(spark, target).draft().replace("order_facts", facts).commit().read("order_facts")
+
+
+JOBS = (
+    sales_kpis,
+    monthly_revenue,
+    category_revenue,
+    category_sales,
+    top_categories,
+    sales_cube,
+    revenue_reconciliation,
+    payment_reconciliation,
+    sales_dashboard,
+    order_fact_table,
+)

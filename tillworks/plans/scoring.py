@@ -16,6 +16,7 @@ from tillworks.operators.segments import SegmentModel
 from tillworks.plans.customers import read_paying_customers, read_purchases
 from tillworks.schema import PERSON
 from tillworks.sources.local import local_frame
+from tillworks.sources.scratch import materialize
 
 # The model that jobs use unless they are given another.
 DEFAULT_MODEL = SegmentModel(
@@ -38,7 +39,7 @@ def _clustered(spark: SparkSession, source: str, model: SegmentModel) -> DataFra
 
 def score_customers(spark: SparkSession, source: str, model: SegmentModel = DEFAULT_MODEL) -> DataFrame:
     """Every paying person's RFM values, nearest cluster and segment."""
-    return score(read_paying_customers(spark, source), model).select(*CUSTOMER_COLUMNS)
+    return materialize(score(read_paying_customers(spark, source), model).select(*CUSTOMER_COLUMNS))
 
 
 def cluster_quality_scores(spark: SparkSession, source: str, model: SegmentModel = DEFAULT_MODEL) -> DataFrame:
@@ -79,3 +80,14 @@ def segment_migration(
 ) -> DataFrame:
     """How customers moved between segments over the last ``days``."""
     return segments.segment_migration(read_purchases(spark, source), model, days)
+
+
+JOBS = (
+    score_customers,
+    cluster_quality_scores,
+    silhouette_exact,
+    silhouette_estimate,
+    adjusted_rand_index,
+    kmeans_refit,
+    segment_migration,
+)

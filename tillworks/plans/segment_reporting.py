@@ -150,3 +150,19 @@ def reconcile_segment_profiles(spark: SparkSession, source: str, model: SegmentM
         lambda: segmented(updated_orders(orders, updates)),
     )
     return segment_reports.reconcile_profiles(stored_profile, fresh)
+
+
+JOBS = (
+    business_recommendations,
+    segment_business_summary,
+    cluster_profile,
+    segment_profile,
+    segment_revenue,
+    segment_dashboard,
+    executive_summary,
+    segment_chart_series,
+    segment_scatter_sample,
+    campaign_targets,
+    segment_category_revenue,
+    reconcile_segment_profiles,
+)

@@ -91,7 +91,7 @@ def segment_customers(
     """The whole segmentation: check the RFM values, fit, compare, name and save. Returns everyone's segment."""
     reports = Reports(spark, output)
     if reports.has(CUSTOMER_SEGMENTS):
-        raise FileExistsError(reports.path(CUSTOMER_SEGMENTS))
+        raise FileExistsError(f"{reports.folder} already holds a segmentation")
     fitted = Segmentation(segmentable(read_rfm(spark, source)), settings, sweep=True, stability=True)
     customers, _, _ = at_once(
         spark,
@@ -134,3 +134,6 @@ def segment_model_save_load(
     folder = Reports(spark, output).folder
     model.save(spark, folder)
     return model_report(model.assign(persons), SegmentModel.load(spark, folder))
+
+
+JOBS = (segment_customers, kmeans_clusters, k_sweep, seed_stability, segment_model_save_load)

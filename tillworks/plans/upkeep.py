@@ -72,6 +72,13 @@ def coerce_order_timestamps(spark: SparkSession, source: str) -> DataFrame:
     return coerce_timestamps(messages, ORDER_TIMES, junk_count="junk_values").distinct()
 
 
+def orders_by_month(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the months that ``source`` has orders for in the table ``orders_by_month``, and return it."""
+    store = Store(spark, target)
+    store_order_months(store, Shop(spark, source)["shop_orders"])
+    return store.read(ORDERS_BY_MONTH)
+
+
 def upsert_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the order updates into the stored orders, the newest version winning, and return all orders."""
     shop = Shop(spark, source)
@@ -110,3 +117,12 @@ def merge_customer_rfm(spark: SparkSession, source: str, target: str | None = No
     draft = store.draft().upsert(PURCHASE_HISTORIES, changes.drop("outcome"), [PERSON], deleted=F.isnull("frequency"))
     draft.note(f"reflects/{PURCHASE_HISTORIES}", store.version()).commit()
     return changes
+
+
+JOBS = (
+    coerce_order_timestamps,
+    orders_by_month,
+    upsert_orders,
+    refresh_monthly_revenue,
+    merge_customer_rfm,
+)

@@ -82,3 +82,6 @@ def raw_files_to_strategy(
             "all_revenue": F.sum("total_revenue").over(all_segments).cast(MONEY),
         }
     )
+
+
+JOBS = (raw_files_to_strategy,)

@@ -28,6 +28,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"there is no {path}")
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -39,7 +41,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
     system, location = _locate(spark, path)
     if system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
 

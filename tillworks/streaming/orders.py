@@ -120,3 +120,6 @@ def stream_customer_rfm(spark: SparkSession, source: str, target: str | None = N
 
     histories = follow(arrivals, store, PURCHASE_HISTORIES, add_batch, pace)
     return with_recency(histories).select(*RFM_COLUMNS, "last_purchase_date")
+
+
+JOBS = (stream_order_status, stream_order_quality, stream_monthly_revenue, stream_customer_rfm)

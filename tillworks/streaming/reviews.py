@@ -58,3 +58,6 @@ def stream_duplicate_reviews(
         )
     )
     return follow_upserts(ids.where(F.col("row_count") > 1), Store(spark, target), DUPLICATE_REVIEWS, "review_id", pace)
+
+
+JOBS = (stream_review_ingest, stream_duplicate_reviews)
