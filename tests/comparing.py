@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -18,6 +19,11 @@ def run_sql(folder: str, query: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """A written report as a reader without Spark would see it, its files in name order."""
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)], [value is None for value in row]

@@ -73,9 +73,10 @@ def segment_revenue(customers: DataFrame) -> DataFrame:
 
 def business_summary(profile: DataFrame, revenue: DataFrame) -> DataFrame:
     """A stored profile with ``segment_revenue`` beside it, which is null for a segment without persons."""
-    return profile.join(revenue.drop("customers"), "segment", "left").select(
-        *profile.columns, "total_revenue", "revenue_percentage", "average_customer_value", display_rank()
-    )
+    added = ("total_revenue", "revenue_percentage", "average_customer_value")
+    profile = profile.drop(*added)
+    summary = profile.join(revenue.select("segment", *added), "segment", "left")
+    return summary.select(*profile.columns, *added, display_rank())
 
 
 def segment_scorecard(customers: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ class Shop:
     """Opens each table on first use from ``<name>.parquet``, ``<name>.csv`` or a loaded store.
 
     So the same job can examine raw exports before a load and report on the loaded tables afterwards.
-    Unreadable values in a CSV export become null here; only loading treats them as errors.
+    Columns have their raw names in every case. Unreadable values in a CSV export become null here; only
+    loading treats them as errors.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -60,8 +61,10 @@ class Shop:
         stem = f"{self.location}/{name}"
         if files.exists(self.spark, f"{stem}.parquet"):
             return self.spark.read.parquet(f"{stem}.parquet")
+        spec = schema.SPECS[name]
         if not files.exists(self.spark, f"{stem}.csv"):
-            return Store(self.spark, self.location).read(name)
+            raw_names = {loaded: raw for raw, loaded in spec.renames.items()}
+            return Store(self.spark, self.location).read(name).withColumnsRenamed(raw_names)
         text = read_csv(self.spark, f"{stem}.csv")
-        typed = [f for f in schema.SPECS[name].fields if f.name in text.columns and not f.loose_count]
+        typed = [f for f in spec.fields if f.name in text.columns and not f.loose_count]
         return text.withColumns({f.name: parse_as(F.col(f.name), f.type, fractions=True) for f in typed})
