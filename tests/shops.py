@@ -99,8 +99,11 @@ def messy_shop(seed=1):
     def mostly(value, *faults):
         return value if dice.random() < 0.85 else dice.choice((None, *faults))
 
+    def often_zero(count):
+        return dice.choice([0, dice.randrange(count), dice.randrange(count)])
+
     def pick(prefix, count):
-        return mostly(f"{prefix}{dice.choice([0, dice.randrange(count), dice.randrange(count)])}", "ghost", "", "x" * 33)
+        return mostly(f"{prefix}{often_zero(count)}", "ghost", "", "x" * 33)
 
     def amount(most):
         return mostly(Decimal(int(dice.random() ** 3 * most * 100)) / 100, 0, "-7.05")
@@ -109,7 +112,8 @@ def messy_shop(seed=1):
         return rows + dice.choices(rows, k=len(rows) // 5) + [rows[0]] * (len(rows) // 3)
 
     def address():
-        return mostly(f"0{dice.randrange(6)}", "123456", "NA"), mostly("vila\nnova", ""), mostly(dice.choice("AB"), "Unknown")
+        prefix = mostly(f"0{dice.randrange(6)}", "123456", "NA")
+        return prefix, mostly("vila\nnova", ""), mostly(dice.choice("AB"), "Unknown")
 
     def order(number):
         # The first days include the hour that clocks skip in the test session's time zone.
@@ -123,30 +127,32 @@ def messy_shop(seed=1):
         texts = (mostly(time, "NA", "2023-02-30", "2023-05-06", " 2023-05-06", "2023-05-06 24:00:00") for time in times)
         return number, datetime(2024, 9, dice.randint(1, 3)), datetime(2024, 9, 4), order_id, customer, status, *texts
 
+    def product(number):
+        counts = (mostly(number / 2, " 7e0", "1,5", "9" * 11) for _ in range(3))
+        return f"p{number}", mostly(f"kind{number % 14}", "KIND1", "Unknown"), *counts
+
+    def review():
+        verdict = pick("r", 300), pick("o", 640), mostly(dice.randint(1, 5), 0, 9)
+        comment = mostly("ok", "n/a"), mostly('a,"b"\r\n', "\\")
+        return *verdict, *comment, None, mostly(datetime(2023, 1, dice.randint(1, 9)))
+
     def parts(count):
-        return [(f"o{dice.choice([0, dice.randrange(640), dice.randrange(640)])}", place) for place in range(count)]
+        return [(f"o{often_zero(640)}", place) for place in range(count)]
 
     def degrees():
         return mostly(Decimal(dice.randrange(-9, 9)) / 4)
 
     return {
         "customers": [(f"c{n}", f"u{dice.choice([0, n, n, n, n // 2])}", *address()) for n in range(400)],
-        "products": [
-            (f"p{n}", mostly(f"kind{n % 14}", "KIND1", "Unknown"), *(mostly(n / 2, " 7e0", "1,5", "9" * 11) for _ in range(3)))
-            for n in range(60)
-        ],
+        "products": [product(number) for number in range(60)],
         "sellers": [(f"s{n}", *address()) for n in range(14)],
         "categories": [("kind1", "toys"), ("kind2", "toys"), ("kind3", None), ("kind4", "Unknown"), ("other", "kind5")],
         "shop_orders": with_copies([order(number) for number in range(600)]),
-        "order_items": with_copies([(*key, pick("p", 60), pick("s", 12), None, amount(500), amount(9)) for key in parts(1800)]),
-        "payments": with_copies([(*key, mostly("card", "None"), mostly(1, -1), amount(900)) for key in parts(900)]),
-        "reviews": with_copies(
-            [
-                (pick("r", 300), pick("o", 640), mostly(dice.randint(1, 5), 0, 9), mostly("ok", "n/a"), mostly('a,"b"\r\n', "\\"))
-                + (None, mostly(datetime(2023, 1, dice.randint(1, 9))))
-                for _ in range(400)
-            ]
+        "order_items": with_copies(
+            [(*key, pick("p", 60), pick("s", 12), None, amount(500), amount(9)) for key in parts(1800)]
         ),
+        "payments": with_copies([(*key, mostly("card", "None"), mostly(1, -1), amount(900)) for key in parts(900)]),
+        "reviews": with_copies([review() for _ in range(400)]),
         "geolocation": with_copies([(address()[0], degrees(), degrees(), *address()[1:]) for _ in range(200)]),
         "order_updates": with_copies([update(number) for number in range(150)]),
     }

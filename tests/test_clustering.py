@@ -100,7 +100,11 @@ def test_every_cluster_has_members_even_if_points_crowd_together(spark):
     kmeans = KMeans(frame(spark, points), XY)
     assert np.allclose(kmeans.fit([(4, 42)])[4, 42].centres, points[:4])
     with pytest.raises(DataError, match="needs 5 distinct points and there are 4"):
-        kmeans.fit([(4, 42)], spare_points=1)
+        kmeans.fit([(4, 42)], min_points=5)
+
+
+def test_with_fewer_points_than_clusters_each_point_is_a_centre(spark):
+    assert list(KMeans(frame(spark, on_a_line(1, 1, 7)), XY).fit([(4, 42)])[4, 42].centres) == on_a_line(1, 7)
 
 
 def test_a_refit_breaks_ties_downwards_and_leaves_an_empty_centre_alone(spark):

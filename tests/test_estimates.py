@@ -47,14 +47,16 @@ def test_heavy_keys(spark, sample_data):
 
 
 def test_a_key_at_exactly_one_percent_is_found_whether_spread_or_bunched(spark):
-    key = "CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 1011 THEN 'bunched' WHEN id < 2000 THEN 'short' ELSE string(id) END"
+    key = """CASE WHEN id % 100 = 0 THEN 'spread' WHEN id < 1011 THEN 'bunched' WHEN id < 2000 THEN 'short'
+             ELSE string(id) END"""
     keys = spark.range(100_000).selectExpr(f"{key} AS key").union(spark.range(900_000).selectExpr("string(NULL)"))
     assert_rows(estimates.heavy_keys(keys, "key"), [("key", name, 1000, 100_000) for name in ("spread", "bunched")])
     assert estimates.heavy_keys(keys.where("key IS NULL"), "key").isEmpty()
 
 
 def test_monthly_customers(spark, sample_data):
-    _, bought = run_sql(sample_data, f"{WITH_ORDERS} SELECT year(day) * 12 + month(day), customer_unique_id FROM purchases")
+    buyers = f"{WITH_ORDERS} SELECT year(day) * 12 + month(day), customer_unique_id FROM purchases"
+    _, bought = run_sql(sample_data, buyers)
     found = customers.approx_monthly_customers(spark, sample_data).collect()
     assert len(found) == len({month for month, _ in bought})
     for row in found:

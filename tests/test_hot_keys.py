@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tillworks.operators.joins import gather, hot_keys, lookup
+from tillworks.operators.joins import gather, hot_keys, lookup, matching
 from tillworks.operators.numbering import number_rows, rank_within
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.sources.local import local_frame
@@ -51,6 +51,11 @@ def test_lookup_spreads_copies_and_nulls_that_a_plain_join_piles_up(facts, dimen
     assert largest_share(lookup(facts, dimension, "key", "left")) < 1 / 4
 
 
+def test_matching_equals_a_plain_semi_join_even_with_repeated_wanted_keys(facts, dimension, as_if_large):
+    wanted = dimension.union(dimension).where("attribute % 14 = 0")
+    assert fingerprint(matching(facts, wanted, "key")) == fingerprint(facts.join(wanted, "key", "left_semi"))
+
+
 def test_gather_shuffles_by_key_only_if_no_key_is_hot(facts, as_if_large):
     assert gather(facts, "key") is facts
     gathered = gather(facts.where("key != '7'"), "key")
@@ -65,7 +70,9 @@ def test_row_numbers_have_no_gaps_across_empty_partitions(spark):
 
 
 def test_ranks_equal_a_window_but_a_large_tied_group_spans_tasks(spark, as_if_large):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 9 = 0, string(id % 4), 'big') AS team", "int(id % 7 = 0) AS score")
+    rows = spark.range(30_000).selectExpr(
+        "id", "if(id % 9 = 0, string(id % 4), 'big') AS team", "int(id % 7 = 0) AS score"
+    )
     order = [F.desc("score"), "id"]
     ranked = rank_within(rows, "team", order, "place")
     place = F.row_number().over(Window.partitionBy("team").orderBy(*order)).cast("bigint")

@@ -67,7 +67,8 @@ def test_a_lacking_column_fails_the_table_and_a_repaired_export_finishes_the_loa
     assert statuses(load_dataset(spark, exports, store.path)) == ["loaded"] * 3 + ["failed"] + ["skipped"] * 5
     assert "lacks the columns product_category_name_english" in store.notes()["load/failure"]
 
-    Path(exports, "categories.csv").write_text("reason,product_category_name_english,product_category_name\nx,books,livros\n")
+    reordered = "reason,product_category_name_english,product_category_name\nx,books,livros\n"
+    Path(exports, "categories.csv").write_text(reordered)
     assert statuses(load_dataset(spark, exports, store.path)) == ["loaded"] * 9
     assert store.notes()["load/failure"] is None
     assert_rows(store.read("categories"), [("livros", "books")])

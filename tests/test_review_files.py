@@ -173,7 +173,7 @@ def test_broken_files_lose_no_text_and_harm_no_other_file(spark, tmp_path):
     assert ("empty", 0, 0, "", REVIEW_HEADER, "") in review_files.review_file_inventory(spark, source).collect()
 
     store = Store(spark, f"{tmp_path}/store")
-    assert sorted(row.file_name for row in stream_review_ingest(spark, source, store.path).collect()) == ["fine", "torn"]
+    assert_rows(stream_review_ingest(spark, source, store.path).select("file_name"), [("fine",), ("torn",)])
     rejected = store.read(REJECTED_REVIEWS).select("file_name", "reason", "raw_record")
     assert_rows(rejected, [("torn", "unreadable", 'r9,"torn'), ("no header", "unreadable", contents["no header"])])
 

@@ -100,8 +100,8 @@ def test_the_whole_segmentation_feeds_scoring_and_recommendations(spark, sample_
         means = means.drop(name)
     assert list(means.index) == ["Recent Low Value"]
 
-    reports = {"customer_segments", "cluster_profile", "cluster_count_scores", "selected_cluster_count", "seed_stability"}
-    assert {path.stem for path in Path(output).glob("*.csv")} == reports
+    evidence = {"cluster_count_scores", "selected_cluster_count", "seed_stability"}
+    assert {path.stem for path in Path(output).glob("*.csv")} == {"customer_segments", "cluster_profile", *evidence}
     rescored = scoring.score_customers(spark, sample_data, SegmentModel.load(spark, output))
     assert_rows(rescored, segmented.select(*rescored.columns))
     strategy = segment_reporting.business_recommendations(spark, output)
@@ -125,7 +125,7 @@ def test_exact_and_estimated_silhouettes_of_the_default_model(spark, sample_data
     groups = [*each.groupby("segment"), ("All", each)]
     expected = [(name, len(group), float(group.mean())) for name, group in groups]
     assert_rows(scoring.silhouette_exact(spark, sample_data), expected)
-    assert_rows(scoring.silhouette_estimate(spark, sample_data), [(len(each), len(each), float(each.mean()))])
+    assert_rows(scoring.silhouette_estimate(spark, sample_data), [(len(each), len(each), round(float(each.mean()), 9))])
 
 
 def test_a_refit_follows_lloyds_algorithm_step_for_step(spark, sample_data, scored):
@@ -135,9 +135,9 @@ def test_a_refit_follows_lloyds_algorithm_step_for_step(spark, sample_data, scor
     expected = []
     for cluster, centre in enumerate(centres):
         members = labels == cluster
-        moved_in = members & (scored.cluster != cluster)
-        inertia = ((points[members] - centre) ** 2).sum()
-        expected.append((cluster, *centre.tolist(), int(members.sum()), int(moved_in.sum()), float(inertia), iterations))
+        moved_in = int((members & (scored.cluster != cluster)).sum())
+        inertia = float(((points[members] - centre) ** 2).sum())
+        expected.append((cluster, *centre.tolist(), int(members.sum()), moved_in, inertia, iterations))
     assert_rows(scoring.kmeans_refit(spark, sample_data), expected)
 
 

@@ -22,7 +22,8 @@ from tillworks.sources.scratch import materialize, scratch_path
 from tillworks.sources.shop import Shop
 
 # Made-up comments with everything that CSV has to quote or is tempted to trim.
-AWKWARD_TEXTS = ["a,b", 'say "hi"', '""', "one\ntwo", "one\r\ntwo", "cr\r", " padded ", "back\\", '\\"', "#1", "🙂", "007"]
+AWKWARD_TEXTS = ["a,b", 'say "hi"', '""', "one\ntwo", "one\r\ntwo", "cr\r"]
+AWKWARD_TEXTS += [" ", "\t", " padded ", "back\\", '\\"', "#1", "🙂", "007"]
 
 
 def test_awkward_text_survives_a_round_trip(spark, tmp_path):

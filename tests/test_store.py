@@ -28,6 +28,11 @@ def test_nothing_shows_before_the_commit_and_everything_after(store, pairs):
     assert reopened.read("two").dtypes == pairs().dtypes
 
 
+def test_tables_can_be_queried_in_sql(store, pairs):
+    store.draft().replace("stored_pairs", pairs(("a", 1), ("b", 2))).commit().create_views()
+    assert store.spark.sql("SELECT sum(value) FROM stored_pairs").first() == (3,)
+
+
 def test_an_abandoned_write_leaves_no_trace_in_later_ones(store, pairs):
     store.draft().append("t", pairs(("a", 1))).commit()
     store.draft().append("t", pairs(("lost", 0)))

@@ -69,8 +69,9 @@ def test_shuffled_files_and_crashes_give_the_batch_result(spark, settings, tmp_p
 
 def test_review_files_are_ingested_once_across_a_crash(spark, tmp_path):
     source, store = lay_out(tmp_path / "in", {}, "review_files"), Store(spark, f"{tmp_path}/store")
+    content = f"{REVIEW_HEADER}\nr,o,5,,,,\nr,o,5,,,,\nr,o,6,,,,"
     for name in "ab":
-        deliver(source, "review_files", name, [(name, "2024-01-01", f"{REVIEW_HEADER}\nr,o,5,,,,\nr,o,5,,,,\nr,o,6,,,,")])
+        deliver(source, "review_files", name, [(name, "2024-01-01", content)])
     run_and_crash(reviews.stream_review_ingest, spark, source, store.path, after_commit=True)
     stored = reviews.stream_review_ingest(spark, source, store.path, FILE_BY_FILE)
     assert_rows(stored.select("file_name"), "aabb")

@@ -120,7 +120,7 @@ def screen_orphans(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
 
 
 def screen_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Of the sound screened rows with one key, keep the first and reject the others.
+    """Of the sound screened rows with one key, keep one and reject the others.
 
     A window over the key would send all copies to one task. Instead an aggregation finds the row to keep
     for each key that repeats, and only that usually short list is joined back.

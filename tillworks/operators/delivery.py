@@ -6,7 +6,6 @@ An order has been delivered if it has a delivery time, whatever its status says,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import sum_money
 from tillworks.functions.times import days_between, month_of
 from tillworks.operators.joins import lookup, side_by_side
 from tillworks.operators.orders import (
@@ -75,10 +74,7 @@ def seller_scorecard(sellers: DataFrame, orders: DataFrame, items: DataFrame) ->
     sold = lookup(priced_items(items, "seller_id"), deliveries, "order_id").distinct()
     shipments = materialize(sold.groupBy("seller_id", "order_id", *outcome).agg(*item_totals()).drop("order_id"))
     totals = shipments.groupBy("seller_id").agg(
-        F.count("*").alias("orders"),
-        F.sum("items_sold").alias("items_sold"),
-        sum_money("revenue").alias("revenue"),
-        F.count_if("is_late").alias("late_orders"),
+        F.count("*").alias("orders"), *rolled_up_totals(), F.count_if("is_late").alias("late_orders")
     )
     medians = exact_quantiles(shipments, "delivery_days", {"median_delivery_days": 0.5}, ["seller_id"])
     return sellers.select("seller_id").join(totals, "seller_id", "left").fillna(0).join(medians, "seller_id", "left")

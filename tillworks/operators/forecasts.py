@@ -60,7 +60,8 @@ def _churn_probability(periods: _Periods) -> Column:
     if len(outcomes) == 2:
         rows = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cases.withColumns(inputs))
         fitted = LogisticRegression(weightCol="count", regParam=1 / persons).fit(rows)
-        log_odds = fitted.intercept + sum(x * weight for x, weight in zip(inputs.values(), fitted.coefficients.tolist()))
+        terms = (value * weight for value, weight in zip(inputs.values(), fitted.coefficients.tolist()))
+        log_odds = sum(terms, F.lit(fitted.intercept))
     else:
         # With one outcome or no history there is nothing to fit: a smoothed rate, ordered by recency.
         log_odds = F.log(F.lit((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1))) + inputs["idle"]

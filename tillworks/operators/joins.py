@@ -1,51 +1,69 @@
 """Joins that stay balanced when a few keys hold most of the rows, and ways to assemble small reports."""
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import constant
 
-_SAMPLE_FRACTION = 0.005
-_MAX_HOT_KEYS = 200
-_MAX_SLICES = 8192
+# Hot keys are looked for in about this much of a table, but in no less than this fraction of its rows.
+_SAMPLE_BYTES = 2 * 2**20
+_MIN_SAMPLE_FRACTION = 1e-4
+_MIN_SAMPLED_ROWS = 20
+_MAX_HOT_KEYS = 500
+
+# A hot key is cut into slices of a quarter of an average task, so that they hash to tasks fairly evenly.
+_SLICES_PER_TASK = 4
 _SALT = "_salt"
 
+# The key filter has this many 64-bit words, 8 MiB in all, however many keys there are.
+_FILTER_WORDS = 2**20
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _as_text(key: str) -> Column:
+    return F.coalesce(F.col(key).cast("string"), F.lit(""))
 
-def _small_enough_to_broadcast(df: DataFrame) -> bool:
+
+def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_slice: int = 10_000) -> dict[str, int]:
-    """The most frequent values of the text column ``key``, and into how many slices to cut each one's rows.
+def hot_keys(df: DataFrame, key: str) -> dict[str, int]:
+    """The values of ``key`` that would overload a task, and into how many slices to cut each.
 
-    Null is listed as the empty string. The counts come from a sample, which can only affect how evenly a
-    join is spread, never its result.
+    Null is listed as the empty string. The shares come from a sample, which can only affect how evenly work
+    is spread, never a result.
     """
-    sample = df.select(F.coalesce(key, F.lit("")).alias("value")).sample(_SAMPLE_FRACTION, seed=0)
-    slices = F.least(F.ceil(F.count("*") / (_SAMPLE_FRACTION * rows_per_slice)), F.lit(_MAX_SLICES))
-    hot = sample.groupBy("value").agg(slices.alias("slices")).where(F.col("slices") > 1)
-    return dict(hot.orderBy(F.desc("slices")).take(_MAX_HOT_KEYS))
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (_estimated_bytes(df) + 1)))
+    sample = df.select(_as_text(key).alias("value")).sample(fraction, seed=0)
+    counts = sample.rollup("value").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    rows = dict(counts.orderBy(F.desc("count"), "value").take(_MAX_HOT_KEYS + 1))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = rows.pop(None, 0) / (tasks * _SLICES_PER_TASK)
+    return {value: math.ceil(count / slice_rows) for value, count in rows.items() if count > slice_rows}
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``facts`` to a ``dimension`` with few rows per text ``key``.
+    """An inner, left, semi or anti join of ``facts`` to a ``dimension`` with few rows per ``key``.
 
     A dimension that is small enough is left to Spark to broadcast. Otherwise the rows of each hot key are
     salted across tasks, and only those keys' dimension rows are repeated. Finding the hot keys scans
     ``facts[key]``; if ``facts`` is costly to compute, give the table it comes from as ``keys_from``.
     """
-    sampled = facts if keys_from is None else keys_from
-    hot = {} if _small_enough_to_broadcast(dimension) else hot_keys(sampled, key)
+    hot = {} if fits_broadcast(dimension) else hot_keys(facts if keys_from is None else keys_from, key)
     if not hot:
         return facts.join(dimension, key, how)
-    slices = F.coalesce(constant(hot, "map<string,int>")[F.coalesce(key, F.lit(""))], F.lit(1))
+    slices = F.when(_as_text(key).isin(*hot), constant(hot, "map<string,int>")[_as_text(key)]).otherwise(1)
     # The partition number separates identical rows. Unlike rand(), it is the same when a task is run again.
     spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slices)
     salted = facts.withColumn(_SALT, F.when(slices > 1, spread).otherwise(0))
@@ -53,6 +71,22 @@ def lookup(
     return salted.join(repeated, [key, _SALT], how).drop(_SALT)
 
 
+def matching(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` is in ``wanted``, a stored or cached table of far fewer rows.
+
+    If the wanted keys are too many to broadcast, a fixed-size bitmap of their hashes is broadcast instead.
+    It discards most other rows where they are read, and an exact join settles the rest.
+    """
+    wanted = wanted.select(key)
+    if fits_broadcast(wanted):
+        return facts.join(wanted, key, "left_semi")
+    word = F.pmod(F.hash(key), F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}), 64)))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lookup(facts.join(F.broadcast(bitmap), is_set, "left_semi"), wanted.distinct(), key, "left_semi")
+
+
 def gather(df: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Shuffle ``df`` by ``key`` once, so that later groupings and joins that include it need no shuffle.
 
@@ -60,7 +94,7 @@ def gather(df: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataF
     then combines rows before a shuffle of its own. ``keys_from`` is as in ``lookup``.
     """
     sampled = df if keys_from is None else keys_from
-    return df.repartition(key) if _small_enough_to_broadcast(sampled) or not hot_keys(sampled, key) else df
+    return df.repartition(key) if fits_broadcast(sampled) or not hot_keys(sampled, key) else df
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

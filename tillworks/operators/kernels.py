@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 # Sent along with each task, so that executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block of distances of this size stays in the processor's cache.
-_BLOCK_ROWS, _BLOCK_COLUMNS = 128, 512
+# A square block of distances of this width stays in the processor's cache.
+_BLOCK = 256
 
 
 def to_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -58,9 +58,9 @@ def distance_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice
     left_norms, right_norms = ((side**2).sum(axis=0) * (1 - 1e-15 * len(side)) for side in (left, right))
     left = np.vstack([-2 * left, left_norms, np.ones_like(left_norms)]).T.copy()
     right = np.vstack([right, np.ones_like(right_norms), right_norms])
-    for column in range(0, right.shape[1], _BLOCK_COLUMNS):
-        columns = slice(column, column + _BLOCK_COLUMNS)
-        for row in range(0, len(left), _BLOCK_ROWS):
-            rows = slice(row, row + _BLOCK_ROWS)
+    for column in range(0, right.shape[1], _BLOCK):
+        columns = slice(column, column + _BLOCK)
+        for row in range(0, len(left), _BLOCK):
+            rows = slice(row, row + _BLOCK)
             block = left[rows] @ right[:, columns]
-            yield rows, columns, np.sqrt(np.maximum(block, 0, out=block), out=block)
+            yield rows, columns, np.sqrt(block.clip(0, np.inf, out=block), out=block)

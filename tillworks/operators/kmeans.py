@@ -56,14 +56,14 @@ class KMeans:
         self._points = materialize(df.groupBy(*features).agg(F.count("*").cast("double").alias(WEIGHT)))
 
     def fit(
-        self, settings: Iterable[tuple[int, int]], starts: int = 10, spare_points: int = 0
+        self, settings: Iterable[tuple[int, int]], starts: int = 10, min_points: int = 1
     ) -> dict[tuple[int, int], Fit]:
         """For each (cluster count, seed), the run with the lowest inertia among ``starts``.
 
-        Fails unless the distinct points outnumber the clusters by ``spare_points``.
+        Fails below ``min_points`` distinct points. With fewer points than clusters, each point is a centre.
         """
         settings = list(dict.fromkeys(settings))
-        cells, weights = self._histogram(max(k for k, _ in settings) + spare_points)
+        cells, weights = self._histogram(min_points, min_cells=max(k for k, _ in settings))
         on_histogram = partial(member_totals, points=cells, weights=weights)
 
         seeded = []
@@ -120,14 +120,14 @@ class KMeans:
         totals = np.array(sorted(per_task.groupBy("centre").sum(*measures).collect())).T[1:]
         return np.split(totals, np.cumsum([centres.shape[1] for centres in runs])[:-1], axis=1)
 
-    def _histogram(self, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+    def _histogram(self, min_points: int, min_cells: int) -> tuple[np.ndarray, np.ndarray]:
         """The centroid and weight of each occupied grid cell, in an order that partitioning cannot change."""
         features, points = self._features, self._points
         count, lows, highs = points.agg(
             F.count("*"), F.array(*map(F.min, features)), F.array(*map(F.max, features))
         ).first()
-        if count < at_least:
-            raise DataError(f"clustering needs {at_least} distinct points and there are {count}")
+        if count < min_points:
+            raise DataError(f"clustering needs {min_points} distinct points and there are {count}")
 
         steps = int(_MAX_GRID_CELLS ** (1 / len(features))) - 1
         grid = [
@@ -136,9 +136,9 @@ class KMeans:
         ]
         centroid = (F.sum(F.col(name) * F.col(WEIGHT)) / F.sum(WEIGHT) for name in features)
         cells = [row[len(grid) :] for row in sorted(points.groupBy(*grid).agg(*centroid, F.sum(WEIGHT)).collect())]
-        if len(cells) < at_least:
+        if len(cells) < min(min_cells, count):
             # The points crowd into fewer cells than there are clusters; single points make up the number.
-            cells += points.orderBy(*features).take(at_least)
+            cells += points.orderBy(*features).take(min_cells)
         matrix = np.array(cells).T.copy()
         return matrix[:-1], matrix[-1]
 
@@ -147,7 +147,7 @@ def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.ra
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
     chosen = [random.choice(len(weights), p=weights / weights.sum())]
     costs = squared_distances(points[:, chosen], points)[0] * weights
-    while len(chosen) < k:
+    while len(chosen) < k and costs.any():
         trials = random.choice(len(weights), _SEEDING_TRIALS, p=costs / costs.sum())
         outcomes = np.minimum(costs, squared_distances(points[:, trials], points) * weights)
         best = outcomes.sum(axis=1).argmin()

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import sum_money
 from tillworks.operators.conform import coerce_timestamps
-from tillworks.operators.joins import lookup, stack
-from tillworks.operators.orders import distinct_orders, items_of, purchases, with_customer
+from tillworks.operators.joins import lookup, matching, stack
+from tillworks.operators.orders import distinct_orders, is_sale, items_of, purchases, with_customer
 from tillworks.operators.rfm import HISTORY_VALUES, purchase_histories
 from tillworks.operators.sales import monthly_revenue
-from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, TIME
+from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, PURCHASED, TIME
 from tillworks.sources.scratch import materialize
 
 _ORDER_VALUES = ORDERS.columns[1:]
@@ -49,6 +49,7 @@ def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows to write into ``stored``: winning updates that are newer than the version it holds."""
+    winners = materialize(winning_updates(updates))
     held = stored.select(
         "order_id",
         F.struct("changed_at", F.col("last_update_id").alias("update_id")).alias("held"),
@@ -56,7 +57,7 @@ def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     is_newer = F.isnull("held.update_id") | (F.struct("changed_at", "update_id") > F.col("held"))
     outcome = F.when(F.col("exported"), "updated").otherwise("inserted").alias("outcome")
-    accepted = winning_updates(updates).join(held, "order_id", "left").where(is_newer)
+    accepted = winners.join(matching(held, winners, "order_id"), "order_id", "left").where(is_newer)
     return accepted.select(*ORDERS.columns, F.col("update_id").alias("last_update_id"), outcome, "changed_at")
 
 
@@ -69,12 +70,9 @@ def monthly_revenue_changes(stored: DataFrame, before: DataFrame, after: DataFra
     counts = ("total_orders", "revenue_orders", "items_sold")
     leaving = monthly_revenue(before, their_items).withColumns({name: -F.col(name) for name in (*counts, "revenue")})
     moves = leaving.unionByName(monthly_revenue(after, their_items)).withColumn("touched", F.lit(True))
-    totals = (
-        stack([stored, moves])
-        .groupBy("month")
-        .agg(*(F.sum(name).alias(name) for name in counts), sum_money("revenue").alias("revenue"), F.max("touched"))
-    )
-    return totals.where(F.col("max(touched)")).select(*stored.columns)
+    totals = (*(F.sum(name).alias(name) for name in counts), sum_money("revenue").alias("revenue"))
+    months = stack([stored, moves]).groupBy("month").agg(*totals, F.max("touched").alias("touched"))
+    return months.where("touched").select(*stored.columns)
 
 
 def history_differences(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -95,7 +93,8 @@ def history_changes(
     """
     owners = before.select("customer_id").union(after.select("customer_id"))
     persons = materialize(with_customer(owners, customers, PERSON).distinct())
-    records = materialize(lookup(customers.select("customer_id", PERSON), persons, PERSON, "left_semi"))
-    their_orders = materialize(lookup(orders, records.select("customer_id"), "customer_id", "left_semi"))
+    records = materialize(matching(customers.select("customer_id", PERSON), persons, PERSON))
+    sales = orders.where(is_sale()).select("order_id", "customer_id", "order_status", PURCHASED)
+    their_orders = materialize(matching(sales, records, "customer_id"))
     rebuilt = purchase_histories(purchases(their_orders, records, items_of(items, their_orders)))
-    return history_differences(stored.join(persons, PERSON, "left_semi"), rebuilt)
+    return history_differences(matching(stored, persons, PERSON), rebuilt)

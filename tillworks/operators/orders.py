@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import item_revenue, sum_money
 from tillworks.functions.times import date_of
-from tillworks.operators.joins import gather, lookup
+from tillworks.operators.joins import gather, lookup, matching
 from tillworks.schema import CATEGORIES, PERSON, PURCHASED
 
 # Statuses of orders that brought in nothing. Status is free text and compares exactly.
@@ -48,9 +48,8 @@ def with_product(items: DataFrame, products: DataFrame, *columns: str, how: str
 
 
 def items_of(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The item rows of ``orders``, which has one row per order. If those are few, no item is shuffled."""
-    priced = items.select("order_id", "order_item_id", "price", "freight_value")
-    return lookup(priced, orders.select("order_id"), "order_id", "left_semi")
+    """The keys and amounts of the items of a few ``orders``, found without shuffling all the other items."""
+    return matching(items.select("order_id", "order_item_id", "price", "freight_value"), orders, "order_id")
 
 
 def item_totals() -> list[Column]:
@@ -58,6 +57,11 @@ def item_totals() -> list[Column]:
     return [F.count("*").alias("items_sold"), sum_money("revenue").alias("revenue")]
 
 
+def rolled_up_totals() -> list[Column]:
+    """Over rows that already have ``item_totals``: the same two for the larger group."""
+    return [sum_counts("items_sold").alias("items_sold"), sum_money("revenue").alias("revenue")]
+
+
 def order_totals(items: DataFrame) -> DataFrame:
     """Per order that has items: ``items_sold`` and ``revenue``."""
     return gather(priced_items(items), "order_id").distinct().groupBy("order_id").agg(*item_totals())

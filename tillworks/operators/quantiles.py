@@ -5,65 +5,77 @@ histogram shows which narrow range of values holds each wanted rank, and only th
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import fits_broadcast
+from tillworks.sources.scratch import materialize
+
 # Ranges grow with the values, so no unit or bounds need to be known: the values in one range agree to about
 # one part in 4,096, and all amounts up to a billion make up fewer than 100,000 ranges.
 _RANGES_PER_LOG_UNIT = 4096
 
 
-def _range_of(value: Column) -> Column:
-    number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_LOG_UNIT)
-
-
-def _position(probability: float) -> Column:
-    # In decimals, so that a position that is a whole number comes out as one.
-    return (F.col("total") - 1) * F.lit(Decimal(str(probability)))
+class _Quantile:
+    """Where a quantile falls among entries that each stand for ``rows`` values, ``before`` others of a ``total``."""
 
+    def __init__(self, probability: float):
+        # In whole numbers, so that a position that is a whole number comes out as one.
+        above, below = Fraction(probability).limit_denominator(10**6).as_integer_ratio()
+        position = f"(total - 1) * {above}"
+        self.holds_lower = F.expr(f"({position}) div {below} - before BETWEEN 0 AND rows - 1")
+        self.holds_upper = F.expr(f"({position} + {below - 1}) div {below} - before BETWEEN 0 AND rows - 1")
+        self._weight = F.expr(f"({position}) % {below} / {below}")
 
-def _covers(rank: Column) -> Column:
-    return (F.col("before") <= rank) & (rank < F.col("before") + F.col("rows"))
+    def interpolated(self) -> Column:
+        """Over a group's entries: the quantile."""
+        lower, upper = (F.max(F.when(holds, F.col("value"))) for holds in (self.holds_lower, self.holds_upper))
+        return lower.cast("double") + (upper - lower).cast("double") * F.max(self._weight)
 
 
-def _interpolated(position: Column) -> Column:
-    low, high = (F.max(F.when(_covers(end(position)), F.col("value"))) for end in (F.floor, F.ceil))
-    weight = F.max(position - F.floor(position)).cast("double")
-    return low.cast("double") + (high - low).cast("double") * weight
+def _range_of(value: str) -> Column:
+    number = F.col(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_LOG_UNIT)
 
 
-def exact_quantiles(
-    df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group of ``by``, a double column for each name in ``probabilities``.
+def exact_quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by``, a double column for each name in ``probabilities``. Reads ``df`` twice.
 
     Quantile q is interpolated linearly at position q * (n - 1) of the n sorted values (type 7 of Hyndman
     and Fan, 1996). Nulls are skipped, and a group without values has no row.
     """
+    quantiles = {name: _Quantile(probability) for name, probability in probabilities.items()}
+    rows = F.sum("rows")
     # As one struct, a group with a null in it still matches itself in the join.
     group = F.struct(*(by or [F.lit(0)])).alias("group")
-    values = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("rows"))
-    place = F.coalesce(_range_of(F.col(value)), F.lit(0)).alias("range")
-    values = values.select(group, place, F.col(value).alias("value"), "rows")
+    values = df.where(F.isnotnull(value)).select(
+        group, _range_of(value).alias("range"), F.col(value).alias("value"), F.lit(1).alias("rows")
+    )
 
     whole_group = Window.partitionBy("group")
-    histogram = values.groupBy("group", "range").agg(F.sum("rows").alias("rows"))
-    histogram = histogram.withColumns(
-        {
-            "before": F.sum("rows").over(whole_group.orderBy("range")) - F.col("rows"),
-            "total": F.sum("rows").over(whole_group),
-        }
+    wanted_ranges = materialize(
+        values.groupBy("group", "range")
+        .agg(rows.alias("rows"))
+        .withColumn("before", rows.over(whole_group.orderBy("range")) - F.col("rows"))
+        .withColumn("total", rows.over(whole_group))
+        .where(reduce(or_, (quantile.holds_lower | quantile.holds_upper for quantile in quantiles.values())))
+        .drop("rows")
     )
-    positions = {name: _position(probability) for name, probability in probabilities.items()}
-    wanted = reduce(or_, (_covers(F.floor(at)) | _covers(F.ceil(at)) for at in positions.values()))
-    candidates = values.join(histogram.where(wanted).drop("rows"), ["group", "range"])
+    if not fits_broadcast(wanted_ranges):
+        # The join will shuffle by range, so first combine the rows of a frequent value.
+        values = values.groupBy("group", "range", "value").agg(rows.alias("rows"))
 
     within_range = Window.partitionBy("group", "range").orderBy("value")
-    ranked = candidates.withColumn("before", F.col("before") + F.sum("rows").over(within_range) - F.col("rows"))
-    found = ranked.groupBy("group").agg(*(_interpolated(at).alias(name) for name, at in positions.items()))
-    return found.select(*(F.col("group")[name].alias(name) for name in by), *probabilities)
+    return (
+        values.join(wanted_ranges, ["group", "range"])
+        .groupBy(*wanted_ranges.columns, "value")
+        .agg(rows.alias("rows"))
+        .withColumn("before", F.col("before") + rows.over(within_range) - F.col("rows"))
+        .groupBy("group")
+        .agg(*(quantile.interpolated().alias(name) for name, quantile in quantiles.items()))
+        .select(*(F.col("group")[name].alias(name) for name in by), *quantiles)
+    )

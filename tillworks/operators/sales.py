@@ -19,6 +19,7 @@ from tillworks.operators.orders import (
     is_sale,
     item_totals,
     order_totals,
+    rolled_up_totals,
     state_or_unknown,
     with_customer,
     with_product,
@@ -27,10 +28,6 @@ from tillworks.schema import PERSON, PURCHASED
 from tillworks.sources.scratch import materialize
 
 
-def _rolled_up() -> list[Column]:
-    return [sum_counts("items_sold").alias("items_sold"), sum_money("revenue").alias("revenue")]
-
-
 def _average_order_value(revenue: Column, orders_with_items: Column) -> Column:
     return F.round(exact_ratio(revenue, orders_with_items), 2).cast(MONEY).alias("average_order_value")
 
@@ -57,7 +54,7 @@ def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, items and revenue per purchase month. Only orders with items count, so both counts agree."""
     sold = sale_months(orders).join(order_totals(items), "order_id")
     counts = (F.count("*").alias(name) for name in ("total_orders", "revenue_orders"))
-    return sold.groupBy("month").agg(*counts, *_rolled_up())
+    return sold.groupBy("month").agg(*counts, *rolled_up_totals())
 
 
 def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -67,7 +64,7 @@ def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, c
     """
     baskets = categorized_items(items, products, categories).groupBy("order_id", "category").agg(*item_totals())
     delivered = baskets.join(distinct_orders(orders.where(is_delivered())), "order_id")
-    report = delivered.groupBy("category").agg(F.count("*").alias("orders"), *_rolled_up())
+    report = delivered.groupBy("category").agg(F.count("*").alias("orders"), *rolled_up_totals())
     share = exact_ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
     return report.withColumns(
         {
@@ -112,7 +109,7 @@ def dashboard_panels(orders: DataFrame, customers: DataFrame, items: DataFrame)
     cells = materialize(
         placed.join(order_totals(items), "order_id", "left")
         .groupBy("year", "order_status")
-        .agg(F.count("*").alias("orders"), F.count("items_sold").alias("orders_with_items"), *_rolled_up())
+        .agg(F.count("*").alias("orders"), F.count("items_sold").alias("orders_with_items"), *rolled_up_totals())
     )
     measures = (
         sum_counts("orders").alias("orders"),
@@ -147,7 +144,7 @@ def sales_cube(
         .agg(*item_totals())
         .join(placed, "order_id")
         .groupBy(PERSON, "category", year, state)
-        .agg(F.count("*").alias("orders"), *_rolled_up())
+        .agg(F.count("*").alias("orders"), *rolled_up_totals())
     )
 
     def previous(dimension: str) -> Column:
@@ -162,7 +159,7 @@ def sales_cube(
             F.count_if(~F.col("previous_state").eqNullSafe(F.col(state))).alias("first_in_state"),
             F.count_if(F.isnull("previous_year")).alias("first_of_all"),
             F.sum("orders").alias("orders"),
-            *_rolled_up(),
+            *rolled_up_totals(),
         )
     )
     customers_of = {(year, state): "persons", (year,): "first_in_year", (state,): "first_in_state", (): "first_of_all"}
@@ -170,7 +167,7 @@ def sales_cube(
     return cells.groupingSets([["category", *kept] for kept in customers_of], year, state, "category").agg(
         F.sum("orders").alias("orders"),
         F.array(*map(F.sum, customers_of.values()))[subset].alias("customers"),
-        *_rolled_up(),
+        *rolled_up_totals(),
     )
 
 

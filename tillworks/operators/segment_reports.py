@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.errors import DataError, require_columns
 from tillworks.functions.columns import as_rows, record
 from tillworks.functions.money import percent, rounded_mean, rounded_percent, sum_money
-from tillworks.operators.orders import buyers_orders, categorized_items, item_totals
+from tillworks.operators.orders import buyers_orders, categorized_items, item_totals, rolled_up_totals
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.operators.rfm import RFM_COLUMNS, RFM_VALUES
 from tillworks.operators.segments import AT_RISK, display_rank
@@ -172,18 +172,17 @@ def segment_category_revenue(
     Items of unknown products count as ``Unknown``, so a segment's revenue is its persons' monetary value.
     """
     sold = categorized_items(items, products, categories, how="left")
-    totals = (F.sum("items_sold").alias("items_sold"), sum_money("revenue").alias("revenue"))
     per_person = (
         sold.groupBy("order_id", "category")
         .agg(*item_totals())
         .join(buyers_orders(orders, customers), "order_id")
         .groupBy(PERSON, "category")
-        .agg(*totals)
+        .agg(*rolled_up_totals())
     )
     report = (
         per_person.join(segmented.select(PERSON, "segment"), PERSON)
         .groupBy("segment", "category")
-        .agg(F.count("*").alias("customers"), *totals)
+        .agg(F.count("*").alias("customers"), *rolled_up_totals())
     )
     of_segment = F.sum("revenue").over(Window.partitionBy("segment"))
     return report.withColumn("segment_share_pct", percent(F.col("revenue"), of_segment))

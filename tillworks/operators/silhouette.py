@@ -135,8 +135,8 @@ def exact_silhouettes(df: DataFrame, features: Sequence[str], label: str) -> Dat
         # Tiles are small in bytes but heavy in work, so they are dealt out evenly rather than left to coalesce.
         .repartitionById(min(blocks * (blocks + 1) // 2, max(cores, blocks)), "tile")
     )
-    scored = clusterings.silhouettes(tiles.groupBy("tile").applyInArrow(tile_sums, clusterings.with_sums_schema(points)))
-    return scored.select(label, F.col("silhouettes")[0].alias("silhouette"), WEIGHT)
+    partial_sums = tiles.groupBy("tile").applyInArrow(tile_sums, clusterings.with_sums_schema(points))
+    return clusterings.silhouettes(partial_sums).select(label, F.col("silhouettes")[0].alias("silhouette"), WEIGHT)
 
 
 def mean_silhouettes(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -173,7 +173,9 @@ def estimate_silhouettes(
         _, means, variances = zip(*sorted(moments.collect()))
         needed = math.ceil(largest * max(variances))
         if size >= min(needed, largest, clusterings.rows):
-            return SilhouetteEstimate(clusterings.rows, min(size, clusterings.rows), dict(zip(labels, means)))
+            # Digits beyond the ninth would only reflect the order in which tasks finished.
+            scores = {label: round(mean, 9) for label, mean in zip(labels, means)}
+            return SilhouetteEstimate(clusterings.rows, min(size, clusterings.rows), scores)
         size = min(largest, max(needed, 2 * size))
 
 

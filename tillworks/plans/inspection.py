@@ -30,7 +30,8 @@ _REVIEW_DISAGREEMENTS = {
 def _related_tables(spark: SparkSession, source: str) -> list[tuple[str, dict[str, DataFrame], str]]:
     """For each key that other tables refer to: its column, the tables that have it, and its owner."""
     links = constraints.relationships(SOURCE_TABLES)
-    tables = Shop(spark, source).by_name(name for (parent, _), children in links.items() for name in (parent, *children))
+    names = (name for (parent, _), children in links.items() for name in (parent, *children))
+    tables = Shop(spark, source).by_name(names)
     return [
         (column, {name: tables[name] for name in (parent, *children)}, parent)
         for (parent, column), children in links.items()
@@ -78,7 +79,8 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, source: str) -> DataFrame:
     """How many raw rows break each declared rule, so that a load's rejections come as no surprise."""
     tables = Shop(spark, source).by_name(spec.name for spec in SOURCE_TABLES)
-    return constraints.constraint_violations({name: blank_missing_marks(df) for name, df in tables.items()}, SOURCE_TABLES)
+    blanked = {name: blank_missing_marks(df) for name, df in tables.items()}
+    return constraints.constraint_violations(blanked, SOURCE_TABLES)
 
 
 def inspect_reviews(spark: SparkSession, source: str) -> DataFrame:
@@ -104,7 +106,8 @@ def approx_key_cardinalities(spark: SparkSession, source: str) -> DataFrame:
     ids = {spec.name: [name for name in spec.columns if name.endswith("_id")] for spec in SOURCE_TABLES}
     ids["order_items"].remove("order_item_id")
     tables = Shop(spark, source).by_name(name for name in ids if ids[name])
-    return stack_labelled("table_name", {name: estimates.key_cardinalities(df, ids[name]) for name, df in tables.items()})
+    found = {name: estimates.key_cardinalities(df, ids[name]) for name, df in tables.items()}
+    return stack_labelled("table_name", found)
 
 
 def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.errors import DataError
 from tillworks.operators import constraints
@@ -132,7 +131,7 @@ def load_dataset(spark: SparkSession, source: str, target: str | None = None, st
 
 
 def load_summary(store: Store) -> DataFrame:
-    """Per table loaded with a quarantine: its run, its rows read, stored and quarantined, and why."""
+    """Per loaded table: its run, its rows read, stored and quarantined, and why."""
     records = load_records(store)
     reasons = (constraints.UNREADABLE, *constraints.RULE_REASONS)
     recorded = local_frame(
@@ -141,7 +140,9 @@ def load_summary(store: Store) -> DataFrame:
         "table_name string, loaded_in_run int, " + ", ".join(f"{name} bigint" for name in ("rows_read", *reasons)),
     )
     stored = row_counts(store.spark, {name: store.read(name) for name in records}, "rows_loaded")
-    return recorded.join(stored, "table_name").withColumn("rows_quarantined", sum(map(F.col, reasons)))
+    quarantines = {name: store.read(quarantine_of(name)) for name in records if any(records[name]["rejected"].values())}
+    set_aside = row_counts(store.spark, quarantines, "rows_quarantined")
+    return recorded.join(stored, "table_name").join(set_aside, "table_name", "left").fillna(0)
 
 
 def load_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import constraints
 from tillworks.operators.conform import type_errors
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, matching
 from tillworks.operators.numbering import number_rows
 from tillworks.operators.orders import distinct_orders
 from tillworks.plans.loading import review_surrogate_keys
@@ -71,8 +71,9 @@ def append_files(store: Store, feed: DataFrame, orders: DataFrame) -> None:
     if FILE_OUTCOMES in store.tables():
         feed = feed.join(store.read(FILE_OUTCOMES), "file_name", "left_anti")
     screened = materialize(constraints.screen_rows(file_records(feed, REVIEWS.columns, MALFORMED), REVIEWS))
-    reviewed = distinct_orders(lookup(orders.select("order_id"), distinct_orders(screened), "order_id", "left_semi"))
-    outcomes = materialize(_file_outcomes(feed, constraints.screen_orphans(screened, REVIEWS, {"shop_orders": reviewed})))
+    reviewed = distinct_orders(matching(orders.select("order_id"), screened, "order_id"))
+    verdicts = constraints.screen_orphans(screened, REVIEWS, {"shop_orders": reviewed})
+    outcomes = materialize(_file_outcomes(feed, verdicts))
 
     appended = outcomes.where(F.col("status") == "appended").select("file_name")
     rows = lookup(screened, appended, "file_name", "left_semi").select(*REVIEWS.columns)

@@ -45,7 +45,11 @@ def _write_profile(reports: Reports, customers: DataFrame) -> DataFrame:
 
 def write_segmentation(reports: Reports, customers: DataFrame) -> None:
     """Write the two reports that later jobs start from: ``customer_segments`` and ``cluster_profile``."""
-    at_once(reports.spark, lambda: reports.write(CUSTOMER_SEGMENTS, customers), lambda: _write_profile(reports, customers))
+    at_once(
+        reports.spark,
+        lambda: reports.write(CUSTOMER_SEGMENTS, customers),
+        lambda: _write_profile(reports, customers),
+    )
 
 
 def _stored_segmentation(spark: SparkSession, source: str, profile_columns: tuple[str, ...]) -> list[DataFrame]:
@@ -66,7 +70,8 @@ def business_recommendations(spark: SparkSession, source: str, output: str | Non
     """Turn stored segments into a prioritised strategy. Writes ``segment_strategy`` and ``recommendations``."""
     customers, profile = _stored_segmentation(spark, source, ("segment", *segment_reports.PROFILE_MEASURES))
     reports = Reports(spark, output)
-    plan = reports.write_summary(SEGMENT_STRATEGY, strategy.segment_strategy(customers, profile).orderBy("priority_rank"))
+    plan = strategy.segment_strategy(customers, profile).orderBy("priority_rank")
+    plan = reports.write_summary(SEGMENT_STRATEGY, plan)
     return reports.write_summary("recommendations", plan, ["segment", *strategy.Advice._fields])
 
 

@@ -17,6 +17,7 @@ from tillworks.plans.segment_reporting import CUSTOMER_SEGMENTS, write_segmentat
 from tillworks.schema import PERSON
 from tillworks.session import at_once
 from tillworks.sources.reports import Reports
+from tillworks.sources.scratch import materialize
 
 CLUSTERS = len(SEGMENTS)
 
@@ -51,7 +52,8 @@ class Segmentation:
         self._features = scaling.apply(rfm)
         wanted = [(CLUSTERS, seed) for seed in self._seeds] + [(k, settings.seed) for k in self._counts]
         # A silhouette says nothing unless some cluster has two distinct points.
-        self._fits = KMeans(self._features, FEATURES).fit(wanted, settings.starts, spare_points=int(sweep or stability))
+        min_points = max(k for k, _ in wanted) + 1 if sweep or stability else 1
+        self._fits = KMeans(self._features, FEATURES).fit(wanted, settings.starts, min_points)
         self.model = SegmentModel(scaling, self._fits[CLUSTERS, settings.seed].centres)
 
     def write_sweep(self, reports: Reports) -> DataFrame:
@@ -74,7 +76,7 @@ class Segmentation:
         """Name the clusters. Writes ``customer_segments``, ``cluster_profile`` and the model."""
         model = self.model.named_after(self._rfm)
         steps = ("frequency_capped", "frequency_log", "monetary_log")
-        customers = model.assign(self._rfm).select(*RFM_COLUMNS, *steps, "cluster", "segment")
+        customers = materialize(model.assign(self._rfm).select(*RFM_COLUMNS, *steps, "cluster", "segment"))
         write_segmentation(reports, customers)
         model.save(reports.spark, reports.folder)
         return customers

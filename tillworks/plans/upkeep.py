@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import month_of
 from tillworks.operators import order_changes
 from tillworks.operators.conform import coerce_timestamps
+from tillworks.operators.joins import matching
 from tillworks.operators.orders import purchases
 from tillworks.operators.rfm import purchase_histories
 from tillworks.operators.sales import monthly_revenue
@@ -51,7 +52,7 @@ def _unreflected_changes(store: Store, table: str) -> tuple[DataFrame, DataFrame
     """The old and new rows of the orders that have changed since ``table`` was last brought up to date."""
     reflected = store.notes()[f"reflects/{table}"]
     after = materialize(store.read(CURRENT_ORDERS).where(F.col("store_version") > reflected))
-    return store.read(CURRENT_ORDERS, reflected).join(after, "order_id", "left_semi"), after
+    return materialize(matching(store.read(CURRENT_ORDERS, reflected), after, "order_id")), after
 
 
 def merge_order_updates(store: Store, updates: DataFrame) -> None:
@@ -63,7 +64,9 @@ def merge_order_updates(store: Store, updates: DataFrame) -> None:
 def store_order_months(store: Store, orders: DataFrame) -> None:
     """Store ``orders`` in a folder per purchase month, replacing those months and leaving the others be."""
     rows = orders.select(*ORDERS.columns).distinct().withColumn("purchase_month", month_of(PURCHASED))
-    store.draft().replace_partitions(ORDERS_BY_MONTH, rows, "purchase_month").commit()
+    # Rebalancing gathers a small month into one file and splits a large one among tasks.
+    balanced = rows.hint("rebalance", "purchase_month")
+    store.draft().replace_partitions(ORDERS_BY_MONTH, balanced, "purchase_month").commit()
 
 
 def coerce_order_timestamps(spark: SparkSession, source: str) -> DataFrame:

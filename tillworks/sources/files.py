@@ -58,10 +58,18 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     publish(spark, draft, f"{folder}/{name}")
 
 
-def create_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the JVM exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A newly made, uniquely named folder inside ``parent``: the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the JVM remove the folder when it ends."""
+        self._system.deleteOnExit(self._location)

@@ -1,11 +1,13 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources import files
+from tillworks.sources.files import OwnFolder
 
 _application_folders: dict[str, str] = {}
 
@@ -21,12 +23,23 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _application_folders:
-        _application_folders[shared] = files.create_transient_folder(spark, shared, "tillworks")
-    return f"{_application_folders[shared]}/{label}-{uuid4().hex}"
+        folder = OwnFolder(spark, shared, "tillworks")
+        folder.remove_at_exit()
+        _application_folders[shared] = folder.path
+    return _application_folders[shared]
+
+
+def _copy(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage that lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -35,7 +48,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors and needs no release. Unlike a checkpoint, it
     can be read column by column, and its true size decides whether Spark broadcasts it.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _copy(df, scratch_path(df.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy goes when the block ends, so an endless stream does not pile them up."""
+    folder = OwnFolder(df.sparkSession, _application_folder(df.sparkSession), "batch")
+    try:
+        yield _copy(df, f"{folder.path}/rows")
+    finally:
+        folder.remove()

@@ -66,6 +66,11 @@ class Store:
             raise FileNotFoundError(f"no table {name} in {self.path}")
         return self._rows(name, listing)
 
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to ``spark.sql`` under its name."""
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(name)
+
     def draft(self) -> "Draft":
         """Begin a change."""
         return Draft(self)
@@ -124,8 +129,7 @@ class Draft:
         listing = self._extend(name, df)
         if not all(f"/{column}=" in folder for folder in listing.folders):
             raise ValueError(f"table {name} is not split by {column}")
-        # Rebalancing gathers each value's rows into few files but splits a large value among tasks.
-        written = self._write(name, df.hint("rebalance", column), column)
+        written = self._write(name, df, column)
         values = files.list_names(self._store.spark, f"{self._store.path}/{name}/{written}")
         kept = [folder for folder in listing.folders if folder.partition("/")[2] not in values]
         self._listings[name] = replace(listing, folders=kept + [f"{written}/{value}" for value in values])

@@ -55,16 +55,6 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """``df``, computed once for the length of a batch; its size is then known to the planner."""
-    try:
-        df.persist().count()
-        yield df
-    finally:
-        df.unpersist()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of ``settings`` that the session has not set itself."""
@@ -78,7 +68,9 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
-def follow(stream: DataFrame, store: Store, table: str, apply: Callable[[Draft, DataFrame], object], pace: Pace) -> DataFrame:
+def follow(
+    stream: DataFrame, store: Store, table: str, apply: Callable[[Draft, DataFrame], object], pace: Pace
+) -> DataFrame:
     """Have ``apply`` write each batch of new or changed rows into a draft, commit it, and return ``table``.
 
     The batch number is committed with the rows, so a batch that Spark repeats after a stop is not applied

@@ -8,16 +8,17 @@ from tillworks.functions.money import item_revenue, sum_money
 from tillworks.functions.text import parse_time
 from tillworks.functions.times import date_of
 from tillworks.operators.delivery import is_late
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import matching
 from tillworks.operators.order_changes import newest_version
 from tillworks.operators.order_quality import chronology_counts
-from tillworks.operators.orders import is_sale, items_of, purchases
+from tillworks.operators.orders import is_sale, items_of, purchases, rolled_up_totals
 from tillworks.operators.rfm import RFM_COLUMNS, purchase_histories, with_recency
 from tillworks.operators.sales import sale_months
 from tillworks.schema import DELIVERED, ITEMS, ORDER_TIMES, ORDER_UPDATES, ORDERS, PERSON, PURCHASED
+from tillworks.sources.scratch import temporary_copy
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Draft, Store
-from tillworks.streaming.feeds import CATCH_UP, Pace, cached, first_seen, follow, follow_upserts, read_feed
+from tillworks.streaming.feeds import CATCH_UP, Pace, first_seen, follow, follow_upserts, read_feed
 
 ORDER_STATUS = "live_order_status"
 ORDER_QUALITY = "live_order_quality"
@@ -25,24 +26,25 @@ MONTHLY_REVENUE = "live_monthly_revenue"
 PURCHASE_HISTORIES = "live_purchase_histories"
 
 
-def _accumulate(store: Store, draft: Draft, table: str, increments: DataFrame, key: str, **combined: Column) -> None:
-    """Upsert ``increments``, each combined with the stored row for its ``key`` if there is one."""
+def _accumulate(store: Store, draft: Draft, table: str, increments: DataFrame, key: str, totals: list[Column]) -> None:
+    """Upsert ``increments``, each combined by ``totals`` with the stored row for its ``key`` if there is one."""
     if table not in store.tables():
         draft.upsert(table, increments, [key])
         return
-    with cached(increments):
-        stored = store.read(table).join(increments, key, "left_semi")
-        totals = stored.unionByName(increments).groupBy(key).agg(*(c.alias(name) for name, c in combined.items()))
-        draft.upsert(table, totals, [key])
+    with temporary_copy(increments) as new:
+        both = matching(store.read(table), new, key).unionByName(new)
+        draft.upsert(table, both.groupBy(key).agg(*totals), [key])
 
 
-def stream_order_status(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Each order's newest version and number of versions, from updates that come late, twice or out of order."""
     delivered = parse_time(F.col(DELIVERED)).alias(DELIVERED)
     updates = read_feed(spark, source, ORDER_UPDATES, pace)
-    versions = first_seen(updates.select("update_id", "order_id", "changed_at", "order_status", delivered), ["update_id"])
     current = (
-        versions.groupBy("order_id")
+        first_seen(updates.select("update_id", "order_id", "changed_at", "order_status", delivered), ["update_id"])
+        .groupBy("order_id")
         .agg(newest_version("order_status", DELIVERED).alias("newest"), F.count("*").alias("versions"))
         .select("order_id", "newest.*", "versions")
         .select("order_id", "update_id", "changed_at", "order_status", DELIVERED, "versions")
@@ -50,7 +52,9 @@ def stream_order_status(spark: SparkSession, source: str, target: str | None = N
     return follow_upserts(current, Store(spark, target), ORDER_STATUS, "order_id", pace)
 
 
-def stream_order_quality(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_order_quality(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Per purchase day: orders, those with impossible chronology, deliveries and late deliveries."""
     dated = read_feed(spark, source, ORDERS, pace).where(F.isnotnull(PURCHASED)).select("order_id", *ORDER_TIMES)
     days = (
@@ -78,7 +82,7 @@ def stream_monthly_revenue(
     item = record(order_item_id=F.col("order_item_id"), revenue=item_revenue())
     order = record(order_item_id=None, revenue=None)
     arrivals = first_seen(read_feed(spark, source, ITEMS, pace).select("order_id", as_rows([item, order])), ITEMS.key)
-    totals = {"total_orders": F.sum("total_orders"), "items_sold": F.sum("items_sold"), "revenue": sum_money("revenue")}
+    totals = [F.sum("total_orders").alias("total_orders"), *rolled_up_totals()]
 
     def add_batch(draft: Draft, batch: DataFrame) -> None:
         per_order = batch.groupBy("order_id").agg(
@@ -86,16 +90,16 @@ def stream_monthly_revenue(
             F.count("order_item_id").alias("items_sold"),
             sum_money("revenue").alias("revenue"),
         )
-        with cached(per_order):
-            months = sale_months(lookup(orders, per_order.select("order_id"), "order_id", "left_semi"))
-            sold = months.join(per_order, "order_id").groupBy("month")
-            increments = sold.agg(*(total.alias(name) for name, total in totals.items()))
-            _accumulate(store, draft, MONTHLY_REVENUE, increments, "month", **totals)
+        with temporary_copy(per_order) as arrived:
+            sold = sale_months(matching(orders, arrived, "order_id")).join(arrived, "order_id")
+            _accumulate(store, draft, MONTHLY_REVENUE, sold.groupBy("month").agg(*totals), "month", totals)
 
     return follow(arrivals, store, MONTHLY_REVENUE, add_batch, pace)
 
 
-def stream_customer_rfm(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_customer_rfm(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Every person's RFM values, as orders arrive for customers and items that are at rest.
 
     The store holds last purchase dates rather than recency, which would change for everyone every day.
@@ -104,19 +108,17 @@ def stream_customer_rfm(spark: SparkSession, source: str, target: str | None = N
     customers, items = Shop(spark, source).tables("customers", "order_items")
     sales = read_feed(spark, source, ORDERS, pace).where(is_sale())
     arrivals = first_seen(sales.select("order_id", "customer_id", "order_status", PURCHASED), ORDERS.key)
+    totals = [
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        F.sum("frequency").alias("frequency"),
+        sum_money("monetary").alias("monetary"),
+    ]
 
     def add_batch(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            _accumulate(
-                store,
-                draft,
-                PURCHASE_HISTORIES,
-                purchase_histories(purchases(batch, customers, items_of(items, batch))),
-                PERSON,
-                last_purchase_date=F.max("last_purchase_date"),
-                frequency=F.sum("frequency"),
-                monetary=sum_money("monetary"),
-            )
+        with temporary_copy(batch) as arrived:
+            buyers = matching(customers.select("customer_id", PERSON), arrived, "customer_id")
+            increments = purchase_histories(purchases(arrived, buyers, items_of(items, arrived)))
+            _accumulate(store, draft, PURCHASE_HISTORIES, increments, PERSON, totals)
 
     histories = follow(arrivals, store, PURCHASE_HISTORIES, add_batch, pace)
     return with_recency(histories).select(*RFM_COLUMNS, "last_purchase_date")

@@ -9,15 +9,18 @@ from tillworks.operators.joins import stack
 from tillworks.schema import REVIEW_FILES, REVIEWS
 from tillworks.sources.csv_files import MALFORMED
 from tillworks.sources.embedded_csv import file_records
+from tillworks.sources.scratch import temporary_copy
 from tillworks.sources.store import Draft, Store
-from tillworks.streaming.feeds import CATCH_UP, Pace, cached, first_seen, follow, follow_upserts, read_feed
+from tillworks.streaming.feeds import CATCH_UP, Pace, first_seen, follow, follow_upserts, read_feed
 
 INGESTED_REVIEWS = "live_reviews"
 REJECTED_REVIEWS = "live_reviews_quarantine"
 DUPLICATE_REVIEWS = "live_duplicate_reviews"
 
 
-def stream_review_ingest(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_review_ingest(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append the sound records of arriving review files to a typed table, and the others to a quarantine.
 
     A review may arrive before its order, so the order is not looked up.
@@ -25,9 +28,9 @@ def stream_review_ingest(spark: SparkSession, source: str, target: str | None =
     records = file_records(read_feed(spark, source, REVIEW_FILES, pace), REVIEWS.columns, MALFORMED)
 
     def append_batch(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            draft.append(INGESTED_REVIEWS, sound_rows(batch).drop("record_number"))
-            draft.append(REJECTED_REVIEWS, rejected_rows(batch))
+        with temporary_copy(batch) as screened:
+            draft.append(INGESTED_REVIEWS, sound_rows(screened).drop("record_number"))
+            draft.append(REJECTED_REVIEWS, rejected_rows(screened))
 
     return follow(screen_rows(records, REVIEWS), Store(spark, target), INGESTED_REVIEWS, append_batch, pace)
 
