@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import sum_counts
-from tillworks.sources.scratch import materialize
+from tillworks.sources.local import small_table
 
 
 def _squared_gap(left: Sequence[Column], right: Column) -> Column:
@@ -17,16 +17,12 @@ def _squared_gap(left: Sequence[Column], right: Column) -> Column:
     return sum(gap * gap for gap in gaps)
 
 
-def _centroids(df: DataFrame, features: Sequence[str], keys: list[str]) -> DataFrame:
-    # Written out so that Spark knows how small the table is, and joins it without shuffling the members.
-    return materialize(df.groupBy(*keys).agg(F.array(*map(F.avg, features)).alias("centroid")))
-
-
 def with_centroid_distance(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``centroid``, the mean of the row's ``cluster``, and the row's ``squared_distance`` from it."""
     keys = [*by, "cluster"]
+    centroids = small_table(df.groupBy(*keys).agg(F.array(*map(F.avg, features)).alias("centroid")), "clusters")
     distance = _squared_gap([F.col(name) for name in features], F.col("centroid")).alias("squared_distance")
-    return df.join(_centroids(df, features, keys), keys).select(*df.columns, "centroid", distance)
+    return df.join(F.broadcast(centroids), keys, "left").select(*df.columns, "centroid", distance)
 
 
 def quality_scores(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

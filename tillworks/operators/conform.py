@@ -21,12 +21,6 @@ def typed_value(field: Field, fractions: bool = False) -> Column:
     return parse_count(text) if field.loose_count else parse_as(text, field.type, fractions)
 
 
-def unreadable_values(spec: TableSpec, fractions: bool = False) -> dict[str, Column]:
-    """For each strictly typed column, whether it holds text that does not fit the type."""
-    strict = (field for field in spec.fields if field.type != "string" and not field.loose_count)
-    return {f.name: F.col(f.name).isNotNull() & typed_value(f, fractions).isNull() for f in strict}
-
-
 def blank_missing_marks(df: DataFrame) -> DataFrame:
     """Turn missing marks into null in every text column."""
     return df.withColumns({name: null_if_missing(F.col(name)) for name in _text_columns(df)})
@@ -58,7 +52,7 @@ def coerce_timestamps(df: DataFrame, columns: Sequence[str], junk_count: str | N
 def type_errors(text: DataFrame, spec: TableSpec, place: Sequence[str]) -> DataFrame:
     """One row per value that would fail a typed load: the ``place`` columns, ``column_name``, ``raw_value``."""
     suspects = (
-        record(column_name=name, raw_value=F.when(unreadable, F.col(name)))
-        for name, unreadable in unreadable_values(spec).items()
+        record(column_name=field.name, raw_value=F.when(typed_value(field).isNull(), F.col(field.name)))
+        for field in spec.strictly_typed
     )
     return text.select(*place, as_rows(suspects)).where(F.col("raw_value").isNotNull())

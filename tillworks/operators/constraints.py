@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.errors import require_columns
 from tillworks.functions.columns import as_rows, record
 from tillworks.functions.money import sum_counts
-from tillworks.operators.conform import typed_value, unreadable_values
+from tillworks.operators.conform import typed_value
 from tillworks.operators.joins import lookup, stack
 from tillworks.operators.keys import key_census, surplus
 from tillworks.schema import TableSpec
@@ -98,14 +98,15 @@ def screen_rows(text: DataFrame, spec: TableSpec, fractions: bool = False) -> Da
     ``text`` carries the column ``MALFORMED``. Other columns pass through. Works on streams too.
     """
     require_columns(text, spec.columns, spec.name)
-    unreadable = [(F.col(MALFORMED).isNotNull(), UNREADABLE, None)]
-    unreadable += [(test, UNREADABLE, name) for name, test in unreadable_values(spec, fractions).items()]
-    rows = _reject(text.withColumns(dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("string"))), unreadable)
-
-    raw = F.when(F.col("reason").isNotNull(), F.coalesce(MALFORMED, F.to_json(F.struct(*spec.columns))))
     typed = {field.name: typed_value(field, fractions) for field in spec.fields if field.type != "string"}
-    rows = rows.withColumns(typed | {"raw_record": raw}).drop(MALFORMED)
-    return _reject(rows, [(rule.broken, rule.reason, rule.column) for rule in row_rules(spec)])
+    no_verdict = dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("string"))
+    rows = text.withColumns({"_raw": F.struct(*spec.columns)} | typed | no_verdict)
+
+    faults = [(F.isnotnull(MALFORMED), UNREADABLE, None)]
+    faults += [(F.isnotnull(f"_raw.{f.name}") & F.isnull(f.name), UNREADABLE, f.name) for f in spec.strictly_typed]
+    faults += [(rule.broken, rule.reason, rule.column) for rule in row_rules(spec)]
+    raw_record = F.when(F.col("reason") == UNREADABLE, F.coalesce(MALFORMED, F.to_json("_raw")))
+    return _reject(rows, faults).withColumn("raw_record", raw_record).drop("_raw", MALFORMED)
 
 
 def screen_orphans(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:

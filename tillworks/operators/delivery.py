@@ -13,6 +13,7 @@ from tillworks.operators.orders import (
     is_delivered,
     item_totals,
     priced_items,
+    rolled_up_totals,
     state_or_unknown,
     with_customer,
 )

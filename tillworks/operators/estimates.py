@@ -23,9 +23,14 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_PRECISION)
 
 
+def _in_fewer_tasks(df: DataFrame) -> DataFrame:
+    """One task merges every task's sketch of a whole table, so a scan must not make one per file split."""
+    return df.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def key_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact number of non-null rows and an estimate of its distinct values."""
-    return df.select(
+    return _in_fewer_tasks(df).select(
         as_rows(
             record(
                 column_name=name,
@@ -44,7 +49,7 @@ def heavy_keys(df: DataFrame, column: str, min_percent: float = 1) -> DataFrame:
     second scan counts the candidates exactly and all other values as one group, so no key list is shuffled.
     """
     values = df.select(F.col(column).alias("value")).dropna()
-    sketch = values.freqItems(["value"], support=min_percent / 200)
+    sketch = _in_fewer_tasks(values).freqItems(["value"], support=min_percent / 200)
     candidates = sketch.select(F.explode("value_freqItems").alias("key_value"))
     counts = (
         values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")

@@ -6,7 +6,7 @@ The exports repeat rows, and rows with the same key are exact copies. Each build
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import item_revenue, sum_money
+from tillworks.functions.money import item_revenue, sum_counts, sum_money
 from tillworks.functions.times import date_of
 from tillworks.operators.joins import gather, lookup, matching
 from tillworks.schema import CATEGORIES, PERSON, PURCHASED

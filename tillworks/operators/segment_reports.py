@@ -15,6 +15,7 @@ from tillworks.functions.money import percent, rounded_mean, rounded_percent, su
 from tillworks.operators.orders import buyers_orders, categorized_items, item_totals, rolled_up_totals
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.operators.rfm import RFM_COLUMNS, RFM_VALUES
+from tillworks.operators.sampling import repeatable_sample
 from tillworks.operators.segments import AT_RISK, display_rank
 from tillworks.schema import PERSON
 from tillworks.sources.local import collect_bounded
@@ -122,12 +123,8 @@ def chart_series(measures: DataFrame) -> DataFrame:
 
 
 def scatter_sample(customers: DataFrame, size: int = 15_000, seed: int = 42) -> DataFrame:
-    """Exactly ``size`` persons, or all if fewer: those with the smallest digest of seed and id.
-
-    ``DataFrame.sample`` has no exact size and changes with the partitioning.
-    """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), PERSON))
-    drawn = customers.withColumn("digest", digest).orderBy("digest", PERSON).limit(size)
+    """A repeatable sample of exactly ``size`` persons, or all if fewer, with the values that the plots show."""
+    drawn = repeatable_sample(customers, PERSON, size, seed)
     return drawn.select(PERSON, "segment", "recency", "frequency", F.log1p("monetary").alias("monetary_log"))
 
 

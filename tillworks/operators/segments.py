@@ -108,7 +108,7 @@ def refit_report(rfm: DataFrame, model: SegmentModel) -> DataFrame:
     moved = assigned.withColumns({"before": F.col("cluster"), "cluster": nearest_centre(FEATURES, fit.centres)})
     squared_distance = sum((F.col(feature) - F.col(at)) ** 2 for feature, at in zip(FEATURES, coordinates))
     members = (
-        moved.join(centres, "cluster")
+        moved.join(F.broadcast(centres), "cluster", "left")
         .groupBy("cluster")
         .agg(
             F.count("*").alias("customers"),

@@ -18,6 +18,7 @@ from tillworks.errors import DataError
 from tillworks.functions.columns import constant
 from tillworks.operators.kernels import distance_blocks, memberships, to_matrix
 from tillworks.operators.kmeans import WEIGHT
+from tillworks.operators.sampling import repeatable_sample
 from tillworks.sources.local import collect_bounded
 from tillworks.sources.scratch import materialize
 
@@ -163,11 +164,10 @@ def estimate_silhouettes(
     if tolerance < _MIN_TOLERANCE:
         raise ValueError(f"the tolerance must be at least {_MIN_TOLERANCE}")
     clusterings = _Clusterings(df, features, labels)
-    shuffled = clusterings.with_slots(df).orderBy(F.xxhash64(key), key)
     largest = math.ceil((_STANDARD_ERRORS / tolerance) ** 2)
     size = math.ceil(largest * _USUAL_VARIANCE)
     while True:
-        sample = shuffled.limit(size).select(key, *features, *clusterings.slots)
+        sample = clusterings.with_slots(repeatable_sample(df, key, size)).select(key, *features, *clusterings.slots)
         scored = clusterings.silhouettes(_sums_for_sample(clusterings, sample, features))
         moments = scored.select(F.posexplode("silhouettes")).groupBy("pos").agg(F.avg("col"), F.var_pop("col"))
         _, means, variances = zip(*sorted(moments.collect()))

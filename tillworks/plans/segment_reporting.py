@@ -13,8 +13,8 @@ from tillworks.plans.scoring import DEFAULT_MODEL, score, score_customers
 from tillworks.schema import PERSON
 from tillworks.session import at_once
 from tillworks.sources.csv_files import read_report
+from tillworks.sources.local import small_table
 from tillworks.sources.reports import Reports
-from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
 
@@ -129,7 +129,7 @@ def campaign_targets(
 ) -> DataFrame:
     """Every person ranked by spend within their segment. Writes ``campaign_targets``, a folder per segment."""
     targets = strategy.campaign_targets(score_customers(spark, source, model))
-    in_order = targets.sortWithinPartitions("segment", "target_rank")
+    in_order = targets.orderBy("segment", "target_rank")
     Reports(spark, output).write("campaign_targets", in_order, partition_by=["segment"])
     return targets
 
@@ -151,7 +151,7 @@ def reconcile_segment_profiles(spark: SparkSession, source: str, model: SegmentM
 
     stored_profile, fresh = at_once(
         spark,
-        lambda: materialize(segment_reports.segment_measures(segmented(orders))),
+        lambda: small_table(segment_reports.segment_measures(segmented(orders)), "segments"),
         lambda: segmented(updated_orders(orders, updates)),
     )
     return segment_reports.reconcile_profiles(stored_profile, fresh)

@@ -48,6 +48,11 @@ class TableSpec:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def strictly_typed(self) -> list[Field]:
+        """The fields in which text that does not fit the type is an error."""
+        return [field for field in self.fields if field.type != "string" and not field.loose_count]
+
     @property
     def ddl(self) -> str:
         """The typed columns under their raw names."""

@@ -23,3 +23,8 @@ def collect_bounded(df: DataFrame, subject: str, max_rows: int = 10_000) -> list
     if len(rows) > max_rows:
         raise DataError(f"expected at most {max_rows} {subject}")
     return rows
+
+
+def small_table(df: DataFrame, subject: str) -> DataFrame:
+    """``df`` computed once and held in memory. Its size has been checked, so it is safe to broadcast."""
+    return local_frame(df.sparkSession, collect_bounded(df, subject), df.schema.toDDL())

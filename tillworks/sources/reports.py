@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources import files
 from tillworks.sources.csv_files import write_csv
-from tillworks.sources.local import collect_bounded, local_frame
+from tillworks.sources.local import small_table
 from tillworks.sources.scratch import scratch_path
 
 
@@ -38,6 +38,6 @@ class Reports:
 
         Returns all its columns as computed, so that using the table again does not repeat the work.
         """
-        rows = local_frame(self.spark, collect_bounded(df, f"rows in {name}"), df.schema.toDDL())
+        rows = small_table(df, f"rows in {name}")
         write_csv(rows.select(*columns).coalesce(1), self.path(name))
         return rows

@@ -12,7 +12,7 @@ store serves any number of readers and one writing job at a time.
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,7 @@ _DELETED = "_deleted"
 _MAX_CHANGE_FOLDERS = 16
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Listing:
     """Where a table's rows are: ``folders`` hold rows, ``changes`` hold later versions of them by ``key``."""
 
@@ -121,7 +121,8 @@ class Draft:
     def append(self, name: str, df: DataFrame) -> "Draft":
         """Add ``df`` to the table's rows."""
         listing = self._extend(name, df)
-        self._listings[name] = replace(listing, folders=[*listing.folders, self._write(name, df)])
+        listing.folders.append(self._write(name, df))
+        self._listings[name] = listing
         return self
 
     def replace_partitions(self, name: str, df: DataFrame, column: str) -> "Draft":
@@ -132,7 +133,8 @@ class Draft:
         written = self._write(name, df, column)
         values = files.list_names(self._store.spark, f"{self._store.path}/{name}/{written}")
         kept = [folder for folder in listing.folders if folder.partition("/")[2] not in values]
-        self._listings[name] = replace(listing, folders=kept + [f"{written}/{value}" for value in values])
+        listing.folders = kept + [f"{written}/{value}" for value in values]
+        self._listings[name] = listing
         return self
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str], deleted: Column | None = None) -> "Draft":
@@ -142,7 +144,8 @@ class Draft:
         """
         listing = self._extend(name, df, key)
         flagged = df.withColumn(_DELETED, F.lit(False) if deleted is None else deleted.eqNullSafe(True))
-        listing = replace(listing, changes=[*listing.changes, self._write(name, flagged)], key=list(key))
+        listing.changes.append(self._write(name, flagged))
+        listing.key = list(key)
         if len(listing.changes) > _MAX_CHANGE_FOLDERS:
             return self.replace(name, self._store._rows(name, listing))
         self._listings[name] = listing
