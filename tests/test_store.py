@@ -38,6 +38,7 @@ def test_an_abandoned_write_leaves_no_trace_in_later_ones(store, pairs):
     store.draft().append("t", pairs(("lost", 0)))
     store.draft().append("t", pairs(("b", 2))).commit()
     assert_rows(store.read("t"), [("a", 1), ("b", 2)])
+    assert_rows(store.spark.read.parquet(*store.unused_folders()), [("lost", 0)])
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(store, pairs):

@@ -1,6 +1,8 @@
 """Streamed tables do not depend on batch sizes, arrival order or where a run was cut short."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.shops import REVIEW_HEADER, arrow_table, messy_shop
+from tillworks.sources import files
+from tillworks.sources.scratch import scratch_path
 from tillworks.sources.store import Draft, Store
 from tillworks.streaming import final_tables_sql, orders, reviews
 from tillworks.streaming.feeds import Pace
@@ -87,3 +91,26 @@ def test_a_feed_may_start_without_files(spark, settings, tmp_path, job):
     deliver(source, streamed, 0, tables[streamed])
     assert_matches_sql(job(spark, source, target), source, expected)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_no_batch_copies(spark, tmp_path):
+    source, store = lay_out(tmp_path / "in", {}, "review_files"), Store(spark, f"{tmp_path}/store")
+    pace = Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(reviews.stream_review_ingest, spark, source, store.path, pace)
+        try:
+            for commits, name in enumerate("ab", start=1):
+                # Written elsewhere and moved in, so that the stream never sees half a file.
+                rows = [(name, "2024-01-01", f"{REVIEW_HEADER}\nr,o,5,,,,")]
+                pq.write_table(arrow_table("review_files", rows), tmp_path / name)
+                (tmp_path / name).rename(f"{source}/review_files.parquet/{name}.parquet")
+                deadline = time.monotonic() + 60
+                while store.version() < commits and time.monotonic() < deadline:
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_rows(running.result().select("file_name"), "ab")
+    scratch = scratch_path(spark, "unused").rpartition("/")[0]
+    assert not [name for name in files.list_names(spark, scratch) if name.startswith("batch")]

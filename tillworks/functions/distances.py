@@ -10,15 +10,15 @@ from tillworks.functions.columns import quoted
 Centres = Sequence[Sequence[float]]
 
 
-def _squared_distances(features: Sequence[str], centres: Centres) -> Column:
-    def to_centre(centre: Sequence[float]) -> str:
-        gaps = [f"({quoted(name)} - {float(at)!r}D)" for name, at in zip(features, centre, strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(map(to_centre, centres))})")
+def _squared_distance_sql(features: Sequence[str], centre: Sequence[float]) -> str:
+    gaps = (f"({quoted(name)} - {float(at)!r}D)" for name, at in zip(features, centre, strict=True))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
     """The number, from 0, of the centre closest to the row. Ties go to the lowest number."""
-    distances = _squared_distances(features, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    candidates = (
+        f"struct({_squared_distance_sql(features, centre)} AS distance, {number} AS number)"
+        for number, centre in enumerate(centres)
+    )
+    return F.expr(f"array_min(array({', '.join(candidates)})).number")

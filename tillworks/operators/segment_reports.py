@@ -19,6 +19,7 @@ from tillworks.operators.sampling import repeatable_sample
 from tillworks.operators.segments import AT_RISK, display_rank
 from tillworks.schema import PERSON
 from tillworks.sources.local import collect_bounded
+from tillworks.sources.scratch import materialize
 
 EVERYONE = "All"
 MEANS = tuple(f"avg_{value}" for value in RFM_VALUES)
@@ -43,6 +44,7 @@ def segment_measures(customers: DataFrame, by: Sequence[str] = ("segment",)) ->
 
 
 def _profile(customers: DataFrame, by: list[str]) -> DataFrame:
+    customers = materialize(customers.select(*by, *RFM_VALUES))
     values = customers.unpivot(by, [F.col(name).cast("double").alias(name) for name in RFM_VALUES], "name", "number")
     # A median is a multiple of half a cent, which the cast recovers exactly before it is rounded.
     median = F.bround(F.col("median").cast("decimal(24,3)"), 2).cast("double")

@@ -56,7 +56,7 @@ class SegmentModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as JSON, which keeps every digit and can be read without this package."""
-        files.create_text(spark, folder, _MODEL_FILE, json.dumps(asdict(self), indent=2))
+        files.create_text(spark, f"{folder}/{_MODEL_FILE}", json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentModel":

@@ -2,7 +2,8 @@
 
 Each stored order carries the store version that last wrote it, and each derived table notes the version it
 reflects. A refresh therefore finds exactly the orders that changed since, however many merges that took
-and whether or not an earlier refresh was cut short.
+and whether or not an earlier refresh was cut short. Only orders change this way: after a change to customers
+or items, start a new store.
 """
 
 from collections.abc import Callable

@@ -15,7 +15,9 @@ _CONCURRENT_ACTIONS = 9
 
 def build_session(app_name: str = "tillworks") -> SparkSession:
     """The session for command line runs. Master, memory and shared folders come from Spark's own settings."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    # Recording a Python call site for every column expression slows down the building of wide plans.
+    settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

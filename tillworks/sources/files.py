@@ -46,8 +46,9 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all. An existing file is an error."""
+    folder, _, name = path.rpartition("/")
     draft = f"{folder}/_{name}.{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
@@ -55,7 +56,7 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    publish(spark, draft, f"{folder}/{name}")
+    publish(spark, draft, path)
 
 
 class OwnFolder:

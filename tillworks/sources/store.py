@@ -45,11 +45,19 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_path(spark, "store")
+        self._known_version = 0
 
     def version(self) -> int:
         """The number of commits so far."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        # Probing ahead in growing steps stays quick when a stream has left too many commits to list.
+        version, step = self._known_version, 1
+        while step:
+            if files.exists(self.spark, self._commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        self._known_version = version
+        return version
 
     def tables(self) -> list[str]:
         """The names of the committed tables."""
@@ -71,15 +79,28 @@ class Store:
         for name in self.tables():
             self.read(name).createOrReplaceTempView(name)
 
+    def unused_folders(self) -> list[str]:
+        """The superseded and abandoned writes of the committed tables, for whoever tidies up the storage."""
+        unused = []
+        for name in self.tables():
+            listing = self._listing(name)
+            in_use = {folder.partition("/")[0] for folder in listing.folders + listing.changes}
+            written = files.list_names(self.spark, f"{self.path}/{name}")
+            unused += [f"{self.path}/{name}/{folder}" for folder in written if folder not in in_use]
+        return unused
+
     def draft(self) -> "Draft":
         """Begin a change."""
         return Draft(self)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:08d}.json"
+
     def _record(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
         if version == 0:
             return {"tables": {}, "notes": {}}
-        return json.loads(files.read_text(self.spark, f"{self.path}/_commits/{version:08d}.json"))
+        return json.loads(files.read_text(self.spark, self._commit_file(version)))
 
     def _listing(self, name: str, version: int | None = None) -> _Listing | None:
         entry = self._record(version)["tables"].get(name)
@@ -163,7 +184,7 @@ class Draft:
         record = store._record(version)
         record["tables"].update({name: asdict(listing) for name, listing in self._listings.items()})
         record["notes"].update(self._notes)
-        files.create_text(store.spark, f"{store.path}/_commits", f"{version + 1:08d}.json", json.dumps(record))
+        files.create_text(store.spark, store._commit_file(version + 1), json.dumps(record))
         return store
 
     def _extend(self, name: str, df: DataFrame, key: Sequence[str] = ()) -> _Listing:
