@@ -72,6 +72,12 @@ def test_upserts_and_deletes_follow_a_dictionary_through_a_rewrite(store, pairs)
     assert len(store.read("t").inputFiles()) < 10
 
 
+def test_a_narrowed_read_does_not_bring_back_a_row_that_changed_out_of_it(store, pairs):
+    store.draft().replace("t", pairs(("left", 1), ("stayed", 1), ("came", 2))).commit()
+    store.draft().upsert("t", pairs(("left", 2), ("came", 1)), ["key"]).commit()
+    assert_rows(store.read("t", only=lambda rows: rows.where("value = 1")), [("stayed", 1), ("came", 1)])
+
+
 def test_rows_that_do_not_fit_the_table_are_refused(store, pairs):
     store.draft().replace("plain", pairs(("a", 1))).upsert("keyed", pairs(("a", 1)), ["key"]).commit()
     with pytest.raises(ValueError, match="has the columns"):

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import sum_money
 from tillworks.operators.conform import coerce_timestamps
 from tillworks.operators.joins import lookup, matching, stack
-from tillworks.operators.orders import distinct_orders, is_sale, items_of, purchases, with_customer
-from tillworks.operators.rfm import HISTORY_VALUES, purchase_histories
+from tillworks.operators.orders import distinct_orders, items_of
+from tillworks.operators.rfm import HISTORY_VALUES
 from tillworks.operators.sales import monthly_revenue
-from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, PURCHASED, TIME
+from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, TIME
 from tillworks.sources.scratch import materialize
 
 _ORDER_VALUES = ORDERS.columns[1:]
@@ -47,9 +47,8 @@ def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
-def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows to write into ``stored``: winning updates that are newer than the version it holds."""
-    winners = materialize(winning_updates(updates))
+def newer_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The rows to write into ``stored``: those ``winning_updates`` that are newer than the version it holds."""
     held = stored.select(
         "order_id",
         F.struct("changed_at", F.col("last_update_id").alias("update_id")).alias("held"),
@@ -57,7 +56,7 @@ def newer_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     is_newer = F.isnull("held.update_id") | (F.struct("changed_at", "update_id") > F.col("held"))
     outcome = F.when(F.col("exported"), "updated").otherwise("inserted").alias("outcome")
-    accepted = winners.join(matching(held, winners, "order_id"), "order_id", "left").where(is_newer)
+    accepted = winners.join(held, "order_id", "left").where(is_newer)
     return accepted.select(*ORDERS.columns, F.col("update_id").alias("last_update_id"), outcome, "changed_at")
 
 
@@ -75,26 +74,15 @@ def monthly_revenue_changes(stored: DataFrame, before: DataFrame, after: DataFra
     return months.where("touched").select(*stored.columns)
 
 
+def affected_persons(before: DataFrame, after: DataFrame, customers: DataFrame) -> DataFrame:
+    """The persons who owned or now own a changed order."""
+    owners = before.select("customer_id").union(after.select("customer_id"))
+    return matching(customers.select("customer_id", PERSON), owners, "customer_id").select(PERSON).distinct()
+
+
 def history_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The persons whose purchase history differs, with the ``outcome`` and the new values, if any."""
     old, new = (df.select(PERSON, F.struct(*HISTORY_VALUES).alias(side)) for side, df in (("old", old), ("new", new)))
     outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     differing = old.join(new, PERSON, "full").where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(PERSON, outcome.alias("outcome"), "new.*")
-
-
-def history_changes(
-    stored: DataFrame, before: DataFrame, after: DataFrame, orders: DataFrame, customers: DataFrame, items: DataFrame
-) -> DataFrame:
-    """``history_differences`` for the persons who owned or now own a changed order.
-
-    A last purchase date cannot be undone by subtraction, so these persons alone are rebuilt from their
-    current ``orders``. Each table is narrowed to them before anything is aggregated.
-    """
-    owners = before.select("customer_id").union(after.select("customer_id"))
-    persons = materialize(with_customer(owners, customers, PERSON).distinct())
-    records = materialize(matching(customers.select("customer_id", PERSON), persons, PERSON))
-    sales = orders.where(is_sale()).select("order_id", "customer_id", "order_status", PURCHASED)
-    their_orders = materialize(matching(sales, records, "customer_id"))
-    rebuilt = purchase_histories(purchases(their_orders, records, items_of(items, their_orders)))
-    return history_differences(matching(stored, persons, PERSON), rebuilt)

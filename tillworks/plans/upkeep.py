@@ -15,13 +15,13 @@ from tillworks.functions.times import month_of
 from tillworks.operators import order_changes
 from tillworks.operators.conform import coerce_timestamps
 from tillworks.operators.joins import matching
-from tillworks.operators.orders import purchases
+from tillworks.operators.orders import items_of, purchases
 from tillworks.operators.rfm import purchase_histories
 from tillworks.operators.sales import monthly_revenue
 from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, PURCHASED
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop
-from tillworks.sources.store import Store
+from tillworks.sources.store import RowFilter, Store
 
 CURRENT_ORDERS = "current_orders"
 ORDERS_BY_MONTH = "orders_by_month"
@@ -29,6 +29,10 @@ MONTHLY_REVENUE = "monthly_revenue"
 PURCHASE_HISTORIES = "purchase_histories"
 
 
+def _among(wanted: DataFrame, key: str) -> RowFilter:
+    return lambda rows: matching(rows, wanted, key)
+
+
 def _stamped(store: Store, orders: DataFrame) -> DataFrame:
     return orders.withColumn("store_version", F.lit(store.version() + 1))
 
@@ -53,12 +57,27 @@ def _unreflected_changes(store: Store, table: str) -> tuple[DataFrame, DataFrame
     """The old and new rows of the orders that have changed since ``table`` was last brought up to date."""
     reflected = store.notes()[f"reflects/{table}"]
     after = materialize(store.read(CURRENT_ORDERS).where(F.col("store_version") > reflected))
-    return materialize(matching(store.read(CURRENT_ORDERS, reflected), after, "order_id")), after
+    return materialize(store.read(CURRENT_ORDERS, reflected, only=_among(after, "order_id"))), after
+
+
+def _history_changes(store: Store, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """How the stored purchase histories have to change.
+
+    A last purchase date cannot be undone by subtraction, so the affected persons are rebuilt from their
+    current orders. Each table is narrowed to those persons before anything is aggregated.
+    """
+    persons = materialize(order_changes.affected_persons(*_unreflected_changes(store, PURCHASE_HISTORIES), customers))
+    records = materialize(matching(customers.select("customer_id", PERSON), persons, PERSON))
+    orders = store.read(CURRENT_ORDERS, only=_among(records, "customer_id"))
+    orders = materialize(orders.select("order_id", "customer_id", "order_status", PURCHASED))
+    rebuilt = purchase_histories(purchases(orders, records, items_of(items, orders)))
+    return order_changes.history_differences(store.read(PURCHASE_HISTORIES, only=_among(persons, PERSON)), rebuilt)
 
 
 def merge_order_updates(store: Store, updates: DataFrame) -> None:
     """Write the updates that are newer than the stored versions. Their batching and order do not matter."""
-    newer = order_changes.newer_versions(store.read(CURRENT_ORDERS), updates)
+    winners = materialize(order_changes.winning_updates(updates))
+    newer = order_changes.newer_versions(store.read(CURRENT_ORDERS, only=_among(winners, "order_id")), winners)
     store.draft().upsert(CURRENT_ORDERS, _stamped(store, newer), ORDERS.key).commit()
 
 
@@ -112,12 +131,10 @@ def merge_customer_rfm(spark: SparkSession, source: str, target: str | None = No
     shop = Shop(spark, source)
     customers, items, updates = shop.tables("customers", "order_items", "order_updates")
     store = _order_store(shop, target)
-    stored = _derived(store, PURCHASE_HISTORIES, lambda orders: purchase_histories(purchases(orders, customers, items)))
+    _derived(store, PURCHASE_HISTORIES, lambda orders: purchase_histories(purchases(orders, customers, items)))
 
     merge_order_updates(store, updates)
-    before, after = _unreflected_changes(store, PURCHASE_HISTORIES)
-    orders = store.read(CURRENT_ORDERS)
-    changes = materialize(order_changes.history_changes(stored, before, after, orders, customers, items))
+    changes = materialize(_history_changes(store, customers, items))
     draft = store.draft().upsert(PURCHASE_HISTORIES, changes.drop("outcome"), [PERSON], deleted=F.isnull("frequency"))
     draft.note(f"reflects/{PURCHASE_HISTORIES}", store.version()).commit()
     return changes

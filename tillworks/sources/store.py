@@ -11,7 +11,7 @@ store serves any number of readers and one writing job at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -28,6 +28,12 @@ _DELETED = "_deleted"
 # Upserts write only the changed rows; after this many the table is rewritten to keep reads cheap.
 _MAX_CHANGE_FOLDERS = 16
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(df: DataFrame) -> DataFrame:
+    return df
+
 
 @dataclass
 class _Listing:
@@ -67,12 +73,16 @@ class Store:
         """What jobs have recorded with their commits, such as how far they got."""
         return self._record()["notes"]
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """A table as it is now, or as it was at ``version``. Later commits do not affect the result."""
+    def read(self, name: str, version: int | None = None, only: RowFilter = _all_rows) -> DataFrame:
+        """A table as it is now, or as it was at ``version``. Later commits do not affect the result.
+
+        ``only`` picks the wanted rows. It is applied before upserts are merged in, so that the rest of a
+        large table is not shuffled for that.
+        """
         listing = self._listing(name, version)
         if listing is None:
             raise FileNotFoundError(f"no table {name} in {self.path}")
-        return self._rows(name, listing)
+        return self._rows(name, listing, only)
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to ``spark.sql`` under its name."""
@@ -106,7 +116,7 @@ class Store:
         entry = self._record(version)["tables"].get(name)
         return _Listing(**entry) if entry else None
 
-    def _rows(self, name: str, listing: _Listing) -> DataFrame:
+    def _rows(self, name: str, listing: _Listing, only: RowFilter = _all_rows) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
         columns = schema.fieldNames()
         root = f"{self.path}/{name}"
@@ -115,7 +125,7 @@ class Store:
         def scan(folders: list[str]) -> DataFrame:
             return reader.option("basePath", root).parquet(*(f"{root}/{folder}" for folder in folders))
 
-        rows = scan(listing.folders).select(*columns)
+        rows = only(scan(listing.folders)).select(*columns)
         if not listing.changes:
             return rows
         changes = newest = scan(listing.changes)
@@ -123,7 +133,7 @@ class Store:
             last = F.max_by(F.struct(*columns, _DELETED), _WRITE).alias("row")
             newest = changes.groupBy(*listing.key).agg(last).select("row.*")
         unchanged = rows.join(changes.select(*listing.key), listing.key, "left_anti").select(*columns)
-        return unchanged.union(newest.where(~F.col(_DELETED)).select(*columns))
+        return unchanged.union(only(newest.where(~F.col(_DELETED))).select(*columns))
 
 
 class Draft:

@@ -32,7 +32,7 @@ def _accumulate(store: Store, draft: Draft, table: str, increments: DataFrame, k
         draft.upsert(table, increments, [key])
         return
     with temporary_copy(increments) as new:
-        both = matching(store.read(table), new, key).unionByName(new)
+        both = store.read(table, only=lambda rows: matching(rows, new, key)).unionByName(new)
         draft.upsert(table, both.groupBy(key).agg(*totals), [key])
 
 
