@@ -1,4 +1,4 @@
-"""Parsing, time arithmetic and rounding, at their boundaries."""
+"""Parsing, time arithmetic and rounding, at their boundaries. The junk values are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal

@@ -5,6 +5,7 @@ import io
 import random
 import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -14,6 +15,8 @@ from tillworks.functions.text import MISSING_MARKS
 from tillworks.plans import review_files
 from tillworks.plans.loading import review_surrogate_keys
 from tillworks.schema import REVIEWS
+from tillworks.sources.embedded_csv import file_layouts
+from tillworks.sources.local import local_frame
 from tillworks.sources.store import Store
 from tillworks.streaming.reviews import REJECTED_REVIEWS, stream_review_ingest
 
@@ -167,6 +170,34 @@ def test_each_file_gets_its_first_fault_and_is_appended_at_most_once(spark, tmp_
     assert_rows(store.read("reviews"), [*stored, (6, "r10", "o2", *[None] * 5)])
 
 
+def is_well_formed(content):
+    """The format's rules, applied one character at a time."""
+    records, state = [[""]], "field start"
+    for char, following in zip(content, content[1:] + "$"):
+        if state == "quoted" and char == '"':
+            state = "after quote"
+        elif state == "quoted" or (state == "after quote" and char == '"'):
+            records[-1][-1], state = records[-1][-1] + char, "quoted"
+        elif state == "field start" and char == '"':
+            state = "quoted"
+        elif char == ",":
+            records[-1], state = [*records[-1], ""], "field start"
+        elif char == "\n":
+            records, state = records + [[""]] * (following != "$"), "field start"
+        elif char + following != "\r\n":
+            if char in '"\r' or state == "after quote":
+                return False
+            records[-1][-1], state = records[-1][-1] + char, "plain"
+    return bool(content) and state != "quoted" and {len(record) for record in records} == {len(set(records[0]))}
+
+
+def test_well_formedness_of_every_short_text(spark):
+    texts = ["".join(chars) for length in range(7) for chars in product('a,"\r\n', repeat=length)]
+    feed = local_frame(spark, zip(texts, texts), "file_name string, content string")
+    accepted = {row.file_name for row in file_layouts(feed, ["a"]).where("well_formed").collect()}
+    assert accepted == set(filter(is_well_formed, texts))
+
+
 def test_broken_files_lose_no_text_and_harm_no_other_file(spark, tmp_path):
     contents = {"empty": "", "torn": f'{REVIEW_HEADER}\n{GOOD}\nr9,"torn', "no header": '"review_id\nr9'}
     source = write_parquet(tmp_path / "in", {"review_files": as_feed(contents | {"fine": f"{REVIEW_HEADER}\n{GOOD}"})})

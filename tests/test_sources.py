@@ -12,14 +12,16 @@ from pyspark.errors import AnalysisException
 from tests.comparing import assert_rows
 from tests.shops import FIVE_ORDERS, write_exports, write_parquet
 from tillworks.errors import DataError
+from tillworks.plans.customers import read_rfm
 from tillworks.plans.inspection import inspect_dataset
+from tillworks.plans.sales import sales_kpis
 from tillworks.session import in_parallel
 from tillworks.sources.csv_files import MALFORMED, read_csv, read_report, write_csv
 from tillworks.sources.databases import append_to_database, read_database_table
 from tillworks.sources.local import collect_bounded, local_frame
 from tillworks.sources.reports import Reports
 from tillworks.sources.scratch import materialize, scratch_path
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, find_exports
 
 # Made-up comments with everything that CSV has to quote or is tempted to trim.
 AWKWARD_TEXTS = ["a,b", 'say "hi"', '""', "one\ntwo", "one\r\ntwo", "cr\r"]
@@ -87,6 +89,35 @@ def test_tables_read_the_same_from_parquet_and_csv(spark, tmp_path):
         exports["order_updates"]
 
 
+def test_exports_under_other_names_are_recognised_by_their_headers(spark, tmp_path):
+    write_exports(tmp_path, FIVE_ORDERS)
+    renamed = {name: f"{tmp_path}/export{number}.csv" for number, name in enumerate(FIVE_ORDERS)}
+    for name, path in renamed.items():
+        (tmp_path / f"{name}.csv").rename(path)
+    assert find_exports(spark, str(tmp_path)) == renamed
+    assert sales_kpis(spark, str(tmp_path)).first().total_revenue == 350
+
+    (tmp_path / "copy.csv").write_text(Path(renamed["sellers"]).read_text())
+    with pytest.raises(DataError, match="several exports could be sellers"):
+        find_exports(spark, str(tmp_path))
+
+
+def test_tables_can_come_from_a_catalog(spark, tmp_path):
+    shop = Shop(spark, write_parquet(tmp_path, FIVE_ORDERS))
+    spark.sql("CREATE DATABASE small_shop")
+    for name in ("customers", "shop_orders", "order_items"):
+        shop[name].write.saveAsTable(f"small_shop.{name}")
+    assert_rows(read_rfm(spark, "catalog:small_shop"), read_rfm(spark, shop.location))
+
+
+def test_a_file_without_quoted_line_breaks_can_be_split_among_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "big.csv").write_text("a,b\n" + '1,"x,y"\n' * 1000)
+    rows = read_csv(spark, f"{tmp_path}/big.csv", multi_line=False, flag_malformed=True)
+    assert rows.rdd.getNumPartitions() > 1
+    assert_rows(rows, [("1", "x,y", None)] * 1000)
+
+
 def test_collecting_stops_at_its_bound(spark):
     assert len(collect_bounded(spark.range(5), "ids", max_rows=5)) == 5
     with pytest.raises(DataError, match="at most 5 ids"):

@@ -91,10 +91,11 @@ def gather(df: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataF
     """Shuffle ``df`` by ``key`` once, so that later groupings and joins that include it need no shuffle.
 
     That would send a hot key to one task, so if there is one ``df`` is returned as it is: each later step
-    then combines rows before a shuffle of its own. ``keys_from`` is as in ``lookup``.
+    then combines rows before a shuffle of its own. The same goes for a table too small to be worth
+    sampling. ``keys_from`` is as in ``lookup``.
     """
     sampled = df if keys_from is None else keys_from
-    return df.repartition(key) if fits_broadcast(sampled) or not hot_keys(sampled, key) else df
+    return df if fits_broadcast(sampled) or hot_keys(sampled, key) else df.repartition(key)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

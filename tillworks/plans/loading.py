@@ -13,10 +13,10 @@ from tillworks.operators.numbering import number_rows
 from tillworks.operators.profiling import row_counts
 from tillworks.schema import PRODUCTS, REVIEWS, SOURCE_TABLES, TableSpec
 from tillworks.session import in_parallel
-from tillworks.sources.csv_files import list_datasets, read_csv
+from tillworks.sources.csv_files import read_csv
 from tillworks.sources.local import local_frame
 from tillworks.sources.scratch import materialize
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import Shop, find_exports
 from tillworks.sources.store import Draft, Store
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class Load:
 
     def __init__(self, store: Store, exports: str, quarantine: bool, multi_line: bool = True):
         self._store = store
-        self._datasets = list_datasets(store.spark, exports)
+        self._datasets = find_exports(store.spark, exports)
         self._quarantine = quarantine
         self._multi_line = multi_line
         self._run = 1 + max((record["run"] for record in load_records(store).values()), default=0)
@@ -95,7 +95,7 @@ class Load:
     def _screen(self, spec: TableSpec) -> DataFrame:
         """The table's rows with their verdicts, written out once so that the CSV text is not parsed again."""
         if spec.name not in self._datasets:
-            raise DataError(f"there is no export {spec.name}.csv")
+            raise DataError(f"there is no {spec.name}.csv and no other export with its columns")
         text = read_csv(self._store.spark, self._datasets[spec.name], multi_line=self._multi_line, flag_malformed=True)
         rows = constraints.screen_rows(text, spec, fractions=True).select(*spec.columns, *constraints.VERDICT_COLUMNS)
         parents = {key.parent: self._store.read(key.parent) for key in spec.foreign_keys}

@@ -1,21 +1,40 @@
 """The marketplace's tables at one location, in whichever form they are kept there."""
 
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks import schema
+from tillworks.errors import DataError
 from tillworks.functions.text import parse_as
+from tillworks.schema import SOURCE_TABLES, SPECS
 from tillworks.session import in_parallel
 from tillworks.sources import files
 from tillworks.sources.csv_files import list_datasets, read_csv, write_csv
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.store import Store
 
+_CATALOG = "catalog:"
+
+
+def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each table's CSV export: ``<table>.csv``, or else the file whose header has its columns."""
+    datasets = list_datasets(spark, folder)
+    exports = {name: path for name, path in datasets.items() if name in SPECS}
+    others = [path for name, path in datasets.items() if name not in SPECS]
+    headers = in_parallel(spark, lambda path: set(read_csv(spark, path).columns), others)
+    for spec in (spec for spec in SOURCE_TABLES if spec.name not in exports):
+        fitting = [path for path, header in zip(others, headers) if header.issuperset(spec.columns)]
+        if len(fitting) > 1:
+            raise DataError(f"several exports could be {spec.name}: {', '.join(fitting)}")
+        if fitting:
+            exports[spec.name] = fitting[0]
+    return exports
+
 
 class Shop:
-    """Opens each table on first use from ``<name>.parquet``, ``<name>.csv`` or a loaded store.
+    """Opens each table on first use from ``<name>.parquet``, a CSV export, a store or ``catalog:<database>``.
 
     So the same job can examine raw exports before a load and report on the loaded tables afterwards.
     Columns have their raw names in every case. Unreadable values in a CSV export become null here; only
@@ -25,15 +44,19 @@ class Shop:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._database = location.removeprefix(_CATALOG) if location.startswith(_CATALOG) else None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            raw_names = {loaded: raw for raw, loaded in SPECS[name].renames.items()}
+            self._opened[name] = self._open(name).withColumnsRenamed(raw_names)
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
-        as_files = any(files.exists(self.spark, f"{self.location}/{name}.{kind}") for kind in ("parquet", "csv"))
+        if self._database:
+            return self.spark.catalog.tableExists(f"{self._database}.{name}")
+        as_files = files.exists(self.spark, f"{self.location}/{name}.parquet") or name in self._exports
         return as_files or name in Store(self.spark, self.location).tables()
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -47,24 +70,27 @@ class Shop:
 
     def export_csv(self, folder: str) -> str:
         """Write the nine source tables to ``folder`` as ``<name>.csv``, and return the folder."""
-        names = [spec.name for spec in schema.SOURCE_TABLES]
+        names = [spec.name for spec in SOURCE_TABLES]
         in_parallel(self.spark, lambda name: write_csv(self[name], f"{folder}/{name}.csv"), names)
         return folder
 
     def csv_folder(self) -> str:
         """A folder with the tables as CSV: this location if it holds CSV files, else a new scratch export."""
-        if list_datasets(self.spark, self.location):
+        if not self._database and list_datasets(self.spark, self.location):
             return self.location
         return self.export_csv(scratch_path(self.spark, "exports"))
 
+    @cached_property
+    def _exports(self) -> dict[str, str]:
+        return find_exports(self.spark, self.location)
+
     def _open(self, name: str) -> DataFrame:
-        stem = f"{self.location}/{name}"
-        if files.exists(self.spark, f"{stem}.parquet"):
-            return self.spark.read.parquet(f"{stem}.parquet")
-        spec = schema.SPECS[name]
-        if not files.exists(self.spark, f"{stem}.csv"):
-            raw_names = {loaded: raw for raw, loaded in spec.renames.items()}
-            return Store(self.spark, self.location).read(name).withColumnsRenamed(raw_names)
-        text = read_csv(self.spark, f"{stem}.csv")
-        typed = [f for f in spec.fields if f.name in text.columns and not f.loose_count]
+        if self._database:
+            return self.spark.table(f"{self._database}.{name}")
+        if files.exists(self.spark, f"{self.location}/{name}.parquet"):
+            return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+        if name not in self._exports:
+            return Store(self.spark, self.location).read(name)
+        text = read_csv(self.spark, self._exports[name])
+        typed = (field for field in SPECS[name].strictly_typed if field.name in text.columns)
         return text.withColumns({f.name: parse_as(F.col(f.name), f.type, fractions=True) for f in typed})
