@@ -7,7 +7,6 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_rows
 from tests.shops import FIVE_ORDERS, write_exports, write_parquet
@@ -53,6 +52,14 @@ def test_missing_marks_can_be_chosen_and_short_or_long_records_flagged(spark, tm
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("header", ["a,b", '"a","b"'])
+def test_a_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_path, header, multi_line):
+    (tmp_path / "in.csv").write_text(f"{header}\n1,2\n", encoding="utf-8-sig")
+    rows = read_csv(spark, f"{tmp_path}/in.csv", multi_line=multi_line, flag_malformed=True)
+    assert rows.first().asDict() == {"a": "1", "b": "2", MALFORMED: None}
+
+
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
@@ -63,6 +70,7 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
 def test_inspection_finds_any_csv_file_in_the_folder(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('a.b,c d\n"two\nlines",NA\n,x\n')
     (tmp_path / "nothing.csv").write_text("only\n")
+    (tmp_path / "no header.csv").write_text("")
     (tmp_path / "readme.txt").write_text("not a data set")
     assert_rows(
         inspect_dataset(spark, str(tmp_path)),
@@ -73,7 +81,7 @@ def test_inspection_finds_any_csv_file_in_the_folder(spark, tmp_path):
 def test_a_summary_is_one_ordered_file_and_is_never_overwritten(spark, tmp_path):
     reports = Reports(spark, str(tmp_path))
     reports.write_summary("ids", spark.range(3).orderBy("id", ascending=False))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         reports.write("ids", spark.range(9))
     assert [part.read_text() for part in Path(reports.path("ids")).glob("*.csv")] == ["id\n2\n1\n0\n"]
 

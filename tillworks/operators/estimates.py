@@ -10,6 +10,7 @@ from tillworks.functions.times import month_of
 from tillworks.operators.delivery import delivery_days
 from tillworks.operators.orders import distinct_orders
 from tillworks.schema import DELIVERED, PERSON, PURCHASED
+from tillworks.session import shuffle_partitions
 
 # 2^15 registers give a standard error of 0.6%.
 _HLL_PRECISION = 15
@@ -25,7 +26,7 @@ def _distinct_sketch(column: str) -> Column:
 
 def _in_fewer_tasks(df: DataFrame) -> DataFrame:
     """One task merges every task's sketch of a whole table, so a scan must not make one per file split."""
-    return df.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.coalesce(shuffle_partitions(df.sparkSession))
 
 
 def key_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import constant
+from tillworks.session import shuffle_partitions
 
 # Hot keys are looked for in about this much of a table, but in no less than this fraction of its rows.
 _SAMPLE_BYTES = 2 * 2**20
@@ -46,8 +47,7 @@ def hot_keys(df: DataFrame, key: str) -> dict[str, int]:
     sample = df.select(_as_text(key).alias("value")).sample(fraction, seed=0)
     counts = sample.rollup("value").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
     rows = dict(counts.orderBy(F.desc("count"), "value").take(_MAX_HOT_KEYS + 1))
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = rows.pop(None, 0) / (tasks * _SLICES_PER_TASK)
+    slice_rows = rows.pop(None, 0) / (shuffle_partitions(df.sparkSession) * _SLICES_PER_TASK)
     return {value: math.ceil(count / slice_rows) for value, count in rows.items() if count > slice_rows}
 
 

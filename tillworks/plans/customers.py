@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators import estimates, forecasts, rfm
 from tillworks.operators.features import feature_distribution, fit_scaling
 from tillworks.operators.orders import purchases
+from tillworks.schema import CUSTOMER_RFM
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
 
-CUSTOMER_RFM = "customer_rfm"
-RFM_SNAPSHOTS = "rfm_snapshots"
+RFM_TABLE = CUSTOMER_RFM.name
+SNAPSHOT_TABLE = "rfm_snapshots"
 
 
 def read_purchases(spark: SparkSession, source: str) -> DataFrame:
@@ -22,7 +23,7 @@ def read_purchases(spark: SparkSession, source: str) -> DataFrame:
 def read_rfm(spark: SparkSession, source: str) -> DataFrame:
     """The table ``customer_rfm`` if ``source`` has one; otherwise the values are built from its orders."""
     shop = Shop(spark, source)
-    return shop[CUSTOMER_RFM] if CUSTOMER_RFM in shop else rfm.customer_rfm(read_purchases(spark, source))
+    return shop[RFM_TABLE] if RFM_TABLE in shop else rfm.customer_rfm(read_purchases(spark, source))
 
 
 def read_paying_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -33,7 +34,7 @@ def read_paying_customers(spark: SparkSession, source: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None) -> DataFrame:
     """Replace the table ``customer_rfm``. Later jobs read it when given ``target`` as their source."""
     values = rfm.customer_rfm(read_purchases(spark, source), as_of)
-    return Store(spark, target).draft().replace(CUSTOMER_RFM, values).commit().read(CUSTOMER_RFM)
+    return Store(spark, target).draft().replace(RFM_TABLE, values).commit().read(RFM_TABLE)
 
 
 def validate_rfm(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
@@ -62,8 +63,8 @@ def approx_rfm_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def rfm_snapshots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Backfill the table ``rfm_snapshots``, which has a folder of RFM values for each past quarter's end."""
     snapshots = rfm.quarterly_snapshots(read_purchases(spark, source))
-    store = Store(spark, target).draft().replace_partitions(RFM_SNAPSHOTS, snapshots, "as_of").commit()
-    return store.read(RFM_SNAPSHOTS)
+    store = Store(spark, target).draft().replace_partitions(SNAPSHOT_TABLE, snapshots, "as_of").commit()
+    return store.read(SNAPSHOT_TABLE)
 
 
 def repeat_purchase_cohorts(spark: SparkSession, source: str) -> DataFrame:

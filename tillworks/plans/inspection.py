@@ -103,8 +103,10 @@ def zip_prefix_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_key_cardinalities(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct values of every id column: a key check in one scan and without a shuffle of keys."""
-    ids = {spec.name: [name for name in spec.columns if name.endswith("_id")] for spec in SOURCE_TABLES}
-    ids["order_items"].remove("order_item_id")
+    ids = {
+        spec.name: [field.name for field in spec.fields if field.type == "string" and field.name.endswith("_id")]
+        for spec in SOURCE_TABLES
+    }
     tables = Shop(spark, source).by_name(name for name in ids if ids[name])
     found = {name: estimates.key_cardinalities(df, ids[name]) for name, df in tables.items()}
     return stack_labelled("table_name", found)

@@ -16,6 +16,7 @@ from tillworks.plans.customers import read_paying_customers, read_rfm
 from tillworks.plans.segment_reporting import CUSTOMER_SEGMENTS, write_segmentation
 from tillworks.schema import PERSON
 from tillworks.session import at_once
+from tillworks.sources.files import require_free
 from tillworks.sources.reports import Reports
 
 CLUSTERS = len(SEGMENTS)
@@ -91,8 +92,7 @@ def segment_customers(
 ) -> DataFrame:
     """The whole segmentation: check the RFM values, fit, compare, name and save. Returns everyone's segment."""
     reports = Reports(spark, output)
-    if reports.has(CUSTOMER_SEGMENTS):
-        raise FileExistsError(f"{reports.folder} already holds a segmentation")
+    require_free(spark, reports.path(CUSTOMER_SEGMENTS))
     fitted = Segmentation(segmentable(read_rfm(spark, source)), settings, sweep=True, stability=True)
     customers, _, _ = at_once(
         spark,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import MONEY
 from tillworks.operators.segment_reports import MEANS
 from tillworks.plans import sales
-from tillworks.plans.customers import CUSTOMER_RFM, customer_rfm
+from tillworks.plans.customers import RFM_TABLE, customer_rfm
 from tillworks.plans.loading import Load, load_records
 from tillworks.plans.segment_reporting import SEGMENT_STRATEGY, business_recommendations
 from tillworks.plans.segmentation import DEFAULT_SETTINGS, FitSettings, Segmentation, segmentable
@@ -64,9 +64,9 @@ def raw_files_to_strategy(
         in_parallel(spark, lambda name: reports.write(name, _SALES_REPORTS[name](spark, store.path)), _SALES_REPORTS)
 
     def segment(reports: Reports) -> None:
-        if CUSTOMER_RFM not in store.tables():
+        if RFM_TABLE not in store.tables():
             customer_rfm(spark, store.path, store.path)
-        Segmentation(segmentable(store.read(CUSTOMER_RFM)), settings).write_segments(reports)
+        Segmentation(segmentable(store.read(RFM_TABLE)), settings).write_segments(reports)
 
     _, segments = at_once(
         spark,

@@ -60,6 +60,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to a new folder of CSV files with headers. An existing ``path`` is an error."""
+    files.require_free(df.sparkSession, path)
     times = {name: F.col(quoted(name)).cast("string") for name, kind in df.dtypes if kind == TIME}
     writer = df.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.partitionBy(*partition_by).csv(path)

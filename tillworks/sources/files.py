@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_free(spark: SparkSession, path: str) -> None:
+    """Fail if anything is at ``path`` already."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, less the hidden ones that Spark skips; empty without a folder."""
     system, location = _locate(spark, folder)
@@ -39,9 +45,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must be free."""
+    require_free(spark, path)
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} already exists")
     if not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
 
