@@ -14,11 +14,9 @@ from tillworks.session import shuffle_partitions
 _SAMPLE_BYTES = 2 * 2**20
 _MIN_SAMPLE_FRACTION = 1e-4
 _MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 500
 
 # A hot key is cut into slices of a quarter of an average task, so that they hash to tasks fairly evenly.
 _SLICES_PER_TASK = 4
-_SALT = "_salt"
 
 # The key filter has this many 64-bit words, 8 MiB in all, however many keys there are.
 _FILTER_WORDS = 2**20
@@ -28,6 +26,10 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _as_text(key: str) -> Column:
     return F.coalesce(F.col(key).cast("string"), F.lit(""))
 
@@ -41,13 +43,15 @@ def hot_keys(df: DataFrame, key: str) -> dict[str, int]:
     """The values of ``key`` that would overload a task, and into how many slices to cut each.
 
     Null is listed as the empty string. The shares come from a sample, which can only affect how evenly work
-    is spread, never a result.
+    is spread, never a result. Every hot key is listed: each holds more than a slice, so there are fewer of them
+    than the table has slices.
     """
+    slices = shuffle_partitions(df.sparkSession) * _SLICES_PER_TASK
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / (_estimated_bytes(df) + 1)))
     sample = df.select(_as_text(key).alias("value")).sample(fraction, seed=0)
     counts = sample.rollup("value").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    rows = dict(counts.orderBy(F.desc("count"), "value").take(_MAX_HOT_KEYS + 1))
-    slice_rows = rows.pop(None, 0) / (shuffle_partitions(df.sparkSession) * _SLICES_PER_TASK)
+    rows = dict(counts.orderBy(F.desc("count"), "value").take(slices + 1))
+    slice_rows = rows.pop(None, 0) / slices
     return {value: math.ceil(count / slice_rows) for value, count in rows.items() if count > slice_rows}
 
 
@@ -65,10 +69,21 @@ def lookup(
         return facts.join(dimension, key, how)
     slices = F.when(_as_text(key).isin(*hot), constant(hot, "map<string,int>")[_as_text(key)]).otherwise(1)
     # The partition number separates identical rows. Unlike rand(), it is the same when a task is run again.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), slices)
-    salted = facts.withColumn(_SALT, F.when(slices > 1, spread).otherwise(0))
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(repeated, [key, _SALT], how).drop(_SALT)
+    hashable = [_quoted(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
+    salt = f"_{key}_salt"
+    salted = facts.withColumn(salt, F.when(slices > 1, spread).otherwise(0))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
+def _screen(facts: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti join with a fixed-size bitmap of the wanted keys' hashes, which a few other keys also pass."""
+    word = F.pmod(F.hash(key), F.lit(_FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}), 64)))")
+    bitmap = wanted.groupBy(word.alias(f"_{key}_word")).agg(F.bit_or(bit).alias(f"_{key}_bits"))
+    is_set = (word == F.col(f"_{key}_word")) & (F.col(f"_{key}_bits").bitwiseAND(bit) != 0)
+    return facts.join(F.broadcast(bitmap), is_set, how)
 
 
 def matching(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -80,11 +95,18 @@ def matching(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     wanted = wanted.select(key)
     if fits_broadcast(wanted):
         return facts.join(wanted, key, "left_semi")
-    word = F.pmod(F.hash(key), F.lit(_FILTER_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64({key}), 64)))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return lookup(facts.join(F.broadcast(bitmap), is_set, "left_semi"), wanted.distinct(), key, "left_semi")
+    return lookup(_screen(facts, wanted, key, "left_semi"), wanted.distinct(), key, "left_semi")
+
+
+def annotate(facts: DataFrame, notes: DataFrame, key: str) -> DataFrame:
+    """A left join of wide rows to a stored table of ``notes`` that only a small part of them have.
+
+    The facts are read twice, but only those that pass the bitmap of ``matching`` are shuffled.
+    """
+    if fits_broadcast(notes):
+        return facts.join(notes, key, "left")
+    noted = lookup(_screen(facts, notes, key, "left_semi"), notes, key, "left")
+    return stack([noted, _screen(facts, notes, key, "left_anti")])
 
 
 def gather(df: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
