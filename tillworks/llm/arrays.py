@@ -1,5 +1,8 @@
 """Ragged arrays: many short sequences held as one flat array and the ``bounds`` between them."""
 
+from collections.abc import Iterator
+from itertools import count, islice
+
 import numpy as np
 import pyarrow as pa
 
@@ -18,13 +21,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def rolling_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` scrambled symbols that start at each place; the last few run short."""
+def growing_hashes(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """One array that holds in turn a hash of the 1, 2, 3... scrambled symbols that start at each place."""
     hashes = symbols.copy()
-    for step in range(1, size):
+    for step in count(1):
+        yield hashes
         hashes *= _GOLDEN
         hashes[:-step] += symbols[step:]
-    return scramble(hashes)
+
+
+def rolling_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` scrambled symbols that start at each place; the last few run short."""
+    return scramble(next(islice(growing_hashes(symbols), size - 1, None)))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

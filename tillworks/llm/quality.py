@@ -20,25 +20,43 @@ from tillworks.llm.words import ALPHANUMERIC, Words, alphabet
 _PUNCTUATION = alphabet(rb"[^0-9A-Za-z\x80-\xFF\x20\x09\x0B-\x0D]")
 _SHARD_BYTES = 8 * 2**20
 
+# A token's shape is the class of its first and of its last byte, unless it repeats the token before it.
+_CLASSES = bytes(map(sum, zip(alphabet(rb"[A-Z]"), alphabet(rb"[0-9A-Z]"), ALPHANUMERIC)))
+_REPEAT = 64
 
-def _features(texts: pa.Array, bits: int, max_gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse vectors of length 1 as (text, slot, value), ordered by text.
+# The first slots tell how long a text is, in powers of two up to 32 tokens.
+_SIZE_CLASSES = 6
 
-    Case is kept, and runs of punctuation or line breaks are words too, since junk shows in both.
-    """
-    kinds = [Words.split(texts, letters) for letters in (ALPHANUMERIC, _PUNCTUATION)]
-    starts, ends, hashes = (np.concatenate(both) for both in zip(*((k.starts, k.ends, k.hashes()) for k in kinds)))
+
+def _tokens(texts: pa.Array) -> Words:
+    """Words, and runs of punctuation or line breaks, in their order. Case is kept, since junk shows in all three."""
+    words, marks = (Words.split(texts, letters) for letters in (ALPHANUMERIC, _PUNCTUATION))
+    starts, ends = np.concatenate([words.starts, marks.starts]), np.concatenate([words.ends, marks.ends])
     order = np.argsort(starts, kind="stable")
-    words = Words(kinds[0].data, kinds[0].text_starts, starts[order], ends[order], kinds[0].bounds + kinds[1].bounds)
+    return Words(words.data, words.text_starts, starts[order], ends[order], words.bounds + marks.bounds)
+
 
-    keys = []
+def _features(texts: pa.Array, bits: int, max_gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse vectors as (text, slot, value), ordered by text: n-gram counts scaled to length 1, and a size class.
+
+    Every token also counts under its shape, so that shouting or stuttering is recognised in words never seen.
+    """
+    tokens = _tokens(texts)
+    hashes, owners = tokens.hashes(), owners_of(tokens.counts)
+    shapes = np.frombuffer(tokens.data.translate(_CLASSES), np.uint8)
+    shapes = shapes[tokens.starts] * 8 + shapes[tokens.ends - 1]
+    shapes[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])] = _REPEAT
+    size_classes = np.log2(tokens.counts + 1).astype(np.int64).clip(max=_SIZE_CLASSES - 1)
+
+    keys = [np.arange(len(texts)) << bits | size_classes, owners << bits | shapes + _SIZE_CLASSES]
     for size in range(1, max_gram + 1):
-        bounds, grams = words.grams(hashes[order], size)
-        keys.append(owners_of(np.diff(bounds)) << bits | (grams >> np.uint64(64 - bits)).view(np.int64))
+        bounds, grams = tokens.grams(hashes, size)
+        slots = (grams >> np.uint64(64 - bits)).view(np.int64).clip(_SIZE_CLASSES)
+        keys.append(owners_of(np.diff(bounds)) << bits | slots)
     keys, counts = tally(np.concatenate(keys))
-    text = keys >> bits
+    text, slots = keys >> bits, keys & (2**bits - 1)
     values = counts / np.sqrt(np.bincount(text, counts.astype(float) ** 2))[text]
-    return text, (keys & (2**bits - 1)).astype(np.int32), values.astype(np.float32)
+    return text, slots.astype(np.int32), np.where(slots < _SIZE_CLASSES, 1, values).astype(np.float32)
 
 
 @dataclass(frozen=True)

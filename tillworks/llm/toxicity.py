@@ -1,13 +1,14 @@
 """A toxicity classifier: a linear model on character n-grams that are scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012), with a logistic loss so that scores are
-probabilities. An n-gram counts once wherever it stands, so abuse at the end of a long text weighs as much as in a
-short one.
+probabilities. An n-gram counts by how far it exceeds what clean text of the same length would hold. Abuse at the
+end of a long text is thus not diluted, and chance occurrences do not add up.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,56 +17,86 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import owners_of, pack, ranges, rolling_hashes, scramble, tally, unpack
+from tillworks.llm.arrays import bounds_of, growing_hashes, owners_of, pack, ranges, scramble, tally, unpack
 from tillworks.llm.documents import chunks, results_of, spare_name, with_results
 from tillworks.llm.training import labelled_examples, minimise, sigmoid
 from tillworks.llm.words import ALPHANUMERIC, Words
 
 GRAM_SIZES = (3, 4, 5, 6, 7)
+_FILTER_BITS = 19
+
+# Among many examples even a slight difference is significant, but it says little about any one text.
+_MIN_RATIO = 1.0
 
 # A task sends on its n-gram counts whenever it holds about this many.
 _COUNTS_HELD = 2_000_000
 
 
-def _gram_presence(texts: pa.Array, known: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of an n-gram in it, and the hashes of the numbered n-grams.
+def _word_grams(words: pa.Array, known: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
+    """The word and hash of the n-grams in ``words``, by word. A small table of bits turns away most unknown ones."""
+    padded = pc.binary_join_element_wise("", pc.utf8_lower(words), "", " ")
+    characters = np.frombuffer(unpack(padded, np.uint8)[1].tobytes().decode().encode("utf-32-le"), np.uint32)
+    owners = owners_of(pc.utf8_length(padded).to_numpy())
+    wanted = np.full(2**_FILTER_BITS, known is None)
+    if known is not None:
+        wanted[known.to_numpy() >> np.uint64(64 - _FILTER_BITS)] = True
+
+    holders, hashes = [], []
+    for size, grams in enumerate(islice(growing_hashes(scramble(characters)), max(GRAM_SIZES)), 1):
+        if size in GRAM_SIZES:
+            places = np.flatnonzero(wanted.take((grams[: 1 - size] >> np.uint64(64 - _FILTER_BITS)).view(np.int64)))
+            places = places[owners[places] == owners[places + size - 1]]
+            holders.append(owners[places])
+            hashes.append(grams[places])
+    order = np.argsort(np.concatenate(holders), kind="stable")
+    return np.concatenate(holders)[order], np.concatenate(hashes)[order]
+
+
+class _Counts(NamedTuple):
+    """A sparse table of how often a ``text`` has a numbered ``gram``, and the number of ``words`` in each text."""
+
+    text: np.ndarray
+    gram: np.ndarray
+    times: np.ndarray
+    words: np.ndarray
+
+    def excess(self, clean_rates: np.ndarray) -> np.ndarray:
+        """For each entry, by how many doublings it exceeds the count that the ``clean_rates`` per word predict."""
+        return np.log2((1 + self.times) / (1 + clean_rates[self.gram] * self.words[self.text])).clip(0)
+
+
+def _gram_counts(texts: pa.Array, known: pd.Index | None = None) -> tuple[_Counts, np.ndarray]:
+    """The n-gram counts of ``texts``, and the hash that each number stands for. Only ``known`` ones count, if given.
 
     N-grams lie within one lower-cased word and the spaces around it, so each distinct word is cut up only once.
-    With ``known`` hashes, other n-grams are left out.
     """
     words = Words.split(texts, ALPHANUMERIC, fold_case=True)
     encoded = words.strings().dictionary_encode()
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(encoded.dictionary), "", " ")
-    lengths = pc.utf8_length(padded).to_numpy()
-    characters = np.frombuffer(unpack(padded, np.uint8)[1].tobytes().decode().encode("utf-32-le"), np.uint32)
-
-    symbols = scramble(characters)
-    fits = (np.repeat(lengths, lengths) - ranges(0, lengths))[:, None] >= GRAM_SIZES
-    hashes = np.column_stack([rolling_hashes(symbols, size) for size in GRAM_SIZES])[fits]
+    holders, hashes = _word_grams(encoded.dictionary, known)
     numbers, grams = pd.factorize(hashes) if known is None else (known.get_indexer(hashes), known.to_numpy())
-    holders = np.repeat(owners_of(lengths), fits.sum(axis=1))[numbers >= 0]
-    numbers, bounds = numbers[numbers >= 0], np.searchsorted(holders, np.arange(len(lengths) + 1))
+    sizes = np.bincount(holders[numbers >= 0], minlength=len(encoded.dictionary))
 
-    uses = tally(owners_of(words.counts) << 32 | encoded.indices.to_numpy())[0]
-    word = uses & 0xFFFFFFFF
-    counts = np.diff(bounds)[word]
-    pairs = tally(np.repeat(uses - word, counts) | numbers[ranges(bounds[word], counts)])[0]
-    return pairs >> 32, pairs & 0xFFFFFFFF, grams
+    word = encoded.indices.to_numpy()
+    used = numbers[numbers >= 0][ranges(bounds_of(sizes)[word], sizes[word])]
+    pairs, times = tally(np.repeat(owners_of(words.counts) << 32, sizes[word]) | used)
+    return _Counts(pairs >> 32, pairs & 0xFFFFFFFF, times, words.counts), grams
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that matter, their log-count ratios, and the linear model over those."""
+    """The hashes of the n-grams that matter, their rates in clean text, their log-count ratios, and the linear model."""
 
     grams: pd.Index
+    clean_rates: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The probability that each text is toxic."""
-        text, gram, _ = _gram_presence(texts, self.grams)
-        return {"score": sigmoid(self.bias + np.bincount(text, (self.ratios * self.weights)[gram], len(texts)))}
+        counts, _ = _gram_counts(texts, self.grams)
+        terms = counts.excess(self.clean_rates) * (self.ratios * self.weights)[counts.gram]
+        return {"score": sigmoid(self.bias + np.bincount(counts.text, terms, len(texts)))}
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +107,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         for rows in chunks(batch["text"]):
-            text, gram, grams = _gram_presence(batch["text"][rows])
+            (text, gram, _, _), grams = _gram_counts(batch["text"][rows])
             toxic = np.bincount(gram[batch["label"][rows].to_numpy()[text] == 1], minlength=len(grams))
             held.append(pa.table({"gram": grams.view(np.int64), "toxic": toxic, "all": np.bincount(gram)}))
             if sum(map(len, held)) > _COUNTS_HELD:
@@ -103,14 +134,25 @@ def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: floa
     # One made-up example, divided as the classes are, smooths both rates alike.
     prior = 1 / (toxic + clean)
     ratio = F.log((F.col("toxic") / toxic + prior) / (F.col("clean") / clean + prior))
-    ranked = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-    chosen = ranked.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow()
+    judged = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
+    telling = judged.where((F.col("evidence") >= min_evidence) & (F.abs("ratio") >= _MIN_RATIO))
+    chosen = telling.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow()
     return pd.Index(chosen["gram"].to_numpy().view(np.uint64)), chosen["ratio"].to_numpy()
 
 
-def _features(grams: pd.Index, texts: pa.Array) -> dict[str, pa.Array]:
-    text, gram, _ = _gram_presence(texts, grams)
-    return {"features": pack(np.searchsorted(text, np.arange(len(texts) + 1)), gram.astype(np.int32))}
+def _sample_counts(examples: DataFrame, grams: pd.Index) -> tuple[_Counts, np.ndarray]:
+    """The counts of the chosen n-grams in the examples, and the examples' labels, in a repeatable order."""
+
+    def count(texts: pa.Array) -> dict:
+        counts, _ = _gram_counts(texts, grams)
+        bounds = np.searchsorted(counts.text, np.arange(len(texts) + 1))
+        gram, times = (pack(bounds, column.astype(np.int32)) for column in (counts.gram, counts.times))
+        return {"gram": gram, "times": times, "words": counts.words}
+
+    sample = with_results(examples, count, "gram binary, times binary, words long").drop("doc_id", "text").toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    (bounds, gram), (_, times) = unpack(sample["gram"], np.int32), unpack(sample["times"], np.int32)
+    return _Counts(owners_of(np.diff(bounds)), gram, times, sample["words"].to_numpy()), sample["label"].to_numpy()
 
 
 def train_toxicity(
@@ -119,35 +161,36 @@ def train_toxicity(
     column: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 4_096,
-    min_evidence: float = 20.0,
-    penalty: float = 10.0,
+    min_evidence: float = 12.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that have a 0 or 1 in ``labels[column]``.
 
     Spark counts all their n-grams by class. Up to ``max_features`` whose G statistic reaches ``min_evidence`` are
-    kept, since chance associations would add up over a long text. Only these features of the bounded sample are
-    fetched, and fitted with an L2 ``penalty``.
+    kept. Only these features of the bounded sample are fetched, and fitted with an L2 ``penalty``.
 
     Labels are chosen as by ``training.labelled_examples``. Without both classes the model gives every text the
     same score, one half if there are no examples at all.
     """
     examples = labelled_examples(docs, labels, column, max_examples)
     grams, ratios = _log_count_ratios(examples, max_features, min_evidence)
-    sample = with_results(examples, partial(_features, grams), "features binary").select("label", "features").toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("features", "ascending")])
-    truth, (bounds, gram) = sample["label"].to_numpy(), unpack(sample["features"], np.int32)
-    example = owners_of(np.diff(bounds))
+    counts, truth = _sample_counts(examples, grams)
+    in_clean = np.bincount(counts.gram, counts.times * (truth == 0)[counts.text], len(grams))
+    # The more often an n-gram has been seen, the less likely it is that its clean uses were missed by chance.
+    missed = 1 / np.bincount(counts.gram, counts.times, len(grams))
+    clean_rates = (in_clean + missed) / (counts.words[truth == 0].sum() + 1)
+    features = counts.excess(clean_rates) * ratios[counts.gram]
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        logits = bias + np.bincount(example, (ratios * weights)[gram], len(truth))
+        logits = bias + np.bincount(counts.text, features * weights[counts.gram], len(truth))
         errors = sigmoid(logits) - truth
         value = (np.logaddexp(0, logits) - truth * logits).sum() + (penalty * weights @ weights + 0.1 * bias**2) / 2
-        slopes = ratios * np.bincount(gram, errors[example], len(ratios)) + penalty * weights
+        slopes = np.bincount(counts.gram, features * errors[counts.text], len(ratios)) + penalty * weights
         return value, np.append(slopes, errors.sum() + 0.1 * bias)
 
     fitted = minimise(loss, len(ratios) + 1)
-    return ToxicityModel(grams, ratios, fitted[:-1], float(fitted[-1]))
+    return ToxicityModel(grams, clean_rates, ratios, fitted[:-1], float(fitted[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
