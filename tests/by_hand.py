@@ -66,3 +66,22 @@ def best_inertia(points, k, starts=20):
     dice = np.random.default_rng(0)
     fits = (lloyd(points, points[dice.choice(len(points), k, replace=False)])[0] for _ in range(starts))
     return min(inertia(points, nearest(points, centres)) for centres in fits)
+
+
+def best_seeded_inertia(points, k, starts=10):
+    """The lowest inertia of k-means++ restarts, quick enough for many points."""
+    dice, axes, inertias = np.random.default_rng(0), points.T.copy(), []
+
+    def distances(centres):
+        return (centres**2).sum(axis=1)[:, None] - 2 * centres @ axes + (axes**2).sum(axis=0)
+
+    for _ in range(starts):
+        centres, before = points[[dice.integers(len(points))]], np.inf
+        while len(centres) < k:
+            costs = distances(centres).min(axis=0).clip(0)
+            centres = np.vstack([centres, dice.choice(points, p=costs / costs.sum())])
+        while ((centres - before) ** 2).sum() > 1e-4:
+            before, labels = centres, distances(centres).argmin(axis=0)
+            centres = np.column_stack([np.bincount(labels, axis) / np.bincount(labels) for axis in axes])
+        inertias.append(distances(centres).min(axis=0).sum())
+    return min(inertias)

@@ -95,6 +95,17 @@ def test_fits_are_as_good_as_plain_restarts_and_ignore_partitioning(spark, blobs
         assert np.allclose(fit.centres, again[k, seed].centres)
 
 
+def test_one_placeholder_date_among_many_persons_does_not_spoil_the_fits(spark):
+    dice, persons = np.random.default_rng(2), 100_000
+    # The last person's made-up recency is that of a purchase dated 1900-01-01.
+    recency = np.append(dice.triangular(0, 0, 970, persons - 1).round(), 45_533)
+    values = np.column_stack([recency, np.log1p(dice.geometric(0.85, persons).clip(max=4)), dice.normal(5, 1, persons)])
+    points = (values - values.mean(axis=0)) / values.std(axis=0)
+    table = local_frame(spark, points.tolist(), "r double, f double, m double")
+    for (k, _), fit in KMeans(table, table.columns).fit([(k, 42) for k in range(2, 9)]).items():
+        assert fit.inertia <= (1.03 if k == 4 else 1.06) * by_hand.best_seeded_inertia(points, k)
+
+
 def test_every_cluster_has_members_even_if_points_crowd_together(spark):
     points = on_a_line(0, 0.001, 0.002, 100) * 3
     kmeans = KMeans(frame(spark, points), XY)

@@ -24,6 +24,35 @@ def squared_distances(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     return sum((at[:, None] - values) ** 2 for at, values in zip(centres, points))
 
 
+def _waiting_times(digests: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """For each salt (row) and point (column), an exponential random number that depends on nothing else."""
+    mixed = digests.view(np.uint64) ^ salts[:, None]
+    # The multipliers of the SplitMix64 generator.
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed ^= mixed >> np.uint64(30)
+        mixed *= np.uint64(multiplier)
+    return -np.log(((mixed >> np.uint64(12)).view(np.int64) + 0.5) / 2**52)
+
+
+def draw_candidates(
+    chosen: list, candidates: list, salts: np.ndarray, points: np.ndarray, weights: np.ndarray, digests: np.ndarray
+) -> Iterator[tuple[int, int, float, float, list[float]]]:
+    """For each candidate centre and salt: their numbers, the cost with that centre, and the luckiest point's luck and place.
+
+    A point's luck is its cost over a random waiting time, so the luckiest of all is drawn in proportion to its cost
+    however the points are partitioned. Before there are candidates, a point's cost is its weight.
+    """
+    costs = weights[None, :]
+    if candidates:
+        distances = squared_distances(np.array(chosen + candidates).T, points)
+        costs = np.minimum(distances[len(chosen) :], distances[: len(chosen)].min(axis=0, initial=np.inf)) * weights
+    waits = _waiting_times(digests, salts)
+    for candidate, cost in enumerate(costs):
+        luck, total = cost / waits, cost.sum()
+        for draw, winner in enumerate(luck.argmax(axis=1)):
+            yield candidate, draw, total, luck[draw, winner], points[:, winner].tolist()
+
+
 def member_totals(runs: Sequence[np.ndarray], points: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
     """For each run's centres: weighted sums of 1, |point|^2 and each feature over every centre's members.
 

@@ -4,14 +4,14 @@ Comparing seven cluster counts and five seeds with ten starts each takes 110 run
 over the data per run and iteration, and cannot continue from given centres. Here each pass advances all
 unfinished runs together (Lloyd, 1982), and tasks return only per-centre totals.
 
-Few passes are needed because every start is first settled on a histogram of the data: a grid with a fixed
-number of cells, which is all that is ever collected. The starts are then compared on all points, and the
-best of each ten is iterated on all points until it rests.
+Starts are seeded on all points too, by greedy k-means++ (Arthur and Vassilvitskii, 2007), one pass per centre.
+Only centres, candidates for them and totals are ever collected.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +20,11 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import DataError
 from tillworks.functions.distances import Centres
-from tillworks.operators.kernels import member_totals, squared_distances, to_matrix
+from tillworks.operators.kernels import draw_candidates, member_totals, to_matrix
 from tillworks.sources.scratch import materialize
 
 WEIGHT = "weight"
-
-_MAX_GRID_CELLS = 125_000
-
-# Candidates tried for each new centre in greedy k-means++.
-_SEEDING_TRIALS = 5
-
-_TotalsFunction = Callable[[list[np.ndarray]], list[np.ndarray]]
+_DIGEST = "digest"
 
 
 @dataclass(frozen=True)
@@ -53,51 +47,84 @@ class KMeans:
         self._features = list(features)
         self._max_iterations = max_iterations
         self._tolerance = tolerance
-        self._points = materialize(df.groupBy(*features).agg(F.count("*").cast("double").alias(WEIGHT)))
+        distinct = df.groupBy(*features).agg(F.count("*").cast("double").alias(WEIGHT))
+        self._points = materialize(distinct.withColumn(_DIGEST, F.xxhash64(*features)))
 
     def fit(
         self, settings: Iterable[tuple[int, int]], starts: int = 10, min_points: int = 1
     ) -> dict[tuple[int, int], Fit]:
-        """For each (cluster count, seed), the run with the lowest inertia among ``starts``.
+        """For each (cluster count, seed), the lowest inertia among ``starts`` runs, each taken to its end.
 
         Fails below ``min_points`` distinct points. With fewer points than clusters, each point is a centre.
         """
+        if (count := self._points.count()) < min_points:
+            raise DataError(f"clustering needs {min_points} distinct points and there are {count}")
         settings = list(dict.fromkeys(settings))
-        cells, weights = self._histogram(min_points, min_cells=max(k for k, _ in settings))
-        on_histogram = partial(member_totals, points=cells, weights=weights)
-
-        seeded = []
-        for k, seed in settings:
-            random = np.random.default_rng(seed)
-            seeded += [_seed_centres(cells, weights, k, random) for _ in range(starts)]
-        settled = self._iterate(seeded, on_histogram, self._max_iterations)
-
+        fits = self._iterate(self._seed([(k, seed, start) for k, seed in settings for start in range(starts)]))
+        winners = (
+            min(fits[first : first + starts], key=lambda fit: (fit.empty_clusters, fit.inertia))
+            for first in range(0, len(fits), starts)
+        )
         # Sorted centres give equal clusterings equal numbers, whichever start found them.
-        measured = self._iterate([sorted(fit.centres) for fit in settled], self._on_all_points, max_iterations=1)
-        winners = [
-            min(measured[first : first + starts], key=lambda fit: (fit.empty_clusters, fit.inertia))
-            for first in range(0, len(measured), starts)
-        ]
-        finished = self._iterate([fit.centres for fit in winners], self._on_all_points, self._max_iterations)
-        return dict(zip(settings, finished))
+        return {setting: replace(fit, centres=tuple(sorted(fit.centres))) for setting, fit in zip(settings, winners)}
 
     def refit(self, centres: Centres) -> Fit:
         """One run on all points from the given centres, which keep their numbers."""
-        return self._iterate([centres], self._on_all_points, self._max_iterations)[0]
+        return self._iterate([centres])[0]
+
+    def _seed(self, runs: Sequence[tuple[int, int, int]]) -> list[Centres]:
+        """First centres for each (cluster count, seed, start).
 
-    def _iterate(self, starts: Sequence[Centres], totals_of: _TotalsFunction, max_iterations: int) -> list[Fit]:
+        Each pass finds which of a run's candidates leaves the lowest cost, and draws the candidates to follow it.
+        """
+        randoms = [np.random.default_rng([k, seed % 2**64, start]) for k, seed, start in runs]
+        chosen: list[list] = [[] for _ in runs]
+        candidates: dict[int, list] = {run: [] for run in range(len(runs))}
+        while candidates:
+            draws = {run: 2 + int(math.log(runs[run][0])) if tried else 1 for run, tried in candidates.items()}
+            salts = {run: randoms[run].integers(2**64, size=count, dtype=np.uint64) for run, count in draws.items()}
+            outcomes = self._try_candidates({run: (chosen[run], tried, salts[run]) for run, tried in candidates.items()})
+            for run, (best, cost, drawn) in outcomes.items():
+                chosen[run] += candidates.pop(run)[best : best + 1]
+                if cost > 0 and len(chosen[run]) < runs[run][0]:
+                    candidates[run] = drawn
+        return chosen
+
+    def _try_candidates(self, runs: dict[int, tuple]) -> dict[int, tuple[int, float, list]]:
+        """One Spark pass of ``draw_candidates``: each run's best candidate, its cost, and the points drawn after it."""
+        features = self._features
+
+        def partition_draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                weights, digests = batch.column(WEIGHT).to_numpy(), batch.column(_DIGEST).to_numpy()
+                points, rows = to_matrix(batch, features), []
+                for run, state in runs.items():
+                    rows += [(run, *outcome) for outcome in draw_candidates(*state, points, weights, digests)]
+                yield pa.record_batch(list(zip(*rows)), ["run", "candidate", "draw", "cost", "luck", "point"])
+
+        schema = "run long, candidate long, draw long, cost double, luck double, point array<double>"
+        drawn = self._points.mapInArrow(partition_draws, schema).groupBy("run", "candidate", "draw")
+        rows = sorted(drawn.agg(F.sum("cost").alias("cost"), F.max_by("point", "luck").alias("point")).collect())
+        outcomes = {}
+        for (run, candidate), draws in groupby(rows, lambda row: row[:2]):
+            costs, points = zip(*(row[3:] for row in draws))
+            if run not in outcomes or costs[0] < outcomes[run][1]:
+                outcomes[run] = candidate, costs[0], list(points)
+        return outcomes
+
+    def _iterate(self, starts: Sequence[Centres]) -> list[Fit]:
         """Move every run's centres to their members' means until they rest. One without members stays put."""
         running = {run: np.array(centres, dtype=float).T for run, centres in enumerate(starts)}
         fits: dict[int, Fit] = {}
         iteration = 0
         while running:
             iteration += 1
-            for run, totals in zip(list(running), totals_of(list(running.values()))):
+            for run, totals in zip(list(running), self._on_all_points(list(running.values()))):
                 members, norms, sums = totals[0], totals[1], totals[2:]
                 moved = np.divide(sums, members, out=running[run].copy(), where=members > 0)
                 movement = ((moved - running[run]) ** 2).sum()
                 running[run] = moved
-                if movement <= self._tolerance or iteration >= max_iterations:
+                if movement <= self._tolerance or iteration >= self._max_iterations:
                     centres = tuple(map(tuple, running.pop(run).T.tolist()))
                     inertia = float(norms.sum() - (moved * sums).sum())
                     fits[run] = Fit(centres, inertia, iteration, int((members == 0).sum()))
@@ -119,38 +146,3 @@ class KMeans:
         per_task = self._points.mapInArrow(partition_totals, schema)
         totals = np.array(sorted(per_task.groupBy("centre").sum(*measures).collect())).T[1:]
         return np.split(totals, np.cumsum([centres.shape[1] for centres in runs])[:-1], axis=1)
-
-    def _histogram(self, min_points: int, min_cells: int) -> tuple[np.ndarray, np.ndarray]:
-        """The centroid and weight of each occupied grid cell, in an order that partitioning cannot change."""
-        features, points = self._features, self._points
-        count, lows, highs = points.agg(
-            F.count("*"), F.array(*map(F.min, features)), F.array(*map(F.max, features))
-        ).first()
-        if count < min_points:
-            raise DataError(f"clustering needs {min_points} distinct points and there are {count}")
-
-        steps = int(_MAX_GRID_CELLS ** (1 / len(features))) - 1
-        grid = [
-            F.floor((F.col(name) - low) / (high - low or 1) * steps)
-            for name, low, high in zip(features, lows, highs)
-        ]
-        centroid = (F.sum(F.col(name) * F.col(WEIGHT)) / F.sum(WEIGHT) for name in features)
-        cells = [row[len(grid) :] for row in sorted(points.groupBy(*grid).agg(*centroid, F.sum(WEIGHT)).collect())]
-        if len(cells) < min(min_cells, count):
-            # The points crowd into fewer cells than there are clusters; single points make up the number.
-            cells += points.orderBy(*features).take(min_cells)
-        matrix = np.array(cells).T.copy()
-        return matrix[:-1], matrix[-1]
-
-
-def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> Centres:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    costs = squared_distances(points[:, chosen], points)[0] * weights
-    while len(chosen) < k and costs.any():
-        trials = random.choice(len(weights), _SEEDING_TRIALS, p=costs / costs.sum())
-        outcomes = np.minimum(costs, squared_distances(points[:, trials], points) * weights)
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(trials[best])
-        costs = outcomes[best]
-    return points[:, chosen].T

@@ -19,47 +19,6 @@ SWEEP_SCORES = ("inertia", "silhouette_score", "calinski_harabasz_score", "davie
 # The lowest mean adjusted Rand index that earns each grade; anything less is "Poor".
 STABILITY_LEVELS = {"Excellent": 0.90, "Good": 0.75, "Moderate": 0.50}
 
-_SILHOUETTE_TOLERANCE = 0.02
-
-
-def _assign_all(
-    df: DataFrame, features: Sequence[str], key: str, models: Mapping[int, Centres], name: str
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with a cluster column for each model, and per model (``name``) its centres and silhouette."""
-    labels = {f"cluster_{number}": nearest_centre(features, centres) for number, centres in models.items()}
-    assigned = materialize(df.select(key, *features).withColumns(labels))
-    estimate = estimate_silhouettes(assigned, features, list(labels), key, _SILHOUETTE_TOLERANCE)
-    rows = ((number, centres, estimate.scores[label]) for label, (number, centres) in zip(labels, models.items()))
-    ddl = f"{name} int, centres array<array<double>>, silhouette_score double"
-    return assigned, local_frame(df.sparkSession, rows, ddl)
-
-
-def _per_model(models: Mapping[int, Centres], name: str) -> Column:
-    """Turns the cluster columns of ``_assign_all`` into one row per model, with ``name`` and ``cluster``."""
-    pairs = (part for number in models for part in (F.lit(number), F.col(f"cluster_{number}")))
-    return F.stack(F.lit(len(models)), *pairs).alias(name, "cluster")
-
-
-def compare_cluster_counts(
-    df: DataFrame, features: Sequence[str], key: str, centres_by_k: Mapping[int, Centres], selected_k: int
-) -> DataFrame:
-    """Per ``k``: its centres, ``SWEEP_SCORES``, which scores prefer it and whether it is the one in use."""
-    assigned, models = _assign_all(df, features, key, centres_by_k, "k")
-    scores = quality_scores(assigned.select(*features, _per_model(centres_by_k, "k")), features, by=["k"])
-
-    def is_best(best_first: Column) -> Column:
-        return F.row_number().over(Window.orderBy(best_first, "k")) == 1
-
-    return models.join(scores, "k").select(
-        "k",
-        "centres",
-        *SWEEP_SCORES,
-        is_best(F.desc("silhouette_score")).alias("best_silhouette"),
-        is_best(F.desc("calinski_harabasz_score")).alias("best_calinski_harabasz"),
-        is_best(F.asc_nulls_last("davies_bouldin_score")).alias("best_davies_bouldin"),
-        (F.col("k") == selected_k).alias("selected"),
-    )
-
 
 def stability_level(mean_rand_index: Column) -> Column:
     """The grade in ``STABILITY_LEVELS`` that a mean adjusted Rand index earns."""
@@ -67,21 +26,61 @@ def stability_level(mean_rand_index: Column) -> Column:
     return F.coalesce(*earned, F.lit("Poor"))
 
 
-def compare_seeds(
-    df: DataFrame, features: Sequence[str], key: str, centres_by_seed: Mapping[int, Centres], baseline_seed: int
-) -> DataFrame:
-    """Per ``seed``: its centres, silhouette and agreement with the baseline, and the grade over all seeds.
+class Comparison:
+    """Several fits to the same rows, by (cluster count, seed). They share one labelling and one silhouette pass.
 
-    The baseline is one of the seeds, so its perfect agreement with itself is part of the mean.
+    ``silhouettes`` tells how many rows were scored to bring every mean within ``tolerance``.
     """
-    assigned, models = _assign_all(df, features, key, centres_by_seed, "seed")
-    paired = assigned.select(F.col(f"cluster_{baseline_seed}").alias("baseline"), _per_model(centres_by_seed, "seed"))
-    agreement = adjusted_rand_index(paired, "baseline", "cluster", by=["seed"])
-    all_seeds = Window.partitionBy()
-    compared = models.join(agreement, "seed").select(
-        *models.columns,
-        "adjusted_rand_index",
-        F.avg("adjusted_rand_index").over(all_seeds).alias("mean_rand_index"),
-        F.avg("silhouette_score").over(all_seeds).alias("mean_silhouette"),
-    )
-    return compared.withColumn("stability_level", stability_level(F.col("mean_rand_index")))
+
+    def __init__(
+        self, df: DataFrame, features: Sequence[str], key: str, fits: Mapping[tuple[int, int], Centres], tolerance: float
+    ):
+        self._features, self._fits = features, fits
+        self._labels = {setting: f"cluster_{number}" for number, setting in enumerate(fits)}
+        labels = {self._labels[setting]: nearest_centre(features, centres) for setting, centres in fits.items()}
+        self._assigned = materialize(df.select(key, *features).withColumns(labels))
+        self.silhouettes = estimate_silhouettes(self._assigned, features, list(labels), key, tolerance)
+
+    def cluster_counts(self, counts: Sequence[int], seed: int, selected_k: int) -> DataFrame:
+        """Per ``k``: its centres, ``SWEEP_SCORES``, which scores prefer it and whether it is the one in use."""
+        models, clusters = self._models({k: (k, seed) for k in counts}, "k")
+        scores = quality_scores(self._assigned.select(*self._features, clusters), self._features, by=["k"])
+
+        def is_best(best_first: Column) -> Column:
+            return F.row_number().over(Window.orderBy(best_first, "k")) == 1
+
+        return models.join(scores, "k").select(
+            "k",
+            "centres",
+            *SWEEP_SCORES,
+            is_best(F.desc("silhouette_score")).alias("best_silhouette"),
+            is_best(F.desc("calinski_harabasz_score")).alias("best_calinski_harabasz"),
+            is_best(F.asc_nulls_last("davies_bouldin_score")).alias("best_davies_bouldin"),
+            (F.col("k") == selected_k).alias("selected"),
+        )
+
+    def seeds(self, seeds: Sequence[int], k: int) -> DataFrame:
+        """Per ``seed``: its centres, silhouette and agreement with the first, and the grade over all seeds.
+
+        The first seed's perfect agreement with itself is part of the mean.
+        """
+        models, clusters = self._models({seed: (k, seed) for seed in seeds}, "seed")
+        paired = self._assigned.select(F.col(self._labels[k, seeds[0]]).alias("baseline"), clusters)
+        agreement = adjusted_rand_index(paired, "baseline", "cluster", by=["seed"])
+        all_seeds = Window.partitionBy()
+        compared = models.join(agreement, "seed").select(
+            *models.columns,
+            "adjusted_rand_index",
+            F.avg("adjusted_rand_index").over(all_seeds).alias("mean_rand_index"),
+            F.avg("silhouette_score").over(all_seeds).alias("mean_silhouette"),
+        )
+        return compared.withColumn("stability_level", stability_level(F.col("mean_rand_index")))
+
+    def _models(self, settings: Mapping[int, tuple[int, int]], name: str) -> tuple[DataFrame, Column]:
+        """Each numbered fit's centres and silhouette, and a column that gives a row its ``cluster`` under each."""
+        scores = self.silhouettes.scores
+        rows = ((number, self._fits[setting], scores[self._labels[setting]]) for number, setting in settings.items())
+        ddl = f"{name} int, centres array<array<double>>, silhouette_score double"
+        pairs = (part for number, setting in settings.items() for part in (F.lit(number), F.col(self._labels[setting])))
+        clusters = F.stack(F.lit(len(settings)), *pairs).alias(name, "cluster")
+        return local_frame(self._assigned.sparkSession, rows, ddl), clusters

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,9 +169,11 @@ def estimate_silhouettes(
     size = math.ceil(largest * _USUAL_VARIANCE)
     while True:
         sample = clusterings.with_slots(repeatable_sample(df, key, size)).select(key, *features, *clusterings.slots)
-        scored = clusterings.silhouettes(_sums_for_sample(clusterings, sample, features))
+        shared = df.sparkSession.sparkContext.broadcast(sample.toArrow())
+        scored = clusterings.silhouettes(_sums_for_sample(clusterings, sample, shared, features))
         moments = scored.select(F.posexplode("silhouettes")).groupBy("pos").agg(F.avg("col"), F.var_pop("col"))
         _, means, variances = zip(*sorted(moments.collect()))
+        shared.destroy()
         needed = math.ceil(largest * max(variances))
         if size >= min(needed, largest, clusterings.rows):
             # Digits beyond the ninth would only reflect the order in which tasks finished.
@@ -179,11 +182,12 @@ def estimate_silhouettes(
         size = min(largest, max(needed, 2 * size))
 
 
-def _sums_for_sample(clusterings: _Clusterings, sample: DataFrame, features: Sequence[str]) -> DataFrame:
-    """From each partition of the points: every sampled row with its distance sums over that partition."""
+def _sums_for_sample(
+    clusterings: _Clusterings, sample: DataFrame, shared: Broadcast, features: Sequence[str]
+) -> DataFrame:
+    """From each partition of the points: every row of the ``shared`` sample with its distance sums over that partition."""
     slots, sums, points = clusterings.slots, clusterings.sums, clusterings.points
     context = sample.sparkSession.sparkContext
-    shared = context.broadcast(sample.toArrow())
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = shared.value

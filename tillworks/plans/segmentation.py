@@ -6,17 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import model_selection
 from tillworks.operators.cluster_scores import with_centroid_distance
 from tillworks.operators.features import FEATURES, fit_scaling
 from tillworks.operators.kmeans import KMeans
+from tillworks.operators.model_selection import SWEEP_SCORES, Comparison
 from tillworks.operators.rfm import RFM_COLUMNS, require_sound_rfm
 from tillworks.operators.segments import SEGMENTS, SegmentModel, model_report
 from tillworks.plans.customers import read_paying_customers, read_rfm
 from tillworks.plans.segment_reporting import CUSTOMER_SEGMENTS, write_segmentation
 from tillworks.schema import PERSON
-from tillworks.session import at_once
+from tillworks.session import at_once, in_parallel
 from tillworks.sources.files import require_free
+from tillworks.sources.local import local_frame
 from tillworks.sources.reports import Reports
 
 CLUSTERS = len(SEGMENTS)
@@ -24,13 +25,17 @@ CLUSTERS = len(SEGMENTS)
 
 @dataclass(frozen=True)
 class FitSettings:
-    """How to fit, and which other cluster counts and seeds to compare the fit with."""
+    """How to fit, and which other cluster counts and seeds to compare the fit with.
+
+    Silhouettes come from a sample that is scored against everyone, as large as ``silhouette_tolerance`` demands.
+    """
 
     seed: int = 42
     starts: int = 10
     cap_quantile: float = 0.99
     cluster_counts: Sequence[int] = range(2, 9)
     other_seeds: Sequence[int] = (7, 21, 100, 123)
+    silhouette_tolerance: float = 0.02
 
 
 DEFAULT_SETTINGS = FitSettings()
@@ -46,6 +51,7 @@ class Segmentation:
     def __init__(self, rfm: DataFrame, settings: FitSettings, sweep: bool = False, stability: bool = False):
         self._rfm = rfm
         self._seed = settings.seed
+        self._tolerance = settings.silhouette_tolerance
         self._counts = settings.cluster_counts if sweep else ()
         self._seeds = (settings.seed, *(settings.other_seeds if stability else ()))
         scaling = fit_scaling(rfm, settings.cap_quantile)
@@ -56,19 +62,26 @@ class Segmentation:
         self._fits = KMeans(self._features, FEATURES).fit(wanted, settings.starts, min_points)
         self.model = SegmentModel(scaling, self._fits[CLUSTERS, settings.seed].centres)
 
-    def write_sweep(self, reports: Reports) -> DataFrame:
+    def compare(self, reports: Reports) -> Comparison:
+        """Score all the fits together. Writes ``silhouette_sample``: how many persons were scored, and why."""
+        centres = {setting: fit.centres for setting, fit in self._fits.items()}
+        comparison = Comparison(self._features, FEATURES, PERSON, centres, self._tolerance)
+        sample = [(comparison.silhouettes.rows, comparison.silhouettes.rows_scored, self._tolerance)]
+        ddl = "customers bigint, customers_scored bigint, tolerance double"
+        reports.write_summary("silhouette_sample", local_frame(reports.spark, sample, ddl))
+        return comparison
+
+    def write_sweep(self, reports: Reports, comparison: Comparison) -> DataFrame:
         """Score each cluster count. Writes ``cluster_count_scores`` and ``selected_cluster_count``."""
-        centres = {k: self._fits[k, self._seed].centres for k in self._counts}
-        scores = model_selection.compare_cluster_counts(self._features, FEATURES, PERSON, centres, CLUSTERS)
-        columns = ["k", *model_selection.SWEEP_SCORES]
+        scores = comparison.cluster_counts(self._counts, self._seed, CLUSTERS)
+        columns = ["k", *SWEEP_SCORES]
         scores = reports.write_summary("cluster_count_scores", scores.orderBy("k"), columns)
         reports.write_summary("selected_cluster_count", scores.where("selected"), columns)
         return scores
 
-    def write_stability(self, reports: Reports) -> DataFrame:
+    def write_stability(self, reports: Reports, comparison: Comparison) -> DataFrame:
         """Compare the seeds. Writes ``seed_stability``."""
-        centres = {seed: self._fits[CLUSTERS, seed].centres for seed in self._seeds}
-        scores = model_selection.compare_seeds(self._features, FEATURES, PERSON, centres, self._seed)
+        scores = comparison.seeds(self._seeds, CLUSTERS)
         columns = ["seed", "silhouette_score", "adjusted_rand_index", "stability_level"]
         return reports.write_summary("seed_stability", scores.orderBy("seed"), columns)
 
@@ -94,13 +107,12 @@ def segment_customers(
     reports = Reports(spark, output)
     require_free(spark, reports.path(CUSTOMER_SEGMENTS))
     fitted = Segmentation(segmentable(read_rfm(spark, source)), settings, sweep=True, stability=True)
-    customers, _, _ = at_once(
-        spark,
-        lambda: fitted.write_segments(reports),
-        lambda: fitted.write_sweep(reports),
-        lambda: fitted.write_stability(reports),
-    )
-    return customers
+
+    def write_evidence() -> None:
+        comparison = fitted.compare(reports)
+        in_parallel(spark, lambda write: write(reports, comparison), (fitted.write_sweep, fitted.write_stability))
+
+    return at_once(spark, lambda: fitted.write_segments(reports), write_evidence)[0]
 
 
 def kmeans_clusters(spark: SparkSession, source: str, settings: FitSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -115,7 +127,8 @@ def k_sweep(
 ) -> DataFrame:
     """Fit and score two to eight clusters, and show which count each score prefers."""
     fitted = Segmentation(read_paying_customers(spark, source), settings, sweep=True)
-    return fitted.write_sweep(Reports(spark, output))
+    reports = Reports(spark, output)
+    return fitted.write_sweep(reports, fitted.compare(reports))
 
 
 def seed_stability(
@@ -123,7 +136,8 @@ def seed_stability(
 ) -> DataFrame:
     """Fit four clusters under five seeds and grade how well the results agree."""
     fitted = Segmentation(read_paying_customers(spark, source), settings, stability=True)
-    return fitted.write_stability(Reports(spark, output))
+    reports = Reports(spark, output)
+    return fitted.write_stability(reports, fitted.compare(reports))
 
 
 def segment_model_save_load(
