@@ -1,4 +1,4 @@
-"""A store changes all at once, never loses a file, and rewrites no more than it has to."""
+"""A store changes all at once, stays bounded, and rewrites no more than it has to."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +72,25 @@ def test_upserts_and_deletes_follow_a_dictionary_through_a_rewrite(store, pairs)
     assert len(store.read("t").inputFiles()) < 10
 
 
+def test_fifty_batches_leave_few_folders_and_spare_what_is_pinned_or_not_their_own(spark, pairs, tmp_path):
+    large = spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "0 AS value")
+    earlier_job = Store(spark, str(tmp_path)).draft().replace("keyed", large).replace("log", pairs(("old", -1))).commit()
+    store = Store(spark, str(tmp_path), kept_versions=3)
+    for batch in range(50):
+        row = pairs((f"k{batch % 7}", batch)).coalesce(1)
+        draft = store.draft().append("log", row).upsert("keyed", row, ["key"])
+        (draft.pin("audit") if batch == 2 else draft).commit()
+
+    assert sorted(row.value for row in store.read("log").collect()) == list(range(-1, 50))
+    assert_rows(store.read("keyed").where("value > 0"), [(f"k{batch % 7}", batch) for batch in range(43, 50)])
+    assert set(earlier_job.read("keyed", version=1).inputFiles()) < set(store.read("keyed").inputFiles())
+    assert [store.read("log", version).count() for version in (1, store.notes()["audit"])] == [1, 3]
+    assert max(len(list(table.iterdir())) for table in (tmp_path / "_tables").iterdir()) <= 20
+    commits = list((tmp_path / "_commits").glob("*.json"))
+    assert len(commits) == 5 and max(commit.stat().st_size for commit in commits) < 2_000
+    assert earlier_job.version() == Store(spark, str(tmp_path)).version() == 51
+
+
 def test_a_narrowed_read_does_not_bring_back_a_row_that_changed_out_of_it(store, pairs):
     store.draft().replace("t", pairs(("left", 1), ("stayed", 1), ("came", 2))).commit()
     store.draft().upsert("t", pairs(("left", 2), ("came", 1)), ["key"]).commit()
@@ -86,3 +105,7 @@ def test_rows_that_do_not_fit_the_table_are_refused(store, pairs):
         store.draft().replace_partitions("plain", pairs(), "key")
     with pytest.raises(ValueError, match="kept by upserts"):
         store.draft().append("keyed", pairs())
+
+
+def test_a_path_may_hold_pattern_characters(spark, tmp_path):
+    assert Store(spark, f"{tmp_path}/a[1]{{b}}*").draft().note("step", 1).commit().version() == 1

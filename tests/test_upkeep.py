@@ -5,12 +5,13 @@ from datetime import date
 
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tests.shops import FIVE_ORDERS, messy_shop, write_parquet
-from tillworks.plans import upkeep
+from tillworks.plans import customers, loading, sales, scoring, upkeep
 from tillworks.plans.customers_sql import PURCHASE_HISTORIES
 from tillworks.plans.sales_sql import MONTHLY_REVENUE
 from tillworks.plans.upkeep_sql import UPDATED_ORDERS, after_updates
+from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
 
 # Made-up updates: o2 is canceled, o5 moves to another person and month, and o9 is new but has no items.
@@ -75,3 +76,23 @@ def test_a_month_delivered_again_replaces_only_that_month(spark, updated_shop, t
     statuses = [("o1", "delivered"), ("o2", "returned"), ("o4", "unavailable"), ("o5", "shipped")]
     assert_rows(second.select("order_id", "order_status"), statuses)
     assert all("purchase_month=2018-02-01" in path for path in set(first.inputFiles()) ^ set(second.inputFiles()))
+
+
+def test_reports_on_a_loaded_store_follow_the_merged_updates(spark, tmp_path):
+    tables = messy_shop(seed=4)
+    source, store = write_parquet(tmp_path / "in", tables), Store(spark, f"{tmp_path}/store")
+    loading.load_with_quarantine(spark, source, store.path)
+    before = customers.customer_rfm(spark, store.path, store.path).collect()
+    store.draft().replace("order_updates", Shop(spark, source)["order_updates"]).commit()
+
+    loaded = {name: store.read(name).collect() for name in ("customers", "shop_orders", "order_items")}
+    _, updated = run_sql(write_parquet(tmp_path / "loaded", tables | loaded), UPDATED_ORDERS)
+    fresh = write_parquet(tmp_path / "fresh", loaded | {"shop_orders": [row[:-2] for row in updated]})
+    assert set(customers.read_rfm(spark, fresh).collect()) != set(before)
+
+    upkeep.upsert_orders(spark, store.path, store.path)
+    assert_rows(sales.monthly_revenue(spark, store.path), sales.monthly_revenue(spark, fresh))
+    assert_rows(customers.read_rfm(spark, store.path), customers.read_rfm(spark, fresh))
+    upkeep.merge_customer_rfm(spark, store.path, store.path)
+    assert all(upkeep.PURCHASE_HISTORIES in path for path in customers.read_rfm(spark, store.path).inputFiles())
+    assert_rows(scoring.score_customers(spark, store.path), scoring.score_customers(spark, fresh))

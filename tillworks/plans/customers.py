@@ -8,7 +8,7 @@ from tillworks.operators import estimates, forecasts, rfm
 from tillworks.operators.features import feature_distribution, fit_scaling
 from tillworks.operators.orders import purchases
 from tillworks.schema import CUSTOMER_RFM
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import CURRENT_ORDERS, PURCHASE_HISTORIES, Shop
 from tillworks.sources.store import Store
 
 RFM_TABLE = CUSTOMER_RFM.name
@@ -21,9 +21,18 @@ def read_purchases(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_rfm(spark: SparkSession, source: str) -> DataFrame:
-    """The table ``customer_rfm`` if ``source`` has one; otherwise the values are built from its orders."""
+    """The RFM values at ``source``: its table ``customer_rfm``, or else values built from its orders.
+
+    In a store that order updates are merged into, the maintained purchase histories or orders are used instead
+    whenever they are newer.
+    """
     shop = Shop(spark, source)
-    return shop[RFM_TABLE] if RFM_TABLE in shop else rfm.customer_rfm(read_purchases(spark, source))
+    newest = max((RFM_TABLE, PURCHASE_HISTORIES, CURRENT_ORDERS), key=shop.last_change)
+    if newest == PURCHASE_HISTORIES:
+        return rfm.with_recency(Store(spark, source).read(newest)).select(*rfm.RFM_COLUMNS)
+    if newest == RFM_TABLE and RFM_TABLE in shop:
+        return shop[RFM_TABLE]
+    return rfm.customer_rfm(read_purchases(spark, source))
 
 
 def read_paying_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -61,9 +70,9 @@ def approx_rfm_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rfm_snapshots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Backfill the table ``rfm_snapshots``, which has a folder of RFM values for each past quarter's end."""
+    """Rebuild the table ``rfm_snapshots``, which has a folder of RFM values for each past quarter's end."""
     snapshots = rfm.quarterly_snapshots(read_purchases(spark, source))
-    store = Store(spark, target).draft().replace_partitions(SNAPSHOT_TABLE, snapshots, "as_of").commit()
+    store = Store(spark, target).draft().replace(SNAPSHOT_TABLE, snapshots, partition_by="as_of").commit()
     return store.read(SNAPSHOT_TABLE)
 
 

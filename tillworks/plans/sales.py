@@ -1,6 +1,9 @@
 """Sales reports and the tables behind the sales dashboard. Revenue is always price plus freight."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators import order_facts, sales
 from tillworks.operators.joins import stack_labelled
@@ -11,6 +14,13 @@ from tillworks.sources.store import Store
 _ORDER_TABLES = ("shop_orders", "customers", "order_items")
 _CATALOGUE_TABLES = ("products", "categories")
 
+Statuses = Collection[str] | None
+
+
+def _order_tables(spark: SparkSession, source: str, statuses: Statuses, *more: str) -> list[DataFrame]:
+    orders, *others = Shop(spark, source).tables(*_ORDER_TABLES, *more)
+    return [orders if statuses is None else orders.where(F.col("order_status").isin(list(statuses))), *others]
+
 
 def sales_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Headline sales figures over orders of every status."""
@@ -27,14 +37,14 @@ def category_revenue(spark: SparkSession, source: str) -> DataFrame:
     return sales.category_revenue(*Shop(spark, source).tables("shop_orders", "order_items", *_CATALOGUE_TABLES))
 
 
-def category_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Sales per product category over all statuses, with and without freight."""
-    return sales.category_sales(*Shop(spark, source).tables(*_ORDER_TABLES, *_CATALOGUE_TABLES))
+def category_sales(spark: SparkSession, source: str, statuses: Statuses = None) -> DataFrame:
+    """Sales per product category, with and without freight, over the orders with ``statuses`` or all."""
+    return sales.category_sales(*_order_tables(spark, source, statuses, *_CATALOGUE_TABLES))
 
 
-def top_categories(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
-    """The product categories with the highest sales."""
-    return sales.top_categories(category_sales(spark, source), n)
+def top_categories(spark: SparkSession, source: str, n: int = 10, statuses: Statuses = None) -> DataFrame:
+    """The product categories with the highest sales, over the orders with ``statuses`` or all."""
+    return sales.top_categories(category_sales(spark, source, statuses), n)
 
 
 def sales_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -52,13 +62,16 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return order_facts.payment_reconciliation(*Shop(spark, source).tables("shop_orders", "order_items", "payments"))
 
 
-def sales_dashboard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the dashboard tables ``sales_total``, ``sales_year`` and ``sales_status`` in one commit."""
-    panels = sales.dashboard_panels(*Shop(spark, source).tables(*_ORDER_TABLES))
+def sales_dashboard(
+    spark: SparkSession, source: str, target: str | None = None, statuses: Statuses = None
+) -> DataFrame:
+    """Publish the tables ``sales_total``, ``sales_year`` and ``sales_status`` for the orders with ``statuses`` or all."""
+    panels = sales.dashboard_panels(*_order_tables(spark, source, statuses))
     draft = Store(spark, target).draft()
     in_parallel(spark, lambda name: draft.replace(f"sales_{name}", panels[name]), panels)
     store = draft.commit()
-    return stack_labelled("panel", {name: store.read(f"sales_{name}") for name in panels})
+    published = in_parallel(spark, lambda name: store.publish(f"sales_{name}"), panels)
+    return stack_labelled("panel", dict(zip(panels, published)))
 
 
 def order_fact_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

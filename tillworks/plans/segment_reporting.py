@@ -104,9 +104,9 @@ def segment_revenue(spark: SparkSession, source: str, model: SegmentModel = DEFA
 def segment_dashboard(
     spark: SparkSession, source: str, target: str | None = None, model: SegmentModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Replace the dashboard table ``segment_scorecard``: size, revenue and habits, overall and per segment."""
+    """Publish the dashboard table ``segment_scorecard``: size, revenue and habits, overall and per segment."""
     scorecard = segment_reports.segment_scorecard(score_customers(spark, source, model))
-    return Store(spark, target).draft().replace("segment_scorecard", scorecard).commit().read("segment_scorecard")
+    return Store(spark, target).draft().replace("segment_scorecard", scorecard).commit().publish("segment_scorecard")
 
 
 def executive_summary(spark: SparkSession, source: str, model: SegmentModel = DEFAULT_MODEL) -> DataFrame:

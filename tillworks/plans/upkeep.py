@@ -1,6 +1,6 @@
 """Keeping stored orders, and the tables derived from them, in step with the feed of order updates.
 
-Each stored order carries the store version that last wrote it, and each derived table notes the version it
+Each stored order carries the store version that last wrote it, and each derived table pins the version it
 reflects. A refresh therefore finds exactly the orders that changed since, however many merges that took
 and whether or not an earlier refresh was cut short. Only orders change this way: after a change to customers
 or items, start a new store.
@@ -20,13 +20,11 @@ from tillworks.operators.rfm import purchase_histories
 from tillworks.operators.sales import monthly_revenue
 from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, PURCHASED
 from tillworks.sources.scratch import materialize
-from tillworks.sources.shop import Shop
+from tillworks.sources.shop import CURRENT_ORDERS, PURCHASE_HISTORIES, Shop
 from tillworks.sources.store import RowFilter, Store
 
-CURRENT_ORDERS = "current_orders"
 ORDERS_BY_MONTH = "orders_by_month"
 MONTHLY_REVENUE = "monthly_revenue"
-PURCHASE_HISTORIES = "purchase_histories"
 
 
 def _among(wanted: DataFrame, key: str) -> RowFilter:
@@ -49,7 +47,7 @@ def _derived(store: Store, table: str, build: Callable[[DataFrame], DataFrame])
     """A table derived from the stored orders, which is built in full the first time."""
     if table not in store.tables():
         rows = build(store.read(CURRENT_ORDERS))
-        store.draft().replace(table, rows).note(f"reflects/{table}", store.version()).commit()
+        store.draft().replace(table, rows).pin(f"reflects/{table}").commit()
     return store.read(table)
 
 
@@ -120,7 +118,7 @@ def refresh_monthly_revenue(spark: SparkSession, source: str, target: str | None
     merge_order_updates(store, updates)
     months = order_changes.monthly_revenue_changes(previous, *_unreflected_changes(store, MONTHLY_REVENUE), items)
     draft = store.draft().upsert(MONTHLY_REVENUE, months, ["month"], deleted=F.col("total_orders") == 0)
-    draft.note(f"reflects/{MONTHLY_REVENUE}", store.version()).commit()
+    draft.pin(f"reflects/{MONTHLY_REVENUE}").commit()
 
     old_revenue = previous.select("month", F.col("revenue").alias("previous_revenue"))
     return store.read(MONTHLY_REVENUE).drop("revenue_orders").join(old_revenue, "month", "full").fillna(0)
@@ -136,7 +134,7 @@ def merge_customer_rfm(spark: SparkSession, source: str, target: str | None = No
     merge_order_updates(store, updates)
     changes = materialize(_history_changes(store, customers, items))
     draft = store.draft().upsert(PURCHASE_HISTORIES, changes.drop("outcome"), [PERSON], deleted=F.isnull("frequency"))
-    draft.note(f"reflects/{PURCHASE_HISTORIES}", store.version()).commit()
+    draft.pin(f"reflects/{PURCHASE_HISTORIES}").commit()
     return changes
 
 

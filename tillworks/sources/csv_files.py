@@ -15,6 +15,9 @@ from tillworks.sources import files
 # Holds the text of a record whose number of fields differs from the header's.
 MALFORMED = "_malformed_record"
 
+# A session setting: the comma-separated tables whose exports are known to hold no quoted line breaks.
+SINGLE_LINE_TABLES = "spark.tillworks.csv.singleLineTables"
+
 # Quotes are escaped by doubling them, and white space is data.
 _DIALECT = {
     "header": True,
@@ -58,6 +61,12 @@ def read_csv(
     return text.select(*values, *extra)
 
 
+def read_export(spark: SparkSession, table: str, path: str, flag_malformed: bool = False) -> DataFrame:
+    """``read_csv`` for the export of ``table``, split among tasks if ``SINGLE_LINE_TABLES`` names the table."""
+    declared = (name.strip() for name in spark.conf.get(SINGLE_LINE_TABLES, "").split(","))
+    return read_csv(spark, path, multi_line=table not in declared, flag_malformed=flag_malformed)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to a new folder of CSV files with headers. An existing ``path`` is an error."""
     files.require_free(df.sparkSession, path)

@@ -1,9 +1,12 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -31,6 +34,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name in ``folder`` that matches a glob ``pattern``. The listing itself stays in the JVM."""
+    system, location = _locate(spark, _GLOB_CHARACTER.sub(r"\\\g<0>", folder) + f"/{pattern}")
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -64,8 +80,27 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     publish(spark, draft, path)
 
 
+class OwnPaths:
+    """Files and folders that the holder has itself just made where nothing was, and so may remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def add(self, *paths: str) -> None:
+        """Take charge of newly made ``paths``."""
+        self._paths.update(paths)
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        """Remove those that are no longer ``needed``."""
+        for path in sorted(self._paths - needed):
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+        self._paths &= needed
+
+
 class OwnFolder:
-    """A newly made, uniquely named folder inside ``parent``: the only kind that this library ever removes."""
+    """A newly made, uniquely named folder inside ``parent``, for scratch files."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

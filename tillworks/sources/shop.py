@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import DataError
 from tillworks.functions.text import parse_as
-from tillworks.schema import SOURCE_TABLES, SPECS
+from tillworks.schema import ORDERS, SOURCE_TABLES, SPECS
 from tillworks.session import in_parallel
 from tillworks.sources import files
-from tillworks.sources.csv_files import list_datasets, read_csv, write_csv
+from tillworks.sources.csv_files import list_datasets, read_csv, read_export, write_csv
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.store import Store
 
 _CATALOG = "catalog:"
 
+# The tables of a store that order updates are merged into.
+CURRENT_ORDERS = "current_orders"
+PURCHASE_HISTORIES = "purchase_histories"
+
 
 def find_exports(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each table's CSV export: ``<table>.csv``, or else the file whose header has its columns."""
@@ -38,7 +42,7 @@ class Shop:
 
     So the same job can examine raw exports before a load and report on the loaded tables afterwards.
     Columns have their raw names in every case. Unreadable values in a CSV export become null here; only
-    loading treats them as errors.
+    loading treats them as errors. A store's orders include the updates that have been merged into it.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -59,6 +63,10 @@ class Shop:
         as_files = files.exists(self.spark, f"{self.location}/{name}.parquet") or name in self._exports
         return as_files or name in Store(self.spark, self.location).tables()
 
+    def last_change(self, name: str) -> int:
+        """The version that last wrote a table, if this location is a store that has it; otherwise 0."""
+        return 0 if self._database else Store(self.spark, self.location).last_change(name)
+
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, with their files listed and their schemas read at the same time."""
         return in_parallel(self.spark, self.__getitem__, names)
@@ -90,7 +98,10 @@ class Shop:
         if files.exists(self.spark, f"{self.location}/{name}.parquet"):
             return self.spark.read.parquet(f"{self.location}/{name}.parquet")
         if name not in self._exports:
-            return Store(self.spark, self.location).read(name)
-        text = read_csv(self.spark, self._exports[name])
+            store = Store(self.spark, self.location)
+            if name == ORDERS.name and store.last_change(CURRENT_ORDERS):
+                return store.read(CURRENT_ORDERS).select(*ORDERS.columns)
+            return store.read(name)
+        text = read_export(self.spark, name, self._exports[name])
         typed = (field for field in SPECS[name].strictly_typed if field.name in text.columns)
         return text.withColumns({f.name: parse_as(F.col(f.name), f.type, fractions=True) for f in typed})

@@ -3,11 +3,13 @@
 Plain Parquet cannot hide a half-finished write, so every write goes to a new folder and a small numbered
 JSON file then lists the folders that make up each table::
 
-    <store>/<table>/write=00000003-<id>/part-*.parquet
+    <store>/_tables/<table>/write=00000003-<id>/part-*.parquet
     <store>/_commits/00000003.json
+    <store>/<table>/part-*.parquet      (a plain copy for other tools, made by ``publish``)
 
-A job that stops before that file exists has changed nothing. No file is ever overwritten or deleted. A
-store serves any number of readers and one writing job at a time.
+A job that stops before its commit file exists has changed nothing. A store serves any number of readers and one
+writing job at a time. A long-running job removes its own writes once no recent version uses them; what earlier
+jobs wrote is never removed.
 """
 
 import json
@@ -25,8 +27,11 @@ from tillworks.sources.scratch import scratch_path
 _WRITE = "write"
 _DELETED = "_deleted"
 
-# Upserts write only the changed rows; after this many the table is rewritten to keep reads cheap.
-_MAX_CHANGE_FOLDERS = 16
+# Beyond this many folders of appended or of changed rows, the newest and smallest are merged.
+_MAX_FOLDERS = 12
+
+# At that point, changes that amount to this share of a table's bytes are merged into it instead.
+_REWRITE_SHARE = 0.25
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -43,27 +48,30 @@ class _Listing:
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    version: int = 0
 
 
 class Store:
-    """The committed tables at ``path``, or in a scratch folder if no path is given."""
+    """The committed tables at ``path``, or in a scratch folder if no path is given.
+
+    The last ``kept_versions`` versions stay readable, and so does any that a draft has pinned.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, kept_versions: int = 20):
         self.spark = spark
         self.path = path or scratch_path(spark, "store")
-        self._known_version = 0
+        self._kept_versions = max(1, kept_versions)
+        self._own = files.OwnPaths(spark)
 
     def version(self) -> int:
         """The number of commits so far."""
-        # Probing ahead in growing steps stays quick when a stream has left too many commits to list.
-        version, step = self._known_version, 1
-        while step:
-            if files.exists(self.spark, self._commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._known_version = version
-        return version
+        latest = files.last_name(self.spark, f"{self.path}/_commits", "[0-9]*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
+
+    def last_change(self, name: str) -> int:
+        """The version that last wrote a table, or 0 if there is no such table."""
+        listing = self._listing(name)
+        return listing.version if listing else 0
 
     def tables(self) -> list[str]:
         """The names of the committed tables."""
@@ -89,15 +97,25 @@ class Store:
         for name in self.tables():
             self.read(name).createOrReplaceTempView(name)
 
+    def publish(self, name: str) -> DataFrame:
+        """Copy a table as it is now to ``<store>/<name>``, where any Parquet reader finds it, and return its rows.
+
+        The copy takes the place of the one before, which moves to ``<store>/_published``.
+        """
+        rows, path = self.read(name), f"{self.path}/{name}"
+        fresh, earlier = (f"{self.path}/_published/{name}-{uuid4().hex}" for _ in range(2))
+        rows.write.parquet(fresh)
+        if files.exists(self.spark, path):
+            files.publish(self.spark, path, earlier)
+        files.publish(self.spark, fresh, path)
+        return rows
+
     def unused_folders(self) -> list[str]:
-        """The superseded and abandoned writes of the committed tables, for whoever tidies up the storage."""
-        unused = []
-        for name in self.tables():
-            listing = self._listing(name)
-            in_use = {folder.partition("/")[0] for folder in listing.folders + listing.changes}
-            written = files.list_names(self.spark, f"{self.path}/{name}")
-            unused += [f"{self.path}/{name}/{folder}" for folder in written if folder not in in_use]
-        return unused
+        """The folders that neither the latest nor a pinned version uses, for whoever tidies up the storage."""
+        in_use = self._paths_in_use(1)
+        parents = [*map(self._root, self.tables()), f"{self.path}/_published"]
+        written = (f"{parent}/{name}" for parent in parents for name in files.list_names(self.spark, parent))
+        return [path for path in written if path not in in_use]
 
     def draft(self) -> "Draft":
         """Begin a change."""
@@ -106,34 +124,50 @@ class Store:
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:08d}.json"
 
+    def _root(self, name: str) -> str:
+        return f"{self.path}/_tables/{name}"
+
     def _record(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
         if version == 0:
-            return {"tables": {}, "notes": {}}
+            return {"tables": {}, "notes": {}, "pins": {}}
         return json.loads(files.read_text(self.spark, self._commit_file(version)))
 
+    def _paths_in_use(self, recent: int) -> set[str]:
+        """The commit files and folders of the ``recent`` last versions and of the pinned ones."""
+        latest, paths = self.version(), set()
+        for version in {*range(latest, latest - recent, -1), *self._record(latest)["pins"].values()}:
+            if files.exists(self.spark, self._commit_file(version)):
+                paths.add(self._commit_file(version))
+                for name, listing in self._record(version)["tables"].items():
+                    writes = (folder.partition("/")[0] for folder in listing["folders"] + listing["changes"])
+                    paths.update(f"{self._root(name)}/{write}" for write in writes)
+        return paths
+
     def _listing(self, name: str, version: int | None = None) -> _Listing | None:
         entry = self._record(version)["tables"].get(name)
         return _Listing(**entry) if entry else None
 
-    def _rows(self, name: str, listing: _Listing, only: RowFilter = _all_rows) -> DataFrame:
-        schema = StructType.fromJson(listing.schema)
-        columns = schema.fieldNames()
-        root = f"{self.path}/{name}"
-        reader = self.spark.read.schema(schema.add(_DELETED, "boolean").add(_WRITE, "string"))
+    def _scan(self, name: str, listing: _Listing, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(listing.schema).add(_DELETED, "boolean").add(_WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", self._root(name))
+        return reader.parquet(*(f"{self._root(name)}/{folder}" for folder in folders))
 
-        def scan(folders: list[str]) -> DataFrame:
-            return reader.option("basePath", root).parquet(*(f"{root}/{folder}" for folder in folders))
+    def _newest_changes(self, name: str, listing: _Listing, folders: Sequence[str]) -> DataFrame:
+        changes = self._scan(name, listing, folders)
+        if len(folders) == 1:
+            return changes.drop(_WRITE)
+        last = F.max_by(F.struct(*changes.drop(_WRITE).columns), _WRITE).alias("row")
+        return changes.groupBy(*listing.key).agg(last).select("row.*")
 
-        rows = only(scan(listing.folders)).select(*columns)
+    def _rows(self, name: str, listing: _Listing, only: RowFilter = _all_rows) -> DataFrame:
+        columns = StructType.fromJson(listing.schema).fieldNames()
+        rows = only(self._scan(name, listing, listing.folders)).select(*columns)
         if not listing.changes:
             return rows
-        changes = newest = scan(listing.changes)
-        if len(listing.changes) > 1:
-            last = F.max_by(F.struct(*columns, _DELETED), _WRITE).alias("row")
-            newest = changes.groupBy(*listing.key).agg(last).select("row.*")
-        unchanged = rows.join(changes.select(*listing.key), listing.key, "left_anti").select(*columns)
-        return unchanged.union(only(newest.where(~F.col(_DELETED))).select(*columns))
+        changed_keys = self._scan(name, listing, listing.changes).select(*listing.key)
+        newest = self._newest_changes(name, listing, listing.changes).where(~F.col(_DELETED))
+        return rows.join(changed_keys, listing.key, "left_anti").select(*columns).union(only(newest).select(*columns))
 
 
 class Draft:
@@ -143,17 +177,23 @@ class Draft:
         self._store = store
         self._listings: dict[str, _Listing] = {}
         self._notes: dict = {}
+        self._pins: dict[str, int] = {}
+        self._written: list[str] = []
 
-    def replace(self, name: str, df: DataFrame) -> "Draft":
-        """Make ``df`` the whole content of the table."""
-        self._listings[name] = _Listing(df.schema.jsonValue(), [self._write(name, df)])
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> "Draft":
+        """Make ``df`` the whole content of the table, with a folder for each value of ``partition_by`` if given."""
+        folders = self._write_partitions(name, df, partition_by) if partition_by else [self._write(name, df)]
+        self._listings[name] = _Listing(df.schema.jsonValue(), folders)
         return self
 
     def append(self, name: str, df: DataFrame) -> "Draft":
         """Add ``df`` to the table's rows."""
-        listing = self._extend(name, df)
+        listing = self._listings[name] = self._extend(name, df)
         listing.folders.append(self._write(name, df))
-        self._listings[name] = listing
+        if len(listing.folders) > _MAX_FOLDERS:
+            small = self._small_end(name, listing.folders)
+            rows = self._store._scan(name, listing, listing.folders[small]).select(*df.columns)
+            listing.folders[small] = [self._write(name, rows.hint("rebalance"))]
         return self
 
     def replace_partitions(self, name: str, df: DataFrame, column: str) -> "Draft":
@@ -161,25 +201,26 @@ class Draft:
         listing = self._extend(name, df)
         if not all(f"/{column}=" in folder for folder in listing.folders):
             raise ValueError(f"table {name} is not split by {column}")
-        written = self._write(name, df, column)
-        values = files.list_names(self._store.spark, f"{self._store.path}/{name}/{written}")
-        kept = [folder for folder in listing.folders if folder.partition("/")[2] not in values]
-        listing.folders = kept + [f"{written}/{value}" for value in values]
+        folders = listing.folders + self._write_partitions(name, df, column)
+        listing.folders = list({folder.partition("/")[2]: folder for folder in folders}.values())
         self._listings[name] = listing
         return self
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str], deleted: Column | None = None) -> "Draft":
         """Insert or replace rows by their non-null ``key``, and remove those for which ``deleted`` holds.
 
-        ``df`` must have one row per key. The cost follows the size of ``df``, not of the table.
+        ``df`` must have one row per key. The cost follows the size of the changes, not of the table.
         """
-        listing = self._extend(name, df, key)
+        listing = self._listings[name] = self._extend(name, df, key)
         flagged = df.withColumn(_DELETED, F.lit(False) if deleted is None else deleted.eqNullSafe(True))
         listing.changes.append(self._write(name, flagged))
         listing.key = list(key)
-        if len(listing.changes) > _MAX_CHANGE_FOLDERS:
-            return self.replace(name, self._store._rows(name, listing))
-        self._listings[name] = listing
+        if len(listing.changes) > _MAX_FOLDERS:
+            if sum(self._sizes(name, listing.changes)) >= _REWRITE_SHARE * sum(self._sizes(name, listing.folders)):
+                return self.replace(name, self._store._rows(name, listing))
+            small = self._small_end(name, listing.changes)
+            merged = self._store._newest_changes(name, listing, listing.changes[small])
+            listing.changes[small] = [self._write(name, merged)]
         return self
 
     def note(self, subject: str, value: object) -> "Draft":
@@ -187,14 +228,23 @@ class Draft:
         self._notes[subject] = value
         return self
 
+    def pin(self, subject: str) -> "Draft":
+        """Note the present version under ``subject``, and keep it readable until that is pinned anew."""
+        self._pins[subject] = self._store.version()
+        return self.note(subject, self._pins[subject])
+
     def commit(self) -> Store:
         """Show all the writes to readers in one step."""
         store = self._store
-        version = store.version()
-        record = store._record(version)
-        record["tables"].update({name: asdict(listing) for name, listing in self._listings.items()})
+        version = store.version() + 1
+        record = store._record(version - 1)
+        record["tables"].update({name: asdict(listing) | {"version": version} for name, listing in self._listings.items()})
         record["notes"].update(self._notes)
-        files.create_text(store.spark, store._commit_file(version + 1), json.dumps(record))
+        record["pins"].update(self._pins)
+        files.create_text(store.spark, store._commit_file(version), json.dumps(record))
+        store._own.add(store._commit_file(version), *self._written)
+        if version > store._kept_versions:
+            store._own.remove_all_but(store._paths_in_use(store._kept_versions))
         return store
 
     def _extend(self, name: str, df: DataFrame, key: Sequence[str] = ()) -> _Listing:
@@ -207,7 +257,23 @@ class Draft:
             raise ValueError(f"table {name} is kept by upserts on {listing.key}")
         return listing
 
+    def _sizes(self, name: str, folders: Sequence[str]) -> list[int]:
+        return [files.size(self._store.spark, f"{self._store._root(name)}/{folder}") for folder in folders]
+
+    def _small_end(self, name: str, folders: Sequence[str]) -> slice:
+        """The last two folders, and those before them that are no larger than all later ones together."""
+        sizes, first = self._sizes(name, folders), len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return slice(first, None)
+
+    def _write_partitions(self, name: str, df: DataFrame, column: str) -> list[str]:
+        written = self._write(name, df, column)
+        values = files.list_names(self._store.spark, f"{self._store._root(name)}/{written}")
+        return [f"{written}/{value}" for value in values]
+
     def _write(self, name: str, df: DataFrame, *partition_by: str) -> str:
         folder = f"{_WRITE}={self._store.version() + 1:08d}-{uuid4().hex[:12]}"
-        df.write.partitionBy(*partition_by).parquet(f"{self._store.path}/{name}/{folder}")
+        df.write.partitionBy(*partition_by).parquet(f"{self._store._root(name)}/{folder}")
+        self._written.append(f"{self._store._root(name)}/{folder}")
         return folder
