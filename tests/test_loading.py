@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.shops import FIVE_ORDERS, messy_shop, write_exports
@@ -12,6 +13,7 @@ from tillworks.operators.conform import conform
 from tillworks.plans import inspection, sales
 from tillworks.plans.loading import Load, load_dataset, load_summary, load_with_quarantine, quarantine_of
 from tillworks.schema import CATEGORIES, ITEMS, SOURCE_TABLES
+from tillworks.sources.csv_files import SINGLE_LINE_TABLES, read_export
 from tillworks.sources.local import local_frame
 from tillworks.sources.store import Store
 
@@ -135,3 +137,26 @@ def test_conforming_drops_extra_columns_and_needs_the_others(spark):
     assert conform(raw, CATEGORIES).first().asDict() == {"category_name_portuguese": "a", "category_name_english": "b"}
     with pytest.raises(DataError, match="lacks the columns product_category_name"):
         conform(raw.drop("product_category_name"), CATEGORIES)
+
+
+def test_an_unreadable_value_counts_as_a_failed_check(spark, tmp_path):
+    exports = write_exports(tmp_path, with_rows(order_items=[("o1", 3, "p1", "s1", "yesterday", 1, 1)]))
+    assert ("order_items", 6, 5, 0, 0, 1, 0, 0) in load_with_quarantine(spark, exports).collect()
+
+
+def test_a_declared_export_is_parsed_once_and_by_many_tasks(spark, settings, as_if_large, monkeypatch, tmp_path):
+    items = [("o1", number, "p1", "s1", None, 1, 1) for number in range(3, 1_000)]
+    exports, store = write_exports(tmp_path / "in", with_rows(order_items=items)), Store(spark, f"{tmp_path}/store")
+    settings({SINGLE_LINE_TABLES: "payments, order_items", "spark.sql.files.maxPartitionBytes": "4000"})
+    parsed, tasks = spark.sparkContext.accumulator(0), {}
+    counted = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+
+    def read_and_count(spark, table, path, **options):
+        rows = read_export(spark, table, path, **options)
+        tasks[table] = rows.rdd.getNumPartitions()
+        return rows.where(counted())
+
+    monkeypatch.setattr("tillworks.plans.loading.read_export", read_and_count)
+    Load(store, exports, quarantine=False).run()
+    assert tasks["order_items"] >= 5 and store.read("order_items").count() == len(items) + 5
+    assert parsed.value == len(items) + sum(map(len, FIVE_ORDERS.values()))

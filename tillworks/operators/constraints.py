@@ -10,7 +10,7 @@ from tillworks.errors import require_columns
 from tillworks.functions.columns import as_rows, record
 from tillworks.functions.money import sum_counts
 from tillworks.operators.conform import typed_value
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import fits_broadcast, lookup, stack
 from tillworks.operators.keys import key_census, surplus
 from tillworks.schema import TableSpec
 from tillworks.sources.csv_files import MALFORMED
@@ -111,12 +111,14 @@ def screen_rows(text: DataFrame, spec: TableSpec, fractions: bool = False) -> Da
 
 def screen_orphans(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Reject the screened rows that refer to a value which their table in ``parents`` lacks."""
+    known = {f.name: parents[f.parent].select(f.name, F.lit(True).alias(f"_found_{f.name}")) for f in spec.foreign_keys}
+    if not all(map(fits_broadcast, known.values())):
+        # The search for hot keys then reads single stored columns instead of parsing the export again.
+        rows = materialize(rows)
     joined, faults = rows, []
-    for field in spec.foreign_keys:
-        found = f"_found_{field.name}"
-        known = parents[field.parent].select(field.name, F.lit(True).alias(found))
-        joined = lookup(joined, known, field.name, "left", keys_from=rows)
-        faults.append((F.isnull(found), "orphaned", field.name))
+    for name, values in known.items():
+        joined = lookup(joined, values, name, "left", keys_from=rows)
+        faults.append((F.isnull(f"_found_{name}"), "orphaned", name))
     return _reject(joined, faults).select(*rows.columns) if faults else rows
 
 

@@ -9,7 +9,7 @@ from tillworks.operators.joins import side_by_side, stack, stack_labelled
 from tillworks.operators.profiling import missing_profile
 from tillworks.schema import ITEMS, PAYMENTS, REVIEWS, SOURCE_TABLES
 from tillworks.session import in_parallel
-from tillworks.sources.csv_files import list_datasets, read_csv
+from tillworks.sources.csv_files import list_datasets, read_export
 from tillworks.sources.shop import Shop
 
 # The columns on which a few values are known to hold many of the rows.
@@ -45,7 +45,7 @@ def _reviews(spark: SparkSession, source: str) -> DataFrame:
 def inspect_dataset(spark: SparkSession, source: str) -> DataFrame:
     """Rows, columns and missing values of every CSV data set in a folder, one row per column."""
     datasets = list_datasets(spark, Shop(spark, source).csv_folder())
-    profiles = in_parallel(spark, lambda path: missing_profile(read_csv(spark, path)), datasets.values())
+    profiles = in_parallel(spark, lambda name: missing_profile(read_export(spark, name, datasets[name])), datasets)
     return stack_labelled("table_name", dict(zip(datasets, profiles)))
 
 

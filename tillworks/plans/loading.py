@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.errors import DataError
 from tillworks.operators import constraints
@@ -13,7 +14,7 @@ from tillworks.operators.numbering import number_rows
 from tillworks.operators.profiling import row_counts
 from tillworks.schema import PRODUCTS, REVIEWS, SOURCE_TABLES, TableSpec
 from tillworks.session import in_parallel
-from tillworks.sources.csv_files import read_csv
+from tillworks.sources.csv_files import read_export
 from tillworks.sources.local import local_frame
 from tillworks.sources.scratch import materialize
 from tillworks.sources.shop import Shop, find_exports
@@ -37,14 +38,12 @@ class Load:
     """One run of loading the CSV files in ``exports``; it skips the tables that ``store`` already has.
 
     With ``quarantine``, bad rows are set aside with their reason. Without, one bad row fails its table.
-    ``multi_line`` is as in ``read_csv``.
     """
 
-    def __init__(self, store: Store, exports: str, quarantine: bool, multi_line: bool = True):
+    def __init__(self, store: Store, exports: str, quarantine: bool):
         self._store = store
         self._datasets = find_exports(store.spark, exports)
         self._quarantine = quarantine
-        self._multi_line = multi_line
         self._run = 1 + max((record["run"] for record in load_records(store).values()), default=0)
 
     def run(self, specs: Sequence[TableSpec] = SOURCE_TABLES) -> Store:
@@ -96,13 +95,13 @@ class Load:
         """The table's rows with their verdicts, written out once so that the CSV text is not parsed again."""
         if spec.name not in self._datasets:
             raise DataError(f"there is no {spec.name}.csv and no other export with its columns")
-        text = read_csv(self._store.spark, self._datasets[spec.name], multi_line=self._multi_line, flag_malformed=True)
+        text = read_export(self._store.spark, spec.name, self._datasets[spec.name], flag_malformed=True)
         rows = constraints.screen_rows(text, spec, fractions=True).select(*spec.columns, *constraints.VERDICT_COLUMNS)
         parents = {key.parent: self._store.read(key.parent) for key in spec.foreign_keys}
         rows = constraints.screen_duplicates(constraints.screen_orphans(rows, spec, parents), spec)
         if spec.record_id:
             return number_rows(rows, spec.record_id)
-        return rows if spec.key else materialize(rows)
+        return materialize(rows)
 
 
 def load_dataset(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
@@ -148,10 +147,12 @@ def load_summary(store: Store) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load every sound row and set the others aside; run again after a stop, it finishes the load.
 
-    Returns each table's rows read, loaded and rejected by rule. Any rest was unreadable: see ``load_summary``.
+    Returns each table's rows read, loaded and rejected by rule, which add up. A value that cannot be read as its type
+    counts as a failed check; the quarantine and ``load_summary`` keep the finer reason.
     """
     store = Load(Store(spark, target), Shop(spark, source).csv_folder(), quarantine=True).run()
-    return load_summary(store).select("table_name", "rows_read", "rows_loaded", *constraints.RULE_REASONS)
+    summary = load_summary(store).withColumn("failed_check", F.col("failed_check") + F.col(constraints.UNREADABLE))
+    return summary.select("table_name", "rows_read", "rows_loaded", *constraints.RULE_REASONS)
 
 
 def conform_products(spark: SparkSession, source: str) -> DataFrame:
