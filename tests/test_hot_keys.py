@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tillworks.operators.joins import gather, hot_keys, lookup, matching
+from tillworks.operators.joins import annotate, gather, hot_keys, lookup, matching
 from tillworks.operators.numbering import number_rows, rank_within
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.sources.local import local_frame
@@ -39,6 +39,16 @@ def test_only_frequent_keys_are_hot(facts):
     assert set(hot_keys(facts, "key")) == {"7", ""}
 
 
+def test_there_is_no_limit_on_the_number_of_hot_keys(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "400"})
+    slices = hot_keys(spark.range(70_000, numPartitions=1).selectExpr("id % 700 AS key"), "key")
+    assert slices == dict.fromkeys(map(str, range(700)), 3)
+
+
+def test_annotating_equals_a_plain_left_join(facts, dimension, as_if_large):
+    assert fingerprint(annotate(facts, dimension, "key")) == fingerprint(facts.join(dimension, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(facts, dimension, as_if_large, how):
     salted, plain = lookup(facts, dimension, "key", how), facts.join(dimension, "key", how)

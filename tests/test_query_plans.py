@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tillworks.operators import joins
 from tillworks.operators.orders import order_totals
 from tillworks.plans import customers, inspection, review_files, sales, upkeep
+from tillworks.schema import ORDERS
+from tillworks.streaming.feeds import CATCH_UP, first_seen, read_feed
 
 
 @pytest.fixture
@@ -59,3 +62,14 @@ def test_items_are_shuffled_once_unless_an_order_is_hot(spark, as_if_large, plan
 def test_one_stored_month_is_read_without_the_others(spark, sample_data, plan_of):
     plan = plan_of(upkeep.orders_by_month(spark, sample_data).where("purchase_month = '2023-05-01'"))
     assert re.search(r"PartitionFilters: .*purchase_month.*2023-05-01", plan)
+
+
+def test_category_revenue_samples_nothing_while_the_products_fit_a_broadcast(spark, sample_data, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key: pytest.fail(f"{key} was sampled"))
+    sales.category_revenue(spark, sample_data)
+
+
+def test_copies_in_a_stream_are_dropped_without_python(spark, sample_data, plan_of):
+    plan = plan_of(first_seen(read_feed(spark, sample_data, ORDERS, CATCH_UP), ORDERS.key))
+    assert "StreamingDeduplicate" in plan and not re.search("Python|Arrow", plan)

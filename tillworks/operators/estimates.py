@@ -1,11 +1,13 @@
 """Quick answers from mergeable sketches of fixed size, where the exact one needs a large shuffle."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import as_rows, record
+from tillworks.functions.money import sum_counts
 from tillworks.functions.times import month_of
 from tillworks.operators.delivery import delivery_days
 from tillworks.operators.orders import distinct_orders
@@ -24,19 +26,20 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_PRECISION)
 
 
-def _in_fewer_tasks(df: DataFrame) -> DataFrame:
-    """One task merges every task's sketch of a whole table, so a scan must not make one per file split."""
-    return df.coalesce(shuffle_partitions(df.sparkSession))
+def _in_lanes(df: DataFrame) -> GroupedData:
+    """``df`` grouped so that its tasks' sketches are merged in two levels, rather than all by one task."""
+    return df.withColumn("_lane", F.spark_partition_id() % shuffle_partitions(df.sparkSession)).groupBy("_lane")
 
 
 def key_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact number of non-null rows and an estimate of its distinct values."""
-    return _in_fewer_tasks(df).select(
+    lanes = _in_lanes(df).agg(*(record(rows=F.count(name), sketch=_distinct_sketch(name)).alias(name) for name in columns))
+    return lanes.select(
         as_rows(
             record(
                 column_name=name,
-                filled_rows=F.count(name),
-                distinct_estimate=F.hll_sketch_estimate(_distinct_sketch(name)),
+                filled_rows=sum_counts(F.col(name)["rows"]),
+                distinct_estimate=F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])),
             )
             for name in columns
         )
@@ -46,12 +49,13 @@ def key_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def heavy_keys(df: DataFrame, column: str, min_percent: float = 1) -> DataFrame:
     """The values that hold at least ``min_percent`` of a column's non-null rows.
 
-    A frequent-items sketch names at most 200 / ``min_percent`` candidates, among them every heavy value. A
+    Frequent-items sketches name at most 400 / ``min_percent`` candidates, among them every heavy value. A
     second scan counts the candidates exactly and all other values as one group, so no key list is shuffled.
     """
-    values = df.select(F.col(column).alias("value")).dropna()
-    sketch = _in_fewer_tasks(values).freqItems(["value"], support=min_percent / 200)
-    candidates = sketch.select(F.explode("value_freqItems").alias("key_value"))
+    values, wanted = df.select(F.col(column).alias("value")).dropna(), math.ceil(400 / min_percent)
+    frequent = _in_lanes(values).agg(F.expr(f"approx_top_k(value, {wanted}, {4 * wanted})").alias("items"))
+    estimates = frequent.select(F.inline("items")).groupBy("item").agg(F.sum("count").alias("rows"))
+    candidates = estimates.orderBy(F.desc("rows")).limit(wanted).select(F.col("item").alias("key_value"))
     counts = (
         values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")
         .groupBy("key_value")

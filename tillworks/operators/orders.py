@@ -82,11 +82,11 @@ def categorized_items(
     names = categories.withColumnsRenamed(CATEGORIES.renames).select(
         F.col("category_name_portuguese").alias("product_category_name"), "category_name_english"
     )
-    translated = lookup(products.select("product_id", "product_category_name"), names, "product_category_name", "left")
-    labels = translated.select(
-        "product_id", F.coalesce("category_name_english", "product_category_name").alias("category")
-    )
-    return with_product(items, labels, *amounts, how=how).fillna(UNKNOWN, "category")
+    # Translating last keeps the products a plain table, whose size Spark knows when it decides on a broadcast.
+    sold = with_product(items, products.select("product_id", "product_category_name"), *amounts, how=how)
+    translated = lookup(sold, names.distinct(), "product_category_name", "left", keys_from=products)
+    labels = ("category_name_english", "product_category_name")
+    return translated.withColumn("category", F.coalesce(*labels, F.lit(UNKNOWN))).drop(*labels)
 
 
 def buyers_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.schema import TableSpec
+from tillworks.session import shuffle_partitions
 from tillworks.sources.local import local_frame
 from tillworks.sources.store import Draft, Store
 
@@ -44,15 +45,10 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key``'s row the first time that it arrives.
 
     A stream's ``dropDuplicates`` combines nothing before its shuffle, so one row sent a great many times
-    would swamp one task. Copies are therefore thinned out where they are read.
+    would swamp one task. Copies are therefore first thinned out in several lanes, by the partition they come from.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
+    laned = stream.withColumn("_lane", F.spark_partition_id() % shuffle_partitions(stream.sparkSession))
+    return laned.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
 
 
 @contextmanager
