@@ -1,4 +1,4 @@
-"""CSV files, report folders, table locations, scratch space and database options."""
+"""CSV files, report folders, table locations and scratch space."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -16,7 +16,6 @@ from tillworks.plans.inspection import inspect_dataset
 from tillworks.plans.sales import sales_kpis
 from tillworks.session import in_parallel
 from tillworks.sources.csv_files import MALFORMED, read_csv, read_report, write_csv
-from tillworks.sources.databases import append_to_database, read_database_table
 from tillworks.sources.local import collect_bounded, local_frame
 from tillworks.sources.reports import Reports
 from tillworks.sources.scratch import materialize, scratch_path
@@ -154,12 +153,3 @@ def test_parallel_actions_keep_their_order_and_the_callers_job_tags(spark):
     finally:
         context.removeJobTag("nightly")
     assert results == [(3, {"nightly"}), (1, {"nightly"}), (2, {"nightly"})]
-
-
-def test_database_reads_are_sliced_and_writes_only_append():
-    session, rows = Mock(), Mock()
-    read_database_table(session, "jdbc:example", "t", ["a"], ["a < 5", "a >= 5"], fetchsize="7")
-    assert session.read.jdbc.call_args.kwargs == {"predicates": ["a < 5", "a >= 5"], "properties": {"fetchsize": "7"}}
-    append_to_database(rows, "jdbc:example", "t", connections=3)
-    assert rows.write.jdbc.call_args.kwargs["mode"] == "append"
-    assert rows.write.jdbc.call_args.kwargs["properties"]["numPartitions"] == "3"

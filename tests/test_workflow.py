@@ -9,6 +9,7 @@ from tests.shops import FIVE_ORDERS, write_exports
 from tillworks import cli
 from tillworks.operators.segments import SEGMENTS
 from tillworks.plans import scoring, workflow
+from tillworks.sources.csv_files import SINGLE_LINE_TABLES
 from tillworks.sources.store import Store
 
 
@@ -48,6 +49,25 @@ def test_the_command_line_shows_or_saves_a_result(spark, tmp_path, capsys):
     assert list(read_csv_folder(tmp_path / "top.csv").category) == ["books"]
 
 
+def test_the_command_line_sets_the_fit_and_the_sample_is_reported(spark, sample_data, tmp_path):
+    options = "--seed 7 --starts 2 --cluster-counts 3 4 --silhouette-tolerance 0.1".split()
+    assert cli.main(["k_sweep", sample_data, "--output", str(tmp_path), *options]) == 0
+    assert list(read_csv_folder(tmp_path / "cluster_count_scores.csv").k) == [3, 4]
+    sample = read_csv_folder(tmp_path / "silhouette_sample.csv").iloc[0]
+    assert sample.tolerance == 0.1 and 0 < sample.customers_scored < sample.customers
+
+
+def test_the_command_line_filters_statuses_declares_exports_and_publishes(spark, settings, tmp_path):
+    settings({SINGLE_LINE_TABLES: ""})
+    exports = write_exports(tmp_path / "in", FIVE_ORDERS)
+    assert cli.main(["top_categories", exports, "--status", "shipped", "--save", f"{tmp_path}/top.csv"]) == 0
+    assert list(read_csv_folder(tmp_path / "top.csv").category) == ["jogos"]
+    options = ["--target", f"{tmp_path}/store", "--publish", "--single-line", "customers", "order_items"]
+    assert cli.main(["customer_rfm", exports, *options]) == 0
+    assert spark.conf.get(SINGLE_LINE_TABLES) == "customers,order_items"
+    assert spark.read.parquet(f"{tmp_path}/store/customer_rfm").count() == 2
+
+
 def test_the_command_line_reports_bad_data_with_its_exit_status(spark, tmp_path, caplog):
     scoring.DEFAULT_MODEL.save(spark, f"{tmp_path}/model")
     exports = write_exports(tmp_path / "in", FIVE_ORDERS)

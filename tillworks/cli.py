@@ -23,8 +23,9 @@ from tillworks.plans import (
     upkeep,
     workflow,
 )
-from tillworks.session import build_session
-from tillworks.sources.csv_files import write_csv
+from tillworks.session import build_session, in_parallel
+from tillworks.sources.csv_files import SINGLE_LINE_TABLES, write_csv
+from tillworks.sources.store import Store
 from tillworks.streaming import orders as order_streams
 from tillworks.streaming import reviews as review_streams
 from tillworks.streaming.feeds import Pace
@@ -59,6 +60,17 @@ _OPTIONS = {
     "n": ("--top", {"type": int, "help": "how many rows to keep"}),
     "tolerance": ("--tolerance", {"type": float, "help": "the error that is acceptable"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on bad data instead of reporting it"}),
+    "statuses": ("--status", {"nargs": "+", "help": "count only the orders with one of these statuses"}),
+}
+
+# The options of the jobs that fit clusters, one for each field of their settings.
+_FIT_OPTIONS = {
+    "seed": {"type": int, "help": "the seed of the fit that is used"},
+    "starts": {"type": int, "help": "the number of starts, of which the best is kept"},
+    "cap_quantile": {"type": float, "help": "the quantile at which frequency is capped"},
+    "cluster_counts": {"type": int, "nargs": "+", "help": "the cluster counts to compare"},
+    "other_seeds": {"type": int, "nargs": "+", "help": "the seeds to compare"},
+    "silhouette_tolerance": {"type": float, "help": "the error that is acceptable in silhouettes"},
 }
 
 
@@ -75,10 +87,18 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("source", help="a folder of Parquet tables or CSV exports, or a loaded store")
         command.add_argument("--save", help="write the result to this new .csv or Parquet folder instead of showing it")
+        command.add_argument(
+            "--single-line", nargs="+", metavar="TABLE", help="CSV exports without quoted line breaks, to read in parallel"
+        )
         for parameter in inspect.signature(job).parameters:
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+            if parameter == "target":
+                command.add_argument("--publish", action="store_true", help="also copy its tables to plain Parquet")
+            if parameter == "settings":
+                for field, settings in _FIT_OPTIONS.items():
+                    command.add_argument(f"--{field.replace('_', '-')}", default=argparse.SUPPRESS, **settings)
     return parser
 
 
@@ -86,8 +106,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the data or a location made it fail."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     arguments = vars(_parser().parse_args(argv))
-    name, save = arguments.pop("job"), arguments.pop("save")
+    name, save, publish = arguments.pop("job"), arguments.pop("save"), arguments.pop("publish", False)
+    if fit := {field: arguments.pop(field) for field in _FIT_OPTIONS if field in arguments}:
+        arguments["settings"] = segmentation.FitSettings(**fit)
     spark = build_session(f"tillworks {name}")
+    if single_line := arguments.pop("single_line"):
+        spark.conf.set(SINGLE_LINE_TABLES, ",".join(single_line))
     try:
         if "model" in arguments:
             arguments["model"] = SegmentModel.load(spark, arguments["model"])
@@ -96,6 +120,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s failed: %s", name, error)
         return 1
 
+    if publish and "target" in arguments:
+        store = Store(spark, arguments["target"])
+        in_parallel(spark, store.publish, store.tables())
     if save is None:
         result.show(100, truncate=40)
     elif save.endswith(".csv"):

@@ -1 +1 @@
-"""Reading and writing: CSV exports and reports, stored tables, databases and shared scratch space."""
+"""Reading and writing: CSV exports and reports, stored tables and shared scratch space."""
