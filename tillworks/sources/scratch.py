@@ -7,8 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import default_settings
 from tillworks.sources.files import OwnFolder
 
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, str] = {}
 
 
@@ -42,13 +45,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute ``df`` once and continue from a Parquet copy of it.
 
     Unlike a cache, the copy survives the loss of executors and needs no release. Unlike a checkpoint, it
-    can be read column by column, and its true size decides whether Spark broadcasts it.
+    can be read column by column, and its true size decides whether Spark broadcasts it. ``release_shuffles``
+    has Spark free the shuffle files behind the copy at once, instead of at some later garbage collection.
     """
-    return _copy(df, scratch_path(df.sparkSession, "rows"))
+    with default_settings(df.sparkSession, _PROMPT_CLEANUP if release_shuffles else {}):
+        return _copy(df, scratch_path(df.sparkSession, "rows"))
 
 
 @contextmanager

@@ -1,14 +1,13 @@
 """Reading a table as a stream, and writing its batches to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schema import TableSpec
-from tillworks.session import shuffle_partitions
+from tillworks.session import default_settings, shuffle_partitions
 from tillworks.sources.local import local_frame
 from tillworks.sources.store import Draft, Store
 
@@ -51,19 +50,6 @@ def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return laned.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of ``settings`` that the session has not set itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def follow(
     stream: DataFrame, store: Store, table: str, apply: Callable[[Draft, DataFrame], object], pace: Pace
 ) -> DataFrame:
@@ -85,7 +71,7 @@ def follow(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit_once).trigger(**trigger)
-    with _default_settings(store.spark, _STATE_ON_DISK):
+    with default_settings(store.spark, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=f"{store.path}/_checkpoints/{table}")
     try:
         query.awaitTermination()
