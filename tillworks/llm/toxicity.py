@@ -29,7 +29,7 @@ _FILTER_BITS = 19
 _MIN_RATIO = 1.0
 
 # A task sends on its n-gram counts whenever it holds about this many.
-_COUNTS_HELD = 2_000_000
+_COUNTS_HELD = 1_000_000
 
 
 def _word_grams(words: pa.Array, known: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
