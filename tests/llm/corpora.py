@@ -1,6 +1,7 @@
 """Small made-up corpora, with the odd rows that real ones have."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -24,6 +25,13 @@ ODD_ROWS = [
     (2**63 - 1, "THE  smallest\nid"),
 ]
 
+# The base rules for secrets: kind, pattern, and the least length of one of its groups.
+PLAIN_RULES = [
+    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20),
+    ("hex", r"[0-9a-f]+", 0, 24),
+]
+
 
 def prose(draw: random.Random, count: int) -> list[str]:
     """``count`` invented words."""
@@ -47,10 +55,24 @@ def documents(spark, rows):
 def with_clashing_columns(docs):
     """``docs`` with extra columns that are named like the operators' results and working columns."""
     names = "block row_key note node label score n_words spans items licenses secrets key epoch count gram a.b".split()
-    return docs.select("*", *(F.lit("mine").alias(name) for name in names), F.create_map(F.lit("text"), "text").alias("map"))
+    return docs.withColumns(dict.fromkeys(names, F.lit("mine")) | {"map": F.create_map(F.lit("text"), "text")})
+
+
+def plain_rule_matches(text: str) -> list[tuple[str, int, int]]:
+    """The kind, start and end of each match of ``PLAIN_RULES`` that is long enough."""
+    return [
+        (kind, *match.span())
+        for kind, pattern, group, least in PLAIN_RULES
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    ]
+
+
+def places_in(spans) -> list[int]:
+    """Every place that the half-open ``spans`` cover."""
+    return [place for span in spans for place in range(*span)]
 
 
-def same_rows(found, expected) -> bool:
-    """Whether two collections of rows are equal but for their order."""
+def assert_same(found, expected) -> None:
+    """Two collections of rows are equal but for their order."""
     assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, expected), key=repr)
-    return True

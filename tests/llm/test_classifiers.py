@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_same, documents, prose, with_clashing_columns
 from tillworks.llm.quality import score_quality, train_quality
 from tillworks.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tillworks.llm.training import labelled_examples
@@ -51,7 +51,8 @@ def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, toxicity):
     docs = with_clashing_columns(documents(spark, corpus(abusive)[400:] + ODD_ROWS))
     kept = drop_toxic(docs, toxicity)
     assert kept.dtypes == docs.dtypes
-    assert same_rows(kept.select("doc_id", "text").collect(), [row for row in corpus(abusive)[400:] if row[0] % 5] + ODD_ROWS)
+    clean = [row for row in corpus(abusive)[400:] if row[0] % 5]
+    assert_same(kept.select("doc_id", "text").collect(), clean + ODD_ROWS)
 
 
 def test_new_spellings_at_the_end_of_a_very_long_text_are_caught(toxicity):
@@ -94,5 +95,5 @@ def test_training_without_examples_or_with_one_class(spark, train):
 def test_examples_leave_out_null_and_conflicting_labels_and_keep_their_bound(spark):
     labels = [(9001, 1), (9002, None), (None, 1), (9004, 0), (9004, 1), (9005, 0), (9005, 0), (9007, 7)]
     docs, labels = documents(spark, ODD_ROWS), labels_table(spark, labels, "y")
-    assert same_rows(labelled_examples(docs, labels, "y", 10).collect(), [(9001, "", 1), (*ODD_ROWS[6], 0)])
+    assert_same(labelled_examples(docs, labels, "y", 10).collect(), [(9001, "", 1), (*ODD_ROWS[6], 0)])
     assert labelled_examples(docs, labels, "y", 1).count() == 1

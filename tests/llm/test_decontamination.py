@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_same, documents, places_in, prose, with_clashing_columns
 from tillworks.llm.decontamination import decontaminate, find_contamination
 from tillworks.llm.suffix_automaton import SuffixAutomaton
 from tillworks.sources.local import local_frame
@@ -56,8 +56,8 @@ def test_hits_and_items_match_a_table_of_all_windows(spark, coverage, automaton_
 
     docs = with_clashing_columns(documents(spark, rows))
     found = find_contamination(docs, items_table(spark, items), min_coverage=coverage, automaton_bytes=automaton_bytes)
-    found = [(r.doc_id, r.n_words, r.n_hit, [at for span in r.spans for at in range(*span)], r["items"]) for r in found.collect()]
-    assert same_rows(found, by_window_table(rows, items, coverage))
+    found = [(row.doc_id, row.n_words, row.n_hit, places_in(row.spans), row["items"]) for row in found.collect()]
+    assert_same(found, by_window_table(rows, items, coverage))
 
 
 def test_spans_are_cut_and_mostly_copied_documents_go(spark):
@@ -67,13 +67,13 @@ def test_spans_are_cut_and_mostly_copied_documents_go(spark):
     cleaned = decontaminate(docs, items_table(spark, [(7, QUESTION)]))
     assert cleaned.dtypes == docs.dtypes
     expected = [(1, f"{padding}(…?) ende", 109)] + [(*row, -1) for row in ODD_ROWS]
-    assert same_rows(cleaned.select("doc_id", "text", "n_chars").collect(), expected)
+    assert_same(cleaned.select("doc_id", "text", "n_chars").collect(), expected)
 
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items_table(spark, [(7, QUESTION)])).collect() == []
     found = find_contamination(documents(spark, ODD_ROWS), items_table(spark, []))
-    assert same_rows(found.select("doc_id", "clean_text", "n_hit").collect(), [(*row, 0) for row in ODD_ROWS])
+    assert_same(found.select("doc_id", "clean_text", "n_hit").collect(), [(*row, 0) for row in ODD_ROWS])
 
 
 @settings(deadline=None, database=None)

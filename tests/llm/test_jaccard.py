@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_same, documents, edited, prose, with_clashing_columns
 from tillworks.llm.components import roots
 from tillworks.llm.jaccard import drop_near_duplicates, jaccard_join
 from tillworks.llm.set_trie import SetTrie
@@ -20,10 +20,12 @@ def by_all_pairs(rows, size=5, threshold=Fraction(3, 4)):
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[at : at + size]) for at in range(max(1, len(words) - size + 1))} - {()})
     present = [row for row, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[row]]
-    links = {
-        a: [b for b in present if a != b and (both := len(sets[a] & sets[b])) >= threshold * (len(sets[a]) + len(sets[b]) - both)]
-        for a in present
-    }
+
+    def similar(a, b):
+        both = len(a & b)
+        return both >= threshold * (len(a) + len(b) - both)
+
+    links = {a: [b for b in present if a != b and similar(sets[a], sets[b])] for a in present}
     for row, (doc_id, _) in enumerate(rows):
         members, frontier = set(), {row}
         while frontier:
@@ -48,25 +50,25 @@ def rows():
 
 def test_links_and_components_match_all_pairs(spark, rows):
     found = jaccard_join(with_clashing_columns(documents(spark, rows)), cell_size=16)
-    assert same_rows(found.collect(), by_all_pairs(rows))
+    assert_same(found.collect(), by_all_pairs(rows))
 
 
 def test_skipping_connected_pairs_gives_the_same_components(spark, rows, as_if_large):
     found = jaccard_join(documents(spark, rows), count_links=False, cell_size=8)
-    assert same_rows(found.collect(), [row[:4] for row in by_all_pairs(rows)])
+    assert_same(found.collect(), [row[:4] for row in by_all_pairs(rows)])
 
 
 def test_a_similarity_equal_to_the_threshold_links(spark):
     rows = [(1, "a b c d"), (2, "c b A e"), (3, "a b x y")]
     found = jaccard_join(documents(spark, rows), shingle_words=1, similarity=0.6)
-    assert same_rows(found.collect(), [(1, 4, 1, 2, 1), (2, 4, 1, 2, 1), (3, 4, 3, 1, 0)])
+    assert_same(found.collect(), [(1, 4, 1, 2, 1), (2, 4, 1, 2, 1), (3, 4, 3, 1, 0)])
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert same_rows(kept.select("doc_id", "text").collect(), set(ODD_ROWS[:-1]))
+    assert_same(kept.select("doc_id", "text").collect(), set(ODD_ROWS[:-1]))
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -84,4 +86,4 @@ def test_the_prefix_tree_finds_exactly_the_similar_sets(sets, tenths):
 def test_a_long_shuffled_path_is_one_component(spark):
     path = random.Random(2).sample(range(40), 40)
     links = local_frame(spark, [*zip(path, path[1:]), (101, 100), (100, 101), (102, 102)], "a long, b long")
-    assert same_rows(roots(links).collect(), [(node, 0) for node in range(1, 40)] + [(101, 100)])
+    assert_same(roots(links).collect(), [(node, 0) for node in range(1, 40)] + [(101, 100)])

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, documents, prose, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_same, documents, prose, with_clashing_columns
 from tillworks.llm.license_texts import NOTICES, Template
 from tillworks.llm.licenses import find_licenses
 
@@ -19,11 +19,13 @@ def test_exact_templates_are_found_at_every_place(spark, as_if_large):
     texts += texts[:5]
     templates = [Template(" ".join(phrase), "-".join(phrase), exact=True) for phrase in phrases]
     docs = documents(spark, [(doc_id, ",\n".join(words).upper()) for doc_id, words in texts])
-    expected = [
-        (doc_id, [(" ".join(p), at, at + len(p)) for at in range(len(words)) for p in phrases if words[at : at + len(p)] == p])
-        for doc_id, words in texts
-    ]
-    assert same_rows(matches(with_clashing_columns(docs), templates=templates), expected)
+
+    def places(words):
+        spans = [(phrase, at, at + len(phrase)) for at in range(len(words)) for phrase in phrases]
+        return [(" ".join(phrase), start, end) for phrase, start, end in spans if words[start:end] == phrase]
+
+    expected = [(doc_id, places(words)) for doc_id, words in texts]
+    assert_same(matches(with_clashing_columns(docs), templates=templates), expected)
 
 
 def test_an_edited_notice_is_one_span_but_fragments_and_reorderings_are_none(spark):
@@ -35,11 +37,13 @@ def test_an_edited_notice_is_one_span_but_fragments_and_reorderings_are_none(spa
     texts = [filler + changed, words[:15], swapped, words + words]
     found = dict(matches(documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])))
     size = len(words)
-    assert found == {0: [("bsd", 100_000, 100_002 + size)], 1: [], 2: [], 3: [("bsd", 0, size), ("bsd", size, 2 * size)]}
+    assert found[0] == [("bsd", 100_000, 100_002 + size)]
+    assert found[1] == found[2] == []
+    assert found[3] == [("bsd", 0, size), ("bsd", size, 2 * size)]
 
 
 def test_odd_rows_and_an_empty_table_have_no_licenses(spark):
-    assert same_rows(matches(documents(spark, ODD_ROWS)), [(doc_id, []) for doc_id, _ in ODD_ROWS])
+    assert_same(matches(documents(spark, ODD_ROWS)), [(doc_id, []) for doc_id, _ in ODD_ROWS])
     assert matches(documents(spark, [])) == []
 
 

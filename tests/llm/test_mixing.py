@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_same, with_clashing_columns
 from tillworks.llm.mixing import Mixture, mix_sources, source_weights
 from tillworks.sources.local import local_frame
 
@@ -48,14 +48,14 @@ def test_budgets_are_filled_within_the_repetition_limit(docs, as_if_large):
         assert len({row.position for row in own if row.epoch == 0}) <= math.ceil(math.sqrt(plan.documents))
 
     again = mix_sources(docs.repartition(5), mixture).select("doc_id", "epoch", "position")
-    assert same_rows(again.collect(), [(row.doc_id, row.epoch, row.position) for row in rows])
+    assert_same(again.collect(), [(row.doc_id, row.epoch, row.position) for row in rows])
     assert not any(name in mix._jdf.queryExecution().toString() for name in ("Python", "Pandas", "Arrow"))
 
 
 def test_the_natural_mix_of_odd_rows_is_each_row_once(spark):
     rows = [(doc_id, text, None) for doc_id, text in ODD_ROWS] + [(1, "long " * 200_000, "books")]
     mix = mix_sources(sourced(spark, rows), Mixture(entropy=0, budget=1)).drop("position")
-    assert same_rows(mix.collect(), [(*row, len((row[1] or "").encode().split()), 0) for row in rows])
+    assert_same(mix.collect(), [(*row, len((row[1] or "").encode().split()), 0) for row in rows])
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -8,7 +8,8 @@ from tillworks.sources.local import local_frame
 
 
 def vectors_table(spark, rows):
-    return local_frame(spark, rows, "vec_id long, embedding array<double>").selectExpr("*", "'x' AS shard", "'x' AS score")
+    table = local_frame(spark, rows, "vec_id long, embedding array<double>")
+    return table.selectExpr("*", "'x' AS shard", "'x' AS score")
 
 
 def test_recall_against_brute_force_beside_a_crowd_of_copies(spark):
@@ -29,12 +30,13 @@ def test_recall_against_brute_force_beside_a_crowd_of_copies(spark):
     assert index.shard_count == 3 and share >= 0.95
     assert recall(index, queries) == pytest.approx(share)
     assert [row.rank for row in found] == [1, 2, 3, 4, 5] * 90
-    assert [row.score for row in found] == pytest.approx([unit[row.query_id] @ unit[row.vec_id] for row in found], abs=1e-14)
+    cosines = [unit[row.query_id] @ unit[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(cosines, abs=1e-14)
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (4, [3e200, 4e200]), (4, [0.0, 1.0]), (3, [2.0, 0.0]), (2, [1e-200, 0.0]), (2, [1e-200, 0.0])]
+    rows = [(0, [1.0, 0.0]), (4, [3e200, 4e200]), (4, [0.0, 1.0]), (3, [2.0, 0.0])] + [(2, [1e-200, 0.0])] * 2
     rows += [(5, [-1.0, 0.0]), (6, [1.0, 0.0, 0.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     table = vectors_table(spark, rows)
     found = search(build_index(table), table.where("vec_id = 0 OR vec_id > 5")).orderBy("rank").collect()

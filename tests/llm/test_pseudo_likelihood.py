@@ -19,7 +19,8 @@ def counting(start, length):
 def model(spark):
     rows = [(number, " ".join(counting(number, 200))) for number in range(600)]
     rows += [(1_000 + number, " ".join(f"rare{at}" for at in range(0, 3_000, number + 1))) for number in range(3)]
-    return train_masked_model(with_clashing_columns(documents(spark, rows + ODD_ROWS)), mask_rate=1.0, broadcast_words=0)
+    docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
+    return train_masked_model(docs, mask_rate=1.0, broadcast_words=0)
 
 
 def scores(spark, model, texts):
@@ -70,7 +71,8 @@ def test_context_has_both_sides_but_neither_the_word_nor_other_texts(weights):
 
 def test_probabilities_add_up_to_one(weights):
     around = np.tile([5, 60, 700, 2], (network.SYMBOLS, 1))
-    assert np.exp(network.log_probabilities(weights, around, np.arange(network.SYMBOLS))).sum() == pytest.approx(1, abs=1e-5)
+    probabilities = np.exp(network.log_probabilities(weights, around, np.arange(network.SYMBOLS)))
+    assert probabilities.sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_gradient_matches_finite_differences(weights):

@@ -5,10 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, assert_same, documents, edited, places_in, prose, with_clashing_columns
 from tillworks.llm.lempel_ziv import ReferenceBlock
 from tillworks.llm.substrings import remove_repeated_passages
 
+AGED_PASSAGE = st.tuples(st.integers(0, 3), st.lists(st.integers(0, 2), min_size=1, max_size=12))
+
 
 def repeated_places(documents, size):
     """For each (id, words), the places covered by a window that a smaller id also has."""
@@ -28,7 +30,8 @@ def rows():
     texts = [long, edited(draw, long, 900), ["la"] * 50, ["la"] * 13, ["la"] * 12, ["la", "li"] * 20, ["li", "la"] * 9]
     for _ in range(120):
         starts = draw.choices(range(280), k=draw.randint(0, 4))
-        texts.append([word for at in starts for word in pool[at : at + draw.randint(5, 30)] + prose(draw, draw.randint(0, 3))])
+        stretches = (pool[at : at + draw.randint(5, 30)] + prose(draw, draw.randint(0, 3)) for at in starts)
+        texts.append([word for stretch in stretches for word in stretch])
     draw.shuffle(texts)
     return [(number, draw.choice([" ", "\n", " \t"]).join(words)) for number, words in enumerate(texts)] + ODD_ROWS
 
@@ -36,13 +39,13 @@ def rows():
 @pytest.mark.parametrize("size, crowded", [(13, 2_000), (13, 4), (4, 10), (1, 2_000)])
 def test_removal_matches_a_table_of_all_windows(spark, rows, size, crowded):
     split = [(doc_id, (text or "").encode().split()) for doc_id, text in rows]
-    expected = [
-        (doc_id, len(words), len(gone), sorted(gone), b" ".join(w for at, w in enumerate(words) if at not in gone).decode())
-        for (doc_id, words), gone in zip(split, repeated_places(split, size))
-    ]
+    expected = []
+    for (doc_id, words), gone in zip(split, repeated_places(split, size)):
+        kept = b" ".join(word for at, word in enumerate(words) if at not in gone)
+        expected.append((doc_id, len(words), len(gone), sorted(gone), kept.decode()))
     found = remove_repeated_passages(with_clashing_columns(documents(spark, rows)), size, crowded).collect()
-    spelled_out = [(*row[:3], [at for span in row.spans for at in range(*span)], row.kept_text) for row in found]
-    assert same_rows(spelled_out, expected)
+    spelled_out = [(*row[:3], places_in(row.spans), row.kept_text) for row in found]
+    assert_same(spelled_out, expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -56,10 +59,11 @@ def test_a_repeat_that_the_greedy_parse_cuts_in_two_is_found():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.lists(st.integers(0, 2), min_size=1, max_size=12)), min_size=1), st.integers(1, 5))
+@given(st.lists(AGED_PASSAGE, min_size=1), st.integers(1, 5))
 def test_factors_and_boundary_checks_cover_exactly_the_repeated_windows(passages, size):
     ages, lengths = np.array([(age, len(words)) for age, words in passages]).T
     covered = [set() for _ in passages]
-    for passage, start, length in zip(*ReferenceBlock(np.concatenate([w for _, w in passages]), lengths, ages).repeats(size)):
+    block = ReferenceBlock(np.concatenate([words for _, words in passages]), lengths, ages)
+    for passage, start, length in zip(*block.repeats(size)):
         covered[passage].update(range(start, start + length))
     assert covered == list(repeated_places(passages, size))

@@ -19,6 +19,7 @@ from tillworks.llm.documents import row_key, whole_text
 
 BLOCK_BYTES = 3 * 2**20
 _BLOCKS_PER_COUNTER = 3
+_REPORT = "counter long, block long, upper binary, lower binary, counts binary"
 
 # Fingerprints are counted by their upper 48 bits. Two that agree there are counted together, so a count is never low.
 _DROPPED_BITS = np.uint64(16)
@@ -57,7 +58,7 @@ class Blocks:
                 }
             )
 
-        reports = self._grouped.applyInArrow(report, "counter long, block long, upper binary, lower binary, counts binary")
+        reports = self._grouped.applyInArrow(report, _REPORT)
         return reports.groupBy("counter").applyInArrow(_reply, "block long, keys binary, totals binary")
 
     def receive(self, messages: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], ddl: str) -> DataFrame:

@@ -43,7 +43,7 @@ def frames(
     A long string gets as many rows as it takes to show all of it. Context stops at the ends of its text.
     """
     counts = (-(-(ends - starts) // _BODY)).clip(1)
-    starts, ends, text_starts, text_ends = (np.repeat(at, counts)[:, None] for at in (starts, ends, text_starts, text_ends))
+    starts, ends, text_starts, text_ends = np.repeat([starts, ends, text_starts, text_ends], counts, axis=1)[:, :, None]
     first = np.minimum(starts + _BODY * ranges(0, counts)[:, None], np.maximum(starts, ends - _BODY))
     places = first - CONTEXT + np.arange(_FRAME)
     visible = (places >= text_starts) & (places < np.minimum(text_ends, ends + CONTEXT))

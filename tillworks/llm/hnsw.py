@@ -79,11 +79,11 @@ class Graph:
             reached = layer[nodes[active, nearest]]
             fresh = unseen[active[:, None], reached]
             unseen[active[:, None], reached] = False
-            additions = (nearness, self._nearness(queries[active], reached, fresh)), (nodes, reached), (unexpanded, fresh)
-            pools = [np.hstack([held[active], added]) for held, added in additions]
+            beam, arrivals = (nearness, nodes, unexpanded), self._nearness(queries[active], reached, fresh)
+            pools = [np.hstack([held[active], new]) for held, new in zip(beam, (arrivals, reached, fresh))]
             kept = np.argpartition(-pools[0], breadth - 1, axis=1)[:, :breadth]
             kept += each[: len(active), None] * pools[0].shape[1]
-            for (held, _), pool in zip(additions, pools):
+            for held, pool in zip(beam, pools):
                 held[active] = pool.take(kept)
         return _best(nodes, nearness, breadth)
 

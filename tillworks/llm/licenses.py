@@ -6,6 +6,7 @@ diagonal, and each inserted or dropped word moves the rest to a neighbouring one
 with enough votes are then verified by aligning their words with the template's.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import constant
 from tillworks.llm.arrays import owners_of, ranges, to_lists
 from tillworks.llm.documents import chunks, row_key, spare_name, whole_text, with_note, with_results
 from tillworks.llm.license_texts import TEMPLATES, Template
@@ -57,9 +59,9 @@ def _document_grams(docs: DataFrame, sizes: set[int]) -> DataFrame:
     return rolled.select("row_key", F.posexplode("grams").alias("place", "gram"))
 
 
-def _candidates(votes: DataFrame, rules: Sequence[tuple[int, int, float]]) -> DataFrame:
+def _candidates(votes: DataFrame, rules: Sequence[tuple[int, int, int]]) -> DataFrame:
     """The spans with enough votes, given each template's k-gram size, allowed drift and votes needed."""
-    size, drift, needed = (F.lit(list(values))[F.col("template")] for values in zip(*rules))
+    size, drift, needed = (constant(values, "array<int>")[F.col("template")] for values in zip(*rules))
     diagonals = votes.groupBy("row_key", "template", (F.col("place") - F.col("offset")).alias("diagonal")).agg(
         F.count_distinct("place").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
     )
@@ -67,14 +69,16 @@ def _candidates(votes: DataFrame, rules: Sequence[tuple[int, int, float]]) -> Da
     opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > drift, F.lit(True))
     bands = diagonals.withColumn("band", F.count_if(opens).over(along)).groupBy("row_key", "template", "band")
     spans = bands.agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"))
-    return spans.where(F.col("votes") >= needed).select("row_key", "template", "start", (F.col("last") + size).alias("end"))
+    spans = spans.where(F.col("votes") >= needed)
+    return spans.select("row_key", F.struct("start", "template", (F.col("last") + size).alias("end")).alias("span"))
 
 
 def _align(span: list[str], template: list[str]) -> float:
     """The share of the template's words that the span has in the same order."""
     if span == template:
         return 1.0
-    return sum(run.size for run in SequenceMatcher(None, span, template, autojunk=False).get_matching_blocks()) / len(template)
+    runs = SequenceMatcher(None, span, template, autojunk=False).get_matching_blocks()
+    return sum(run.size for run in runs) / len(template)
 
 
 def _verify(templates: Sequence[tuple[str, list[str], float]], texts: pa.Array, candidates: pa.Array) -> dict:
@@ -116,13 +120,13 @@ def find_licenses(
     rules, wordings = [], []
     for template, size, wording in zip(templates, sizes.tolist(), to_lists(words.bounds, words.strings()).to_pylist()):
         drift, votes, score = (0, 1.0, 1.0) if template.exact else (max_drift, min_votes, min_score)
-        rules.append((size, min(drift, len(wording) // 2), votes * (len(wording) - size + 1)))
+        rules.append((size, min(drift, len(wording) // 2), math.ceil(votes * (len(wording) - size + 1))))
         wordings.append((template.label, wording, score))
 
     grams, places = _document_grams(docs, set(sizes.tolist())), _template_grams(docs.sparkSession, words, sizes)
     fits = len(words.starts) <= _BROADCAST_GRAMS
     spans = _candidates(grams.join(F.broadcast(places), "gram") if fits else lookup(grams, places, "gram"), rules)
-    notes = spans.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("start", "template", "end"))).alias("note"))
+    notes = spans.groupBy("row_key").agg(F.array_sort(F.collect_list("span")).alias("note"))
     name = spare_name()
     noted = with_note(docs, materialize(notes), name)
     return with_results(noted, partial(_verify, wordings), _RESULTS, F.col(name)).drop(name)

@@ -55,7 +55,8 @@ def _draw(seed: int) -> Column:
 
 def _place(draw: Column, blocks: Column, epoch: Column, seed: int) -> Column:
     """Where a document stands in one epoch of its source: its block's turn, then its own draw."""
-    return F.struct(F.xxhash64(F.lit(seed), _source_key(), epoch, F.pmod(draw, blocks)).alias("turn"), draw.alias("draw"))
+    turn = F.xxhash64(F.lit(seed), _source_key(), epoch, F.pmod(draw, blocks))
+    return F.struct(turn.alias("turn"), draw.alias("draw"))
 
 
 def _exponent(sources: DataFrame, mixture: Mixture) -> float:
@@ -63,7 +64,7 @@ def _exponent(sources: DataFrame, mixture: Mixture) -> float:
     low, high, steps = 0.0, 1.0, 2**_HALVINGS_PER_PASS
     for _ in range(_PASSES):
         exponent = low + (high - low) * F.col("step") / steps
-        tried = sources.where("tokens > 0").select("tokens", F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("step"))
+        tried = sources.where("tokens > 0").withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         tried = tried.select("tokens", exponent.alias("exponent"), F.pow("tokens", exponent).alias("power"))
         entropy = F.log(F.sum("power")) - F.sum(F.col("power") * F.log("power")) / F.sum("power")
         epochs = mixture.budget * F.sum("tokens") * F.max(F.col("power") / F.col("tokens")) / F.sum("power")
@@ -99,7 +100,7 @@ def _weights(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def source_weights(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """For each ``source``: ``documents``, ``tokens``, their ``share``, the ``exponent``, ``weight`` and token ``budget``."""
+    """Per ``source``: ``documents``, ``tokens``, ``share``, the ``exponent``, ``weight`` and token ``budget``."""
     return _weights(_sizes(docs, mixture.seed), mixture)
 
 
@@ -129,7 +130,8 @@ def _schedule(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     within = lookup(placed.drop("left"), last_blocks, "key").where("turn = last_turn")
     stops = _first_beyond(within, "draw").drop("left").join(last_blocks.drop("left"), "key")
     stop = F.struct(F.col("last_turn").alias("turn"), "draw").alias("stop")
-    return materialize(plans.join(stops, "key").select("key", F.struct("blocks", "whole_epochs", "epochs", stop).alias("plan")))
+    plan = F.struct("blocks", "whole_epochs", "epochs", stop).alias("plan")
+    return materialize(plans.join(stops, "key").select("key", plan))
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:

@@ -6,7 +6,7 @@ neighbours. Repeated rows count once, and an id with several vectors counts by i
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,9 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 _QUERIES_PER_TASK = 4_096
 _QUERIES_AT_ONCE = 256
 
+# Gives the nodes of a graph that are worth scoring for each of some unit vectors.
+_NearNodes = Callable[[Graph, np.ndarray], Sequence[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Index:
@@ -81,9 +84,7 @@ def build_index(vectors: DataFrame, shard_size: int = 8_192, degree: int = 16, b
     return Index(materialize(shards), count)
 
 
-def _search_shard(
-    shards: pa.Table, queries: pa.Table, k: int, near_nodes: Callable[[Graph, np.ndarray], np.ndarray]
-) -> pa.Table:
+def _search_shard(shards: pa.Table, queries: pa.Table, k: int, near_nodes: _NearNodes) -> pa.Table:
     """Each query's best rows among its ``near_nodes``, scored in double precision."""
     found = [_FOUND.empty_table()]
     for shard in shards.to_pylist():
@@ -112,7 +113,7 @@ def _every(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
-def _merge(index: Index, queries: DataFrame, k: int, near_nodes: Callable[[Graph, np.ndarray], np.ndarray]) -> DataFrame:
+def _merge(index: Index, queries: DataFrame, k: int, near_nodes: _NearNodes) -> DataFrame:
     """Let every block of queries meet every shard in a task of its own, and keep each query's best."""
     queries = _usable(queries)
     blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_TASK))

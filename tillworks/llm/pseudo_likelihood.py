@@ -47,7 +47,8 @@ class Vocabulary:
         words = Words.split(texts, ALPHANUMERIC, fold_case=True)
         hashes = words.hashes().view(np.int64)
         ranks = self.common.get_indexer(hashes)
-        symbols = np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, _OWN_SYMBOLS + (hashes & (_SHARED_SYMBOLS - 1)))
+        shared = _OWN_SYMBOLS + (hashes & (_SHARED_SYMBOLS - 1))
+        symbols = np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, shared)
         return words.counts, hashes, ranks, symbols
 
 

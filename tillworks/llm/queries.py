@@ -92,7 +92,8 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """A training schedule with flatter source shares: one row for each time that a document is read."""
-    return mix_sources(read_table(spark, source, "documents")).select("doc_id", "source", "n_tokens", "epoch", "position")
+    mix = mix_sources(read_table(spark, source, "documents"))
+    return mix.select("doc_id", "source", "n_tokens", "epoch", "position")
 
 
 def license_scan(spark: SparkSession, source: str) -> DataFrame:

@@ -101,7 +101,7 @@ def _send(block: pa.Table, messages: pa.Table, min_words: int, crowded: int, ref
             "row": rows["row"],
             "start": (starts - cut.words.bounds[texts]).astype(np.int32),
             "length": lengths.astype(np.int32),
-            "reference": np.where(settled, rows["block"].to_numpy(), (anchors % np.uint64(references)).astype(np.int64)),
+            "reference": np.where(settled, rows["block"].to_numpy(), anchors.view(np.int64) % references),
             "doc_id": rows["doc_id"],
             "passage": passages.take(pa.array(np.arange(len(starts)), mask=settled)),
         }

@@ -36,7 +36,7 @@ class SuffixAutomaton:
         return added
 
     def _direct_successor(self, state: int, token: int) -> int:
-        """The state whose longest stretch is that of ``state`` plus ``token``, split off from a longer one if need be."""
+        """The state whose longest stretch is that of ``state`` plus ``token``; it may have to be split off."""
         target = self.moves[state][token]
         if self.longest[target] == self.longest[state] + 1:
             return target

@@ -84,7 +84,7 @@ def _gram_counts(texts: pa.Array, known: pd.Index | None = None) -> tuple[_Count
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that matter, their rates in clean text, their log-count ratios, and the linear model."""
+    """The hashes of the telling n-grams, their rates in clean text, their log-count ratios, and the linear model."""
 
     grams: pd.Index
     clean_rates: np.ndarray
@@ -101,7 +101,8 @@ class ToxicityModel:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def added_up(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by("gram", use_threads=False).aggregate([("toxic", "sum"), ("all", "sum")])
+        by_gram = pa.concat_tables(tables).group_by("gram", use_threads=False)
+        sums = by_gram.aggregate([("toxic", "sum"), ("all", "sum")])
         return sums.rename_columns({"toxic_sum": "toxic", "all_sum": "all"})
 
     held = []

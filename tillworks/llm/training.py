@@ -24,12 +24,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
-    """Stored rows of ``doc_id``, ``text`` and ``label`` for up to ``max_examples`` ids whose ``labels[column]`` is 0 or 1.
+    """Stored ``doc_id``, ``text`` and ``label`` of up to ``max_examples`` ids whose ``labels[column]`` is 0 or 1.
 
     Ids are chosen by hash, and that bounded list is broadcast. Null labels and ids are ignored, repeated rows
     count once, and an id that has both labels is left out.
     """
-    valid = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    valid = labels.select("doc_id", F.col(column).cast("int").alias("label")).dropna().where("label IN (0, 1)")
     agreed = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
     chosen = repeatable_sample(agreed.where("label = highest").drop("highest"), "doc_id", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -99,7 +99,9 @@ def add_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.bincount(places.ravel(), values.ravel(), count * width).reshape(count, width)
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int = 200) -> np.ndarray:
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int = 200
+) -> np.ndarray:
     """The minimum of a smooth convex ``objective``, which returns its value and gradient, by L-BFGS from zero."""
     point, history = np.zeros(size), []
     value, gradient = objective(point)
