@@ -98,7 +98,11 @@ def test_sales_cube(spark, shop):
 
 
 def test_seller_scorecard(spark, shop):
-    expected = [("s1", 3, 4, Decimal(166), 1, 3.25), ("s2", 2, 2, Decimal(3), 0, 2.0), ("idle", 0, 0, Decimal(0), 0, None)]
+    expected = [
+        ("s1", 3, 4, Decimal(166), 1, 3.25),
+        ("s2", 2, 2, Decimal(3), 0, 2.0),
+        ("idle", 0, 0, Decimal(0), 0, None),
+    ]
     assert_rows(fulfilment.seller_scorecard(spark, shop), expected)
 
 
@@ -137,7 +141,11 @@ def test_anomaly_summary(spark, shop):
 
 
 def test_zip_prefix_coverage(spark, shop):
-    expected = [("01037", 2, 1, 5, 2, -10.5, -41.5), ("1037", 1, 0, 1, 0, None, None), ("999999", 0, 1, 0, 0, None, None)]
+    expected = [
+        ("01037", 2, 1, 5, 2, -10.5, -41.5),
+        ("1037", 1, 0, 1, 0, None, None),
+        ("999999", 0, 1, 0, 0, None, None),
+    ]
     assert_rows(inspection.zip_prefix_coverage(spark, shop), expected)
 
 

@@ -74,7 +74,8 @@ def test_upserts_and_deletes_follow_a_dictionary_through_a_rewrite(store, pairs)
 
 def test_fifty_batches_leave_few_folders_and_spare_what_is_pinned_or_not_their_own(spark, pairs, tmp_path):
     large = spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "0 AS value")
-    earlier_job = Store(spark, str(tmp_path)).draft().replace("keyed", large).replace("log", pairs(("old", -1))).commit()
+    earlier_job = Store(spark, str(tmp_path))
+    earlier_job.draft().replace("keyed", large).replace("log", pairs(("old", -1))).commit()
     store = Store(spark, str(tmp_path), kept_versions=3)
     for batch in range(50):
         row = pairs((f"k{batch % 7}", batch)).coalesce(1)

@@ -87,9 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("source", help="a folder of Parquet tables or CSV exports, or a loaded store")
         command.add_argument("--save", help="write the result to this new .csv or Parquet folder instead of showing it")
-        command.add_argument(
-            "--single-line", nargs="+", metavar="TABLE", help="CSV exports without quoted line breaks, to read in parallel"
-        )
+        command.add_argument("--single-line", nargs="+", help="tables whose CSV exports hold no quoted line breaks")
         for parameter in inspect.signature(job).parameters:
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]

@@ -33,7 +33,8 @@ def _in_lanes(df: DataFrame) -> GroupedData:
 
 def key_cardinalities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact number of non-null rows and an estimate of its distinct values."""
-    lanes = _in_lanes(df).agg(*(record(rows=F.count(name), sketch=_distinct_sketch(name)).alias(name) for name in columns))
+    sketches = (record(rows=F.count(name), sketch=_distinct_sketch(name)).alias(name) for name in columns)
+    lanes = _in_lanes(df).agg(*sketches)
     return lanes.select(
         as_rows(
             record(

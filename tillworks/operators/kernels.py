@@ -37,7 +37,7 @@ def _waiting_times(digests: np.ndarray, salts: np.ndarray) -> np.ndarray:
 def draw_candidates(
     chosen: list, candidates: list, salts: np.ndarray, points: np.ndarray, weights: np.ndarray, digests: np.ndarray
 ) -> Iterator[tuple[int, int, float, float, list[float]]]:
-    """For each candidate centre and salt: their numbers, the cost with that centre, and the luckiest point's luck and place.
+    """Per candidate centre and salt: their numbers, the cost with that centre, the greatest luck, and its point.
 
     A point's luck is its cost over a random waiting time, so the luckiest of all is drawn in proportion to its cost
     however the points are partitioned. Before there are candidates, a point's cost is its weight.

@@ -83,8 +83,8 @@ class KMeans:
         while candidates:
             draws = {run: 2 + int(math.log(runs[run][0])) if tried else 1 for run, tried in candidates.items()}
             salts = {run: randoms[run].integers(2**64, size=count, dtype=np.uint64) for run, count in draws.items()}
-            outcomes = self._try_candidates({run: (chosen[run], tried, salts[run]) for run, tried in candidates.items()})
-            for run, (best, cost, drawn) in outcomes.items():
+            states = {run: (chosen[run], tried, salts[run]) for run, tried in candidates.items()}
+            for run, (best, cost, drawn) in self._try_candidates(states).items():
                 chosen[run] += candidates.pop(run)[best : best + 1]
                 if cost > 0 and len(chosen[run]) < runs[run][0]:
                     candidates[run] = drawn

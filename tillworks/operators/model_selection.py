@@ -19,6 +19,8 @@ SWEEP_SCORES = ("inertia", "silhouette_score", "calinski_harabasz_score", "davie
 # The lowest mean adjusted Rand index that earns each grade; anything less is "Poor".
 STABILITY_LEVELS = {"Excellent": 0.90, "Good": 0.75, "Moderate": 0.50}
 
+Fits = Mapping[tuple[int, int], Centres]
+
 
 def stability_level(mean_rand_index: Column) -> Column:
     """The grade in ``STABILITY_LEVELS`` that a mean adjusted Rand index earns."""
@@ -32,9 +34,7 @@ class Comparison:
     ``silhouettes`` tells how many rows were scored to bring every mean within ``tolerance``.
     """
 
-    def __init__(
-        self, df: DataFrame, features: Sequence[str], key: str, fits: Mapping[tuple[int, int], Centres], tolerance: float
-    ):
+    def __init__(self, df: DataFrame, features: Sequence[str], key: str, fits: Fits, tolerance: float):
         self._features, self._fits = features, fits
         self._labels = {setting: f"cluster_{number}" for number, setting in enumerate(fits)}
         labels = {self._labels[setting]: nearest_centre(features, centres) for setting, centres in fits.items()}

@@ -185,7 +185,7 @@ def estimate_silhouettes(
 def _sums_for_sample(
     clusterings: _Clusterings, sample: DataFrame, shared: Broadcast, features: Sequence[str]
 ) -> DataFrame:
-    """From each partition of the points: every row of the ``shared`` sample with its distance sums over that partition."""
+    """From each partition of the points: every row of the ``shared`` sample with its distance sums there."""
     slots, sums, points = clusterings.slots, clusterings.sums, clusterings.points
     context = sample.sparkSession.sparkContext
 

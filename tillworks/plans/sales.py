@@ -65,7 +65,7 @@ def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def sales_dashboard(
     spark: SparkSession, source: str, target: str | None = None, statuses: Statuses = None
 ) -> DataFrame:
-    """Publish the tables ``sales_total``, ``sales_year`` and ``sales_status`` for the orders with ``statuses`` or all."""
+    """Publish ``sales_total``, ``sales_year`` and ``sales_status``, over the orders with ``statuses`` or all."""
     panels = sales.dashboard_panels(*_order_tables(spark, source, statuses))
     draft = Store(spark, target).draft()
     in_parallel(spark, lambda name: draft.replace(f"sales_{name}", panels[name]), panels)

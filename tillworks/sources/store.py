@@ -238,7 +238,8 @@ class Draft:
         store = self._store
         version = store.version() + 1
         record = store._record(version - 1)
-        record["tables"].update({name: asdict(listing) | {"version": version} for name, listing in self._listings.items()})
+        for name, listing in self._listings.items():
+            record["tables"][name] = asdict(listing) | {"version": version}
         record["notes"].update(self._notes)
         record["pins"].update(self._pins)
         files.create_text(store.spark, store._commit_file(version), json.dumps(record))
