@@ -90,7 +90,8 @@ def test_ranks_equal_a_window_but_a_large_tied_group_spans_tasks(spark, as_if_la
     assert len(ranked.inputFiles()) >= 8
 
 
-def test_quantiles_equal_numpy_on_awkward_groups(spark, as_if_large):
+@pytest.mark.parametrize("max_sorted", [1_000_000, 5])
+def test_quantiles_equal_numpy_on_awkward_groups(spark, as_if_large, max_sorted):
     dice = np.random.default_rng(3)
     groups = {
         "single": [4.0],
@@ -103,7 +104,8 @@ def test_quantiles_equal_numpy_on_awkward_groups(spark, as_if_large):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
     levels = {"least": 0, "p25": 0.25, "median": 0.5, "p99": 0.99, "most": 1}
-    found = exact_quantiles(local_frame(spark, rows, "name string, x double"), "x", levels, by=["name"]).collect()
+    table = local_frame(spark, rows, "name string, x double")
+    found = exact_quantiles(table, "x", levels, by=["name"], max_sorted=max_sorted).collect()
     assert {name: values for name, *values in found} == {
         name: pytest.approx(np.quantile(values, list(levels.values())).tolist(), rel=1e-12, abs=0)
         for name, values in groups.items()

@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` keep all distinct values of a group in one task's memory. Here a
-histogram shows which narrow range of values holds each wanted rank, and only that range is sorted.
+histogram shows which narrow range of values holds each wanted rank, and only that range is sorted. A range
+that is still too full is split again first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,7 @@ from tillworks.sources.scratch import materialize
 # Ranges grow with the values, so no unit or bounds need to be known: the values in one range agree to about
 # one part in 4,096, and all amounts up to a billion make up fewer than 100,000 ranges.
 _RANGES_PER_LOG_UNIT = 4096
+_PARTS_PER_RANGE = 4096
 
 
 class _Quantile:
@@ -42,11 +44,23 @@ def _range_of(value: str) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_LOG_UNIT)
 
 
-def exact_quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def _inside(values: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The distinct ``values`` that lie in ``ranges``, with their own ``rows`` and their range's other columns."""
+    ranges, rows = ranges.drop("rows"), F.sum("rows").alias("rows")
+    if not fits_broadcast(ranges):
+        # The join will shuffle by range, so first combine the rows of a frequent value.
+        values = values.groupBy("group", "range", "value").agg(rows)
+    return values.join(ranges, ["group", "range"]).groupBy(*ranges.columns, "value").agg(rows)
+
+
+def exact_quantiles(
+    df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = (), max_sorted: int = 1_000_000
+) -> DataFrame:
     """Per group of ``by``, a double column for each name in ``probabilities``. Reads ``df`` twice.
 
     Quantile q is interpolated linearly at position q * (n - 1) of the n sorted values (type 7 of Hyndman
-    and Fan, 1996). Nulls are skipped, and a group without values has no row.
+    and Fan, 1996). Nulls are skipped, and a group without values has no row. No task sorts more than
+    ``max_sorted`` values of one range.
     """
     quantiles = {name: _Quantile(probability) for name, probability in probabilities.items()}
     rows = F.sum("rows")
@@ -56,25 +70,30 @@ def exact_quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float
         group, _range_of(value).alias("range"), F.col(value).alias("value"), F.lit(1).alias("rows")
     )
 
-    whole_group = Window.partitionBy("group")
-    wanted_ranges = materialize(
+    def holding_a_rank(ranges: DataFrame) -> DataFrame:
+        return materialize(ranges.where(reduce(or_, (q.holds_lower | q.holds_upper for q in quantiles.values()))))
+
+    def rows_before(part: str, order: str) -> Column:
+        return F.col("before") + rows.over(Window.partitionBy("group", part).orderBy(order)) - F.col("rows")
+
+    number, whole_group = F.col("value").cast("double"), Window.partitionBy("group")
+    extent = rows.alias("rows"), F.min(number).alias("low"), F.max(number).alias("high")
+    wanted = holding_a_rank(
         values.groupBy("group", "range")
-        .agg(rows.alias("rows"))
+        .agg(*extent)
         .withColumn("before", rows.over(whole_group.orderBy("range")) - F.col("rows"))
         .withColumn("total", rows.over(whole_group))
-        .where(reduce(or_, (quantile.holds_lower | quantile.holds_upper for quantile in quantiles.values())))
-        .drop("rows")
     )
-    if not fits_broadcast(wanted_ranges):
-        # The join will shuffle by range, so first combine the rows of a frequent value.
-        values = values.groupBy("group", "range", "value").agg(rows.alias("rows"))
+    while not wanted.where(f"rows > {max_sorted} AND low < high AND NOT isnan(high)").isEmpty():
+        part = F.floor(F.try_divide(number - F.col("low"), F.col("high") - F.col("low")) * _PARTS_PER_RANGE)
+        narrowed = materialize(_inside(values, wanted).withColumn("range", F.struct("before", part.alias("part"))))
+        parts = narrowed.groupBy("group", "range", "before", "total").agg(*extent)
+        wanted = holding_a_rank(parts.withColumn("before", rows_before("before", "range")))
+        values = narrowed.select(*values.columns)
 
-    within_range = Window.partitionBy("group", "range").orderBy("value")
     return (
-        values.join(wanted_ranges, ["group", "range"])
-        .groupBy(*wanted_ranges.columns, "value")
-        .agg(rows.alias("rows"))
-        .withColumn("before", F.col("before") + rows.over(within_range) - F.col("rows"))
+        _inside(values, wanted)
+        .withColumn("before", rows_before("range", "value"))
         .groupBy("group")
         .agg(*(quantile.interpolated().alias(name) for name, quantile in quantiles.items()))
         .select(*(F.col("group")[name].alias(name) for name in by), *quantiles)
