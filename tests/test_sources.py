@@ -16,9 +16,10 @@ from tillworks.plans.inspection import inspect_dataset
 from tillworks.plans.sales import sales_kpis
 from tillworks.session import in_parallel
 from tillworks.sources.csv_files import MALFORMED, read_csv, read_report, write_csv
+from tillworks.sources.files import exists
 from tillworks.sources.local import collect_bounded, local_frame
 from tillworks.sources.reports import Reports
-from tillworks.sources.scratch import materialize, scratch_path
+from tillworks.sources.scratch import materialize, releasing_copies, scratch_path
 from tillworks.sources.shop import Shop, find_exports
 
 # Made-up comments with everything that CSV has to quote or is tempted to trim.
@@ -136,6 +137,14 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(9)).inputFiles())
 
 
+def test_a_step_releases_its_own_copies_and_no_others(spark):
+    copies = [materialize(spark.range(1))]
+    with releasing_copies(spark):
+        copies += in_parallel(spark, materialize, [spark.range(2)])
+    copies.append(materialize(spark.range(3)))
+    assert [exists(spark, copy.inputFiles()[0]) for copy in copies] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = Mock()

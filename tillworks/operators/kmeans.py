@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from tillworks.errors import DataError
 from tillworks.functions.distances import Centres
 from tillworks.operators.kernels import draw_candidates, member_totals, to_matrix
+from tillworks.session import task_count
 from tillworks.sources.scratch import materialize
 
 WEIGHT = "weight"
 _DIGEST = "digest"
 
+# The totals of up to this many tasks are fetched as they are, which saves a shuffle in every pass.
+_TASKS_FETCHED = 64
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -49,6 +53,7 @@ class KMeans:
         self._tolerance = tolerance
         distinct = df.groupBy(*features).agg(F.count("*").cast("double").alias(WEIGHT))
         self._points = materialize(distinct.withColumn(_DIGEST, F.xxhash64(*features)))
+        self._tasks = task_count(self._points)
 
     def fit(
         self, settings: Iterable[tuple[int, int]], starts: int = 10, min_points: int = 1
@@ -144,5 +149,8 @@ class KMeans:
 
         schema = ", ".join(["centre bigint", *(f"{name} double" for name in measures)])
         per_task = self._points.mapInArrow(partition_totals, schema)
-        totals = np.array(sorted(per_task.groupBy("centre").sum(*measures).collect())).T[1:]
+        if self._tasks > _TASKS_FETCHED:
+            per_task = per_task.groupBy("centre").sum(*measures)
+        centre, *sums = to_matrix(per_task.toArrow(), per_task.columns)
+        totals = np.array([np.bincount(centre.astype(int), values) for values in sums])
         return np.split(totals, np.cumsum([centres.shape[1] for centres in runs])[:-1], axis=1)

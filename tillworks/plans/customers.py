@@ -8,6 +8,7 @@ from tillworks.operators import estimates, forecasts, rfm
 from tillworks.operators.features import feature_distribution, fit_scaling
 from tillworks.operators.orders import purchases
 from tillworks.schema import CUSTOMER_RFM
+from tillworks.sources.scratch import releasing_copies
 from tillworks.sources.shop import CURRENT_ORDERS, PURCHASE_HISTORIES, Shop
 from tillworks.sources.store import Store
 
@@ -42,8 +43,9 @@ def read_paying_customers(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_rfm(spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None) -> DataFrame:
     """Replace the table ``customer_rfm``. Later jobs read it when given ``target`` as their source."""
-    values = rfm.customer_rfm(read_purchases(spark, source), as_of)
-    return Store(spark, target).draft().replace(RFM_TABLE, values).commit().read(RFM_TABLE)
+    with releasing_copies(spark):
+        values = rfm.customer_rfm(read_purchases(spark, source), as_of)
+        return Store(spark, target).draft().replace(RFM_TABLE, values).commit().read(RFM_TABLE)
 
 
 def validate_rfm(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:

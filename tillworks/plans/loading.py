@@ -16,7 +16,7 @@ from tillworks.schema import PRODUCTS, REVIEWS, SOURCE_TABLES, TableSpec
 from tillworks.session import in_parallel
 from tillworks.sources.csv_files import read_export
 from tillworks.sources.local import local_frame
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, releasing_copies
 from tillworks.sources.shop import Shop, find_exports
 from tillworks.sources.store import Draft, Store
 
@@ -87,7 +87,8 @@ class Load:
 
     def _try_to_prepare(self, spec: TableSpec) -> Draft | DataError:
         try:
-            return self.prepare(spec)
+            with releasing_copies(self._store.spark):
+                return self.prepare(spec)
         except DataError as error:
             return error
 

@@ -19,6 +19,7 @@ from tillworks.session import at_once, in_parallel
 from tillworks.sources.files import require_free
 from tillworks.sources.local import local_frame
 from tillworks.sources.reports import Reports
+from tillworks.sources.scratch import releasing_copies
 
 CLUSTERS = len(SEGMENTS)
 
@@ -59,7 +60,8 @@ class Segmentation:
         wanted = [(CLUSTERS, seed) for seed in self._seeds] + [(k, settings.seed) for k in self._counts]
         # A silhouette says nothing unless some cluster has two distinct points.
         min_points = max(k for k, _ in wanted) + 1 if sweep or stability else 1
-        self._fits = KMeans(self._features, FEATURES).fit(wanted, settings.starts, min_points)
+        with releasing_copies(rfm.sparkSession):
+            self._fits = KMeans(self._features, FEATURES).fit(wanted, settings.starts, min_points)
         self.model = SegmentModel(scaling, self._fits[CLUSTERS, settings.seed].centres)
 
     def compare(self, reports: Reports) -> Comparison:
@@ -90,7 +92,8 @@ class Segmentation:
         model = self.model.named_after(self._rfm)
         steps = ("frequency_capped", "frequency_log", "monetary_log")
         customers = model.assign(self._rfm).select(*RFM_COLUMNS, *steps, "cluster", "segment")
-        write_segmentation(reports, customers)
+        with releasing_copies(reports.spark):
+            write_segmentation(reports, customers)
         model.save(reports.spark, reports.folder)
         return customers
 
@@ -108,6 +111,7 @@ def segment_customers(
     require_free(spark, reports.path(CUSTOMER_SEGMENTS))
     fitted = Segmentation(segmentable(read_rfm(spark, source)), settings, sweep=True, stability=True)
 
+    @releasing_copies(spark)
     def write_evidence() -> None:
         comparison = fitted.compare(reports)
         in_parallel(spark, lambda write: write(reports, comparison), (fitted.write_sweep, fitted.write_stability))

@@ -22,7 +22,7 @@ from tillworks.session import at_once, in_parallel
 from tillworks.sources import files
 from tillworks.sources.csv_files import read_report
 from tillworks.sources.reports import Reports
-from tillworks.sources.scratch import scratch_path
+from tillworks.sources.scratch import releasing_copies, scratch_path
 from tillworks.sources.shop import Shop
 from tillworks.sources.store import Store
 
@@ -46,7 +46,8 @@ def _stage(spark: SparkSession, output: str, name: str, write: Callable[[Reports
     finished = Reports(spark, f"{output}/{name}")
     if not files.exists(spark, finished.folder):
         attempt = Reports(spark, f"{output}/_{name}-{uuid4().hex}")
-        write(attempt)
+        with releasing_copies(spark):
+            write(attempt)
         files.publish(spark, attempt.folder, finished.folder)
     return finished
 

@@ -11,6 +11,7 @@ from tillworks.session import default_settings
 from tillworks.sources.files import OwnFolder
 
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_FOLDER = "tillworks.stepFolder"
 
 _application_folders: dict[str, str] = {}
 
@@ -52,15 +53,30 @@ def materialize(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
     can be read column by column, and its true size decides whether Spark broadcasts it. ``release_shuffles``
     has Spark free the shuffle files behind the copy at once, instead of at some later garbage collection.
     """
-    with default_settings(df.sparkSession, _PROMPT_CLEANUP if release_shuffles else {}):
-        return _copy(df, scratch_path(df.sparkSession, "rows"))
+    spark = df.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or _application_folder(spark)
+    with default_settings(spark, _PROMPT_CLEANUP if release_shuffles else {}):
+        return _copy(df, f"{folder}/rows-{uuid4().hex}")
 
 
 @contextmanager
-def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the copy goes when the block ends, so an endless stream does not pile them up."""
-    folder = OwnFolder(df.sparkSession, _application_folder(df.sparkSession), "batch")
+def releasing_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, rather than when the application does.
+
+    For steps that store their result elsewhere. It also covers the actions that the block runs ``in_parallel``.
+    """
+    context, folder = spark.sparkContext, OwnFolder(spark, _application_folder(spark), "step")
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    context.setLocalProperty(_STEP_FOLDER, folder.path)
     try:
-        yield _copy(df, f"{folder.path}/rows")
+        yield
     finally:
+        context.setLocalProperty(_STEP_FOLDER, outer)
         folder.remove()
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy goes when the block ends, so an endless stream does not pile them up."""
+    with releasing_copies(df.sparkSession):
+        yield materialize(df)
