@@ -17,7 +17,7 @@ from tillworks.llm.secret_labels import weak_findings
 from tillworks.llm.secret_scan import mask_secrets, train_scanner
 from tillworks.llm.toxicity import drop_toxic, train_toxicity
 from tillworks.session import build_session
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import releasing_copies, scratch_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage as Parquet and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with releasing_copies(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
