@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import assert_same, plain_rule_matches
 from tillworks.llm import queries, queries_sql
+from tillworks.llm.__main__ import main
 
 STATED_IN_SQL = {
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
@@ -77,3 +78,8 @@ def test_classifiers_predict_labels_that_they_cannot_see(spark, sample_data, tmp
     scored = labels.merge(job(spark, str(tmp_path)).toPandas())
     assert scored.held_out.tolist() == held_out.tolist()
     assert (scored.predicted == scored[label])[held_out].mean() >= 0.95
+
+
+def test_the_command_line_writes_a_score_for_every_document(spark, sample_data, texts, tmp_path):
+    main(["language_model_scores", sample_data, f"{tmp_path}/scores"])
+    assert sorted(pd.read_parquet(tmp_path / "scores").doc_id) == sorted(texts)

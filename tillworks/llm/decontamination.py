@@ -17,7 +17,8 @@ from tillworks.llm.suffix_automaton import SuffixAutomaton
 from tillworks.llm.words import ALPHANUMERIC, Words
 from tillworks.sources.scratch import materialize
 
-AUTOMATON_BYTES = 2 * 2**20
+# An automaton takes up about 150 times the size of its items in each task.
+AUTOMATON_BYTES = 2**20
 
 # It counts as a word, so the words on both sides of a cut cannot form a new match.
 OMISSION = "…"

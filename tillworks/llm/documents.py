@@ -75,8 +75,9 @@ def with_results(docs: DataFrame, kernel: Kernel, ddl: str, *more: Column) -> Da
 
 def with_edited_text(docs: DataFrame, edited: Column) -> DataFrame:
     """``docs`` with ``edited`` as the text wherever it is not null. A column ``n_chars`` follows the change."""
-    length = {"n_chars": F.coalesce(F.length(edited), "n_chars")} if "n_chars" in docs.columns else {}
-    return docs.withColumns({"text": F.coalesce(edited, "text")} | length)
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.coalesce(F.length(edited).cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return docs.withColumn("text", F.coalesce(edited, "text"))
 
 
 def with_note(docs: DataFrame, notes: DataFrame, name: str) -> DataFrame:

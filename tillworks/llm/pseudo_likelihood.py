@@ -23,6 +23,7 @@ from tillworks.llm.documents import chunks, whole_text, with_results
 from tillworks.llm.training import SEGMENTS, Adam, Weights, sum_segments, to_segments
 from tillworks.llm.words import ALPHANUMERIC, Words
 from tillworks.operators.joins import lookup
+from tillworks.session import task_count
 from tillworks.sources.scratch import materialize
 
 _SHARED_SYMBOLS = 256
@@ -132,12 +133,11 @@ def train_masked_model(
     vocabulary = _vocabulary(word_counts, broadcast_words)
     weights = network.initial_weights(vocabulary.symbol_counts, reach, width=16, hidden=32, seed=seed)
 
-    partitions = texts.rdd.getNumPartitions()
     for turn in range(epochs * merges):
         share = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(merges)) == turn % merges)
         settings = {"mask_rate": mask_rate, "rate": rate, "seed": seed + turn}
         learn = partial(_learn, start=weights, vocabulary=vocabulary, **settings)
-        total = sum_segments(share.select(whole_text().alias("text")).mapInArrow(learn, SEGMENTS), partitions)
+        total = sum_segments(share.select(whole_text().alias("text")).mapInArrow(learn, SEGMENTS), task_count(share))
         if len(total):
             weights = Weights(weights.shapes, total[:-1] / total[-1])
     return MaskedModel(weights, vocabulary, word_counts)

@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def _in_fold(folds: int, fold: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """Whether a document is in one of several folds by its id. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
@@ -126,3 +127,17 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     docs, held_out = read_table(spark, source, "documents"), _in_fold(4, 2)
     model = train_quality(docs, read_table(spark, source, "labels").where(~held_out))
     return _predictions(score_quality(docs, model), held_out, 0.7)
+
+
+JOBS = (
+    secret_scan,
+    nearest_neighbours,
+    near_duplicate_groups,
+    benchmark_contamination,
+    toxicity_scores,
+    language_model_scores,
+    source_mix,
+    license_scan,
+    repeated_passages,
+    quality_scores,
+)
