@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, assert_same, documents, places_in, prose, with_clashing_columns
@@ -76,7 +76,6 @@ def test_empty_tables(spark):
     assert_same(found.select("doc_id", "clean_text", "n_hit").collect(), [(*row, 0) for row in ODD_ROWS])
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abcd", max_size=30))
 def test_the_automaton_tracks_the_longest_match(items, text):
     expected = [

@@ -3,7 +3,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, assert_same, documents, edited, prose, with_clashing_columns
@@ -75,7 +75,6 @@ def test_an_empty_table_gives_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=2, max_size=20), st.integers(1, 10))
 def test_the_prefix_tree_finds_exactly_the_similar_sets(sets, tenths):
     arrays, sizes = [np.array(sorted(tokens)) for tokens in sets], np.array([len(tokens) for tokens in sets])

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, assert_same, documents, edited, places_in, prose, with_clashing_columns
@@ -37,7 +37,8 @@ def rows():
 
 
 @pytest.mark.parametrize("size, crowded", [(13, 2_000), (13, 4), (4, 10), (1, 2_000)])
-def test_removal_matches_a_table_of_all_windows(spark, rows, size, crowded):
+def test_removal_matches_a_table_of_all_windows(spark, settings, rows, size, crowded):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
     split = [(doc_id, (text or "").encode().split()) for doc_id, text in rows]
     expected = []
     for (doc_id, words), gone in zip(split, repeated_places(split, size)):
@@ -58,7 +59,6 @@ def test_a_repeat_that_the_greedy_parse_cuts_in_two_is_found():
     assert [column.tolist() for column in block.repeats(4)] == [[2], [1], [4]]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(AGED_PASSAGE, min_size=1), st.integers(1, 5))
 def test_factors_and_boundary_checks_cover_exactly_the_repeated_windows(passages, size):
     ages, lengths = np.array([(age, len(words)) for age, words in passages]).T

@@ -2,7 +2,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tillworks.llm.arrays import merge_spans
@@ -12,7 +12,6 @@ TEXTS = st.lists(st.text(st.sampled_from("aaaaAb0_-É日 \t\n\x00\x1c\x7f\x85"),
 PATTERNS = {NON_SPACE: r"[^\x20\x09-\x0D]+", ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
 
-@settings(deadline=None, database=None)
 @given(TEXTS, st.sampled_from(list(PATTERNS)))
 def test_words_are_those_of_the_pattern_and_only_equal_words_share_a_hash(texts, letters):
     expected = [re.findall(PATTERNS[letters], text.replace("A", "a")) for text in texts]
@@ -29,7 +28,6 @@ def test_every_byte_of_a_long_word_and_its_place_count():
     assert len(set(Words.split(pa.array(variants), NON_SPACE).hashes())) == 100
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6))))
 def test_merged_spans_cover_the_same_places_without_touching(spans):
     starts, lengths = np.array(spans, int).reshape(-1, 2).T

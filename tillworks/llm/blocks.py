@@ -28,7 +28,8 @@ _DROPPED_BITS = np.uint64(16)
 class Blocks:
     """The ``doc_id``, ``row_key`` and ``text`` of documents, in blocks of about ``block_bytes`` of text.
 
-    All steps of one plan that work on the blocks read the same single shuffle of the texts.
+    All steps of one plan that work on the blocks read the same single shuffle of the texts. A task needs about
+    fifty times ``block_bytes`` of memory. Beyond a terabyte, larger blocks pack their fingerprints more tightly.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):

@@ -9,6 +9,7 @@ anchor occurs nowhere else has no long factor and is not sent at all.
 Hashes only decide where passages go. Matches are found by comparing the words themselves.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,17 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillworks.llm.arrays import (
-    bounds_of,
-    merge_spans,
-    one_array,
-    ranges,
-    rolling_hashes,
-    run_bounds,
-    scramble,
-    to_lists,
-)
-from tillworks.llm.blocks import Blocks, corpus_counts
+from tillworks.llm.arrays import bounds_of, merge_spans, ranges, rolling_hashes, run_bounds, scramble, to_lists
+from tillworks.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts
 from tillworks.llm.lempel_ziv import ReferenceBlock
 from tillworks.llm.words import NON_SPACE, Words
 
@@ -108,21 +100,23 @@ def _send(block: pa.Table, messages: pa.Table, min_words: int, crowded: int, ref
     )
 
 
-def _parse(passages: pa.Table, min_words: int) -> pa.Table:
-    """The repeated spans among the passages of one reference block."""
-    columns = ["block", "row", "start", "length"]
-    settled, passages = passages.filter(passages["passage"].is_null()), passages.drop_null()
-    copies = _are_copies(one_array(passages["passage"]), passages["doc_id"].to_numpy())
-    spans, passages = [settled.select(columns), passages.filter(copies).select(columns)], passages.filter(~copies)
-    if len(passages):
+def _parse(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans among the passages of one reference block. Copies are let go as they arrive."""
+    columns, held = ["block", "row", "start", "length"], []
+    for batch in batches:
+        yield batch.filter(batch["passage"].is_null()).select(columns)
+        passages = pa.concat_batches([*held, batch.drop_null()])
+        copies = _are_copies(passages["passage"], passages["doc_id"].to_numpy())
+        yield passages.filter(copies).select(columns)
+        held = [passages.filter(~copies)]
+
+    for passages in filter(len, held):
         words = Words.split(passages["passage"], NON_SPACE)
         ages = np.unique(passages["doc_id"].to_numpy(), return_inverse=True)[1]
         reference = ReferenceBlock(words.strings().dictionary_encode().indices.to_numpy(), words.counts, ages)
         found, offsets, lengths = reference.repeats(min_words)
-        found = passages.select(columns).take(found)
-        starts = (found["start"].to_numpy() + offsets).astype(np.int32)
-        spans.append(pa.table([found["block"], found["row"], starts, lengths.astype(np.int32)], schema=found.schema))
-    return pa.concat_tables(spans).combine_chunks()
+        block, row, starts, _ = passages.select(columns).take(found).columns
+        yield pa.record_batch([block, row, np.int32(starts.to_numpy() + offsets), np.int32(lengths)], columns)
 
 
 def _remove(block: pa.Table, spans: pa.Table) -> pa.Table:
@@ -146,7 +140,9 @@ def _remove(block: pa.Table, spans: pa.Table) -> pa.Table:
     return pa.table(results).take(numbers).add_column(0, "doc_id", block["doc_id"])
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 13, crowded: int = 2_000) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 13, crowded: int = 2_000, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove every word covered by ``min_words`` consecutive words that also stand in a document with a smaller id.
 
     Words are split at ASCII white space and compared as they are, always on the original texts. Each row gives
@@ -154,19 +150,23 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, crowded: int
     ``kept_text``, the other words joined by single spaces. Other columns are ignored.
 
     An anchor that occurs more than ``crowded`` times would overfill its reference block, so each of its windows
-    is sent alone, by its own hash. This changes only where the work is done.
+    is sent alone, by its own hash. This, like ``block_bytes``, changes only where the work is done.
 
     A null text has no words. Repeats within a document, or between rows that share an id, are kept. A row without
     an id neither loses words nor causes a loss.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    blocks = Blocks(docs)
+    blocks = Blocks(docs, block_bytes)
     passages = blocks.receive(
         blocks.shared(lambda block: _Passages.cut(_participants(block)["text"], min_words).anchors),
         partial(_send, min_words=min_words, crowded=crowded, references=blocks.count),
         f"{_SPAN}, reference long, doc_id long, passage string",
     )
-    spans = passages.groupBy("reference").applyInArrow(lambda rows: _parse(rows, min_words), _SPAN)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parse(batches, min_words)
+
+    spans = passages.groupBy("reference").applyInArrow(parse, _SPAN)
     results = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, kept_text string"
     return blocks.receive(spans, _remove, results)
