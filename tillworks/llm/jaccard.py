@@ -3,9 +3,9 @@
 1. Shingles are counted over the corpus and every set is put in one global order, rarest first. A document with
    too many shingles of its own has no partner and is done. Equal sets continue as one *node*.
 2. Similar sets must share one of their first few shingles. Each such shingle has a *head*, the smallest node that
-   starts with it, and each node joins the *family* of its smallest head.
-3. Families are cut into *cells* of bounded size. Cells *meet* if their families share a head: one is stored in a
-   prefix tree, which the other traverses. A meeting reports a spanning forest and counts, never all its pairs.
+   starts with it, and each node joins the *family* of its most popular head.
+3. Families are cut into *cells* of bounded size. The nodes by which two cells share a head *meet*: one side is
+   stored in a prefix tree, which the other traverses. A meeting reports a spanning forest and counts, not pairs.
 4. The forests are merged into components.
 
 Shingles are compared by 56-bit hashes, and only within a pair of documents, so the chance that a collision changes
@@ -34,6 +34,7 @@ from tillworks.sources.scratch import materialize
 # A set takes up one place in a cell for each of this many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
 _MEETING = ["stored_family", "stored_cell", "probing_family", "probing_cell"]
+_LINKED = "node long, root long, links long"
 
 
 def _shingle_sets(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +80,7 @@ def _ordered_sets(block: pa.Table, messages: pa.Table, size: int, threshold: Fra
             "doc_id": block["doc_id"],
             "row_key": block["row_key"],
             "n_shingles": sizes,
+            "n_shared": np.diff(bounds),
             "digest": pa.array(digests, pa.binary()),
             "tokens": pa.array(sets, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
@@ -113,64 +115,72 @@ def _cells(members: DataFrame, cell_size: int) -> DataFrame:
 
 
 def _hold(meetings: DataFrame, cells: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Bring the two cells of each meeting to one task. Gives each linked ``node`` a ``root`` and its ``links`` there."""
+    """Bring together the nodes that have one of a meeting's ``common`` heads, or all of its cells' if that is null.
+
+    Gives each node that is linked in a meeting its ``root`` and its number of ``links`` there.
+    """
     stored, probing = (
         F.struct(F.col(f"{side}_family").alias("family"), F.col(f"{side}_cell").alias("cell"))
         for side in ("stored", "probing")
     )
     sides = F.posexplode(F.array_distinct(F.array(stored, probing))).alias("side", "guest")
-    invited = meetings.select(*_MEETING, (stored == probing).alias("alone"), sides)
-    invited = invited.select(*_MEETING, "alone", (F.col("side") == 1).alias("probes"), "guest.*")
-    guests = invited.join(cells, ["family", "cell"]).select(*_MEETING, "alone", "probes", "node").join(sets, "node")
-    found = guests.groupBy(_MEETING).applyInArrow(lambda rows: _meet(rows, threshold), "node long, root long, links long")
-    return materialize(found)
-
-
-def _meetings(cells: DataFrame, heads: DataFrame) -> DataFrame:
-    """The pairs of cells whose families share a head, less those within a family that is known to be connected."""
-    families = heads.join(cells, "node").select("head", "family", "cells", "connected").distinct()
-    stored = families.toDF("head", "stored_family", "stored_cells", "connected")
-    probing = families.drop("connected").toDF("head", "probing_family", "probing_cells")
-    pairs = stored.join(probing, "head").drop("head")
-    pairs = pairs.where("stored_family < probing_family OR stored_family = probing_family AND NOT connected").distinct()
-    pairs = pairs.withColumn("stored_cell", F.explode(F.sequence(F.lit(0), F.col("stored_cells") - 1)))
-    first = F.expr("IF(stored_family = probing_family, stored_cell, 0)")
-    spread = pairs.repartition("stored_family", "stored_cell", "probing_family")
-    return spread.withColumn("probing_cell", F.explode(F.sequence(first, F.col("probing_cells") - 1)))
-
-
-def _heads(sets: DataFrame) -> DataFrame:
-    """Each node's heads, for the nodes that share a prefix token with another."""
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    postings = sets.select("node", places, F.explode("prefix").alias("token"))
-    shared = postings.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("holders"))
-    shared = shared.where("holders > 1").drop("holders")
-    return materialize(lookup(postings, shared, "token").drop("token").distinct())
+    invited = meetings.select(*_MEETING, "common", (stored == probing).alias("alone"), sides)
+    invited = invited.select("*", "guest.*").join(cells, ["family", "cell"])
+    guests = invited.where("common IS NULL OR arrays_overlap(common, heads)")
+    guests = guests.select(*_MEETING, "alone", (F.col("side") == 1).alias("probes"), "node").join(sets, "node")
+    return materialize(guests.groupBy(_MEETING).applyInArrow(lambda rows: _meet(rows, threshold), _LINKED))
+
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """The pairs of cells with heads in ``common``, less those within a family that is known to be connected."""
+    present = cells.select(F.explode("heads").alias("head"), "family", "cell", "connected").distinct()
+    families = present.drop("cell").distinct()
+    pairs = families.toDF("head", "stored_family", "connected")
+    pairs = pairs.join(families.drop("connected").toDF("head", "probing_family"), "head")
+    pairs = pairs.where("stored_family < probing_family OR stored_family = probing_family AND NOT connected")
+    for side in ("stored", "probing"):
+        own_cells = present.drop("connected").toDF("head", f"{side}_family", f"{side}_cell")
+        pairs = pairs.join(own_cells, ["head", f"{side}_family"])
+    pairs = pairs.where("stored_family < probing_family OR stored_cell <= probing_cell")
+    return pairs.groupBy(_MEETING).agg(F.collect_list("head").alias("common"))
+
+
+def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``heads``, ``family`` and ``places`` of the nodes that may have a partner.
+
+    Two sets overlap by no more than what is left of either from their first common token on. So a token does not
+    count for a set if that remainder is too short even for the smallest set that starts with the token.
+    """
+    size, top, bottom = F.col("n_shingles"), threshold.numerator, threshold.denominator
+    postings = sets.select("node", "n_shingles", "n_shared", F.posexplode("prefix").alias("place", "token"))
+    tokens = postings.groupBy("token").agg(
+        F.min("node").alias("head"), F.count("*").alias("holders"), F.min(size).alias("smallest")
+    )
+    within_reach = (F.col("n_shared") - F.col("place")) * (top + bottom) >= (size + F.col("smallest")) * top
+    useful = lookup(postings, tokens.where("holders > 1"), "token").where(within_reach)
+    members = useful.groupBy("node", F.ceil(size / _SHINGLES_PER_PLACE).alias("places")).agg(
+        F.collect_set("head").alias("heads"), F.max(F.struct("holders", "head"))["head"].alias("family")
+    )
+    return materialize(members.withColumn("connected", F.lit(False)))
 
 
 def _links(sets: DataFrame, threshold: Fraction, cell_size: int, count_links: bool) -> DataFrame:
-    heads = _heads(sets)
-    sets = sets.drop("prefix")
-    members = heads.groupBy("node", "places").agg(F.min("head").alias("family"))
-    cells = _cells(members.withColumn("connected", F.lit(False)), cell_size)
-    crowded = cells.where("cells > 1")
+    cells = _cells(_members(sets, threshold), cell_size)
+    sets, crowded = sets.drop("prefix", "n_shared"), cells.where("cells > 1")
     if count_links or crowded.isEmpty():
-        return _hold(_meetings(cells, heads), cells, sets, threshold)
+        return _hold(_meetings(cells), cells, sets, threshold)
 
     # Each cell of a large family first meets the next. What that connects needs no further meetings within itself.
-    ring = crowded.selectExpr("family", "cell", "family AS next_family", "(cell + 1) % cells").toDF(*_MEETING)
-    early = _hold(ring.distinct(), crowded, sets, threshold)
-    reached = crowded.join(roots(early.select("node", "root")), "node", "left")
-    reached = materialize(reached.select("node", "places", F.coalesce("root", "node").alias("root")))
+    ring = crowded.selectExpr("family", "cell", "family AS same", "(cell + 1) % cells").toDF(*_MEETING).distinct()
+    early = _hold(ring.withColumn("common", F.lit(None).cast("array<long>")), crowded, sets, threshold)
+    reached = cells.join(roots(early.select("node", "root")), "node", "left")
+    reached = materialize(reached.withColumn("root", F.coalesce("root", "node")))
     large = reached.groupBy("root").agg(F.sum("places").alias("size")).where(F.col("size") > cell_size)
-    regrouped = cells.join(lookup(reached, large, "root").select("node", "root"), "node", "left").select(
-        "node",
-        "places",
-        F.coalesce(-1 - F.col("root"), "family").alias("family"),
-        F.col("root").isNotNull().alias("connected"),
+    regrouped = lookup(reached, large, "root", "left").selectExpr(
+        "node", "places", "heads", "IF(size IS NULL, family, -1 - root) AS family", "size IS NOT NULL AS connected"
     )
     cells = _cells(materialize(regrouped), cell_size)
-    return early.union(_hold(_meetings(cells, heads), cells, sets, threshold))
+    return early.union(_hold(_meetings(cells), cells, sets, threshold))
 
 
 def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int, count_links: bool) -> DataFrame:
@@ -181,7 +191,7 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int
     rows = blocks.receive(
         blocks.shared(lambda block: _shingle_sets(block, shingle_words)[1]),
         partial(_ordered_sets, size=shingle_words, threshold=threshold),
-        "doc_id long, row_key string, n_shingles long, digest binary, tokens binary, prefix array<long>",
+        "doc_id long, row_key string, n_shingles long, n_shared long, digest binary, tokens binary, prefix array<long>",
     )
     rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
     candidates = rows.where("digest IS NOT NULL")
@@ -190,7 +200,7 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int
             F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
     )
-    sets = rows.where("prefix IS NOT NULL").select("node", "n_shingles", "tokens", "prefix")
+    sets = rows.where("prefix IS NOT NULL").select("node", "n_shingles", "n_shared", "tokens", "prefix")
     links = _links(sets.join(nodes.select("node", "copies"), "node"), threshold, cell_size, count_links)
 
     nodes = nodes.join(roots(links.select("node", "root")), "node", "left").withColumn("root", F.coalesce("root", "node"))
