@@ -193,7 +193,7 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int
         partial(_ordered_sets, size=shingle_words, threshold=threshold),
         "doc_id long, row_key string, n_shingles long, n_shared long, digest binary, tokens binary, prefix array<long>",
     )
-    rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
+    rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()), release_shuffles=True)
     candidates = rows.where("digest IS NOT NULL")
     nodes = materialize(
         candidates.groupBy("digest").agg(
@@ -203,7 +203,8 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int
     sets = rows.where("prefix IS NOT NULL").select("node", "n_shingles", "n_shared", "tokens", "prefix")
     links = _links(sets.join(nodes.select("node", "copies"), "node"), threshold, cell_size, count_links)
 
-    nodes = nodes.join(roots(links.select("node", "root")), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = nodes.join(roots(links.select("node", "root")), "node", "left")
+    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
     if count_links:
         nodes = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         nodes = nodes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
