@@ -100,7 +100,7 @@ def test_the_whole_segmentation_feeds_scoring_and_recommendations(spark, sample_
         means = means.drop(name)
     assert list(means.index) == ["Recent Low Value"]
 
-    evidence = {"cluster_count_scores", "selected_cluster_count", "seed_stability"}
+    evidence = {"cluster_count_scores", "selected_cluster_count", "seed_stability", "silhouette_sample"}
     assert {path.stem for path in Path(output).glob("*.csv")} == {"customer_segments", "cluster_profile", *evidence}
     rescored = scoring.score_customers(spark, sample_data, SegmentModel.load(spark, output))
     assert_rows(rescored, segmented.select(*rescored.columns))
