@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, assert_same, documents, edited, prose, with_clashing_columns
 from tillworks.llm.components import roots
-from tillworks.llm.jaccard import drop_near_duplicates, jaccard_join
+from tillworks.llm.jaccard import TaskSizes, drop_near_duplicates, jaccard_join
 from tillworks.llm.set_trie import SetTrie
 from tillworks.sources.local import local_frame
 
@@ -49,12 +49,12 @@ def rows():
 
 
 def test_links_and_components_match_all_pairs(spark, rows):
-    found = jaccard_join(with_clashing_columns(documents(spark, rows)), cell_size=16)
+    found = jaccard_join(with_clashing_columns(documents(spark, rows)), sizes=TaskSizes(cell_sets=16))
     assert_same(found.collect(), by_all_pairs(rows))
 
 
 def test_skipping_connected_pairs_gives_the_same_components(spark, rows, as_if_large):
-    found = jaccard_join(documents(spark, rows), count_links=False, cell_size=8)
+    found = jaccard_join(documents(spark, rows), count_links=False, sizes=TaskSizes(block_bytes=20_000, cell_sets=8))
     assert_same(found.collect(), [row[:4] for row in by_all_pairs(rows)])
 
 

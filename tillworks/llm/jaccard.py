@@ -12,6 +12,7 @@ Shingles are compared by 56-bit hashes, and only within a pair of documents, so
 an overlap does not grow with the corpus.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, owners_of, ranges, rolling_hashes, run_bounds, unpack
-from tillworks.llm.blocks import Blocks, corpus_counts
+from tillworks.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts
 from tillworks.llm.components import local_roots, roots
 from tillworks.llm.documents import row_key, spare_name, with_note
 from tillworks.llm.set_trie import SetTrie
@@ -37,6 +38,14 @@ _MEETING = ["stored_family", "stored_cell", "probing_family", "probing_cell"]
 _LINKED = "node long, root long, links long"
 
 
+@dataclass(frozen=True)
+class TaskSizes:
+    """How much one unit of work holds: bytes of text in a block, and sets in a cell. Neither changes a result."""
+
+    block_bytes: int = BLOCK_BYTES
+    cell_sets: int = 768
+
+
 def _shingle_sets(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.split(block["text"], NON_SPACE, fold_case=True)
     hashes = words.hashes()
@@ -183,11 +192,11 @@ def _links(sets: DataFrame, threshold: Fraction, cell_size: int, count_links: bo
     return early.union(_hold(_meetings(cells), cells, sets, threshold))
 
 
-def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int, count_links: bool) -> DataFrame:
+def _join(docs: DataFrame, shingle_words: int, similarity: float, sizes: TaskSizes, count_links: bool) -> DataFrame:
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must be above 0 and at most 1, and a shingle needs at least one word")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    blocks = Blocks(docs)
+    blocks = Blocks(docs, sizes.block_bytes)
     rows = blocks.receive(
         blocks.shared(lambda block: _shingle_sets(block, shingle_words)[1]),
         partial(_ordered_sets, size=shingle_words, threshold=threshold),
@@ -201,7 +210,7 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int
         )
     )
     sets = rows.where("prefix IS NOT NULL").select("node", "n_shingles", "n_shared", "tokens", "prefix")
-    links = _links(sets.join(nodes.select("node", "copies"), "node"), threshold, cell_size, count_links)
+    links = _links(sets.join(nodes.select("node", "copies"), "node"), threshold, sizes.cell_sets, count_links)
 
     nodes = nodes.join(roots(links.select("node", "root")), "node", "left")
     nodes = nodes.withColumn("root", F.coalesce("root", "node"))
@@ -217,7 +226,11 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, cell_size: int
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75, count_links: bool = True, cell_size: int = 768
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.75,
+    count_links: bool = True,
+    sizes: TaskSizes = TaskSizes(),
 ) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard ``similarity`` or more, and group them.
 
@@ -225,21 +238,21 @@ def jaccard_join(
     Each row gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it can reach over links),
     ``n_members`` of that component and, with ``count_links``, ``n_links`` to other rows. Other columns are ignored.
 
-    Counting has to compare all distinct near copies of a text with each other, in tasks of about ``cell_size``
-    squared pairs. Without it, pairs known to be connected are skipped: the components are the same, and even a
-    huge group of near copies takes linear time.
+    Counting has to compare all distinct near copies of a text with each other, one pair of cells at a time.
+    Without it, pairs known to be connected are skipped: the components are the same, and even a huge group of
+    closely linked near copies takes linear time.
 
     Null and wordless texts have no shingles and no links. A row without an id has no links and a null component.
     Repeated rows, and rows that share an id, are separate documents. A similarity equal to the threshold links.
     """
-    return _join(docs, shingle_words, similarity, cell_size, count_links).drop("row_key")
+    return _join(docs, shingle_words, similarity, sizes, count_links).drop("row_key")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75, cell_size: int = 768
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.75, sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
     """``docs`` with exactly one row, one with the smallest id, from each component of ``jaccard_join``."""
-    members = _join(docs, shingle_words, similarity, cell_size, count_links=False).where("n_members > 1")
+    members = _join(docs, shingle_words, similarity, sizes, count_links=False).where("n_members > 1")
     notes = members.select("row_key", (F.col("doc_id") == F.col("component_id")).alias("note")).distinct()
     is_first, key = spare_name(), spare_name()
     noted = with_note(docs, materialize(notes), is_first)
