@@ -65,10 +65,13 @@ def test_a_similarity_equal_to_the_threshold_links(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    twins = [(7, "same id, same words"), (7, "Same  id, same words")]
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + twins))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same(kept.select("doc_id", "text").collect(), set(ODD_ROWS[:-1]))
+    rows = kept.select("doc_id", "text").collect()
+    assert_same([row for row in rows if row not in twins], set(ODD_ROWS[:-1]))
+    assert sum(row in twins for row in rows) == 1
 
 
 def test_an_empty_table_gives_no_rows(spark):

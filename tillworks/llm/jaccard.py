@@ -47,6 +47,7 @@ class TaskSizes:
 
 
 def _shingle_sets(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and hashes of each text's distinct shingles."""
     words = Words.split(block["text"], NON_SPACE, fold_case=True)
     hashes = words.hashes()
     counts = np.where(words.counts > 0, (words.counts - size + 1).clip(1), 0)
@@ -119,6 +120,7 @@ def _meet(sets: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _cells(members: DataFrame, cell_size: int) -> DataFrame:
+    """``members`` with their family's number of ``cells`` and their own ``cell``."""
     counts = members.groupBy("family").agg(F.ceil(F.sum("places") / cell_size).alias("cells"))
     return materialize(lookup(members, counts, "family").withColumn("cell", F.pmod(F.xxhash64("node"), "cells")))
 
@@ -174,6 +176,7 @@ def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _links(sets: DataFrame, threshold: Fraction, cell_size: int, count_links: bool) -> DataFrame:
+    """The outcome of all the meetings that are needed, as ``_hold`` gives it."""
     cells = _cells(_members(sets, threshold), cell_size)
     sets, crowded = sets.drop("prefix", "n_shared"), cells.where("cells > 1")
     if count_links or crowded.isEmpty():
@@ -193,6 +196,7 @@ def _links(sets: DataFrame, threshold: Fraction, cell_size: int, count_links: bo
 
 
 def _join(docs: DataFrame, shingle_words: int, similarity: float, sizes: TaskSizes, count_links: bool) -> DataFrame:
+    """The result of ``jaccard_join``, with each row's key and the id and key of its component's ``first`` row."""
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must be above 0 and at most 1, and a shingle needs at least one word")
     threshold = Fraction(similarity).limit_denominator(10**6)
@@ -203,12 +207,9 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, sizes: TaskSiz
         "doc_id long, row_key string, n_shingles long, n_shared long, digest binary, tokens binary, prefix array<long>",
     )
     rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()), release_shuffles=True)
-    candidates = rows.where("digest IS NOT NULL")
-    nodes = materialize(
-        candidates.groupBy("digest").agg(
-            F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-        )
-    )
+    candidates, identity = rows.where("digest IS NOT NULL"), F.struct("doc_id", "row_key")
+    totals = F.min("node").alias("node"), F.min(identity).alias("first_copy"), F.count("*").alias("copies")
+    nodes = materialize(candidates.groupBy("digest").agg(*totals))
     sets = rows.where("prefix IS NOT NULL").select("node", "n_shingles", "n_shared", "tokens", "prefix")
     links = _links(sets.join(nodes.select("node", "copies"), "node"), threshold, sizes.cell_sets, count_links)
 
@@ -218,10 +219,10 @@ def _join(docs: DataFrame, shingle_words: int, similarity: float, sizes: TaskSiz
         nodes = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         nodes = nodes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
     nodes = materialize(nodes)
-    components = nodes.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("n_members"))
+    components = nodes.groupBy("root").agg(F.min("first_copy").alias("first"), F.sum("copies").alias("n_members"))
     columns = ["doc_id", "row_key", "n_shingles"]
     linked = lookup(candidates.select(*columns, "digest"), lookup(nodes, components, "root"), "digest")
-    results = {"component_id": F.col("doc_id"), "n_members": F.lit(1)} | ({"n_links": F.lit(0)} if count_links else {})
+    results = {"first": identity, "n_members": F.lit(1)} | ({"n_links": F.lit(0)} if count_links else {})
     return linked.select(*columns, *results).union(rows.where("digest IS NULL").select(*columns, *results.values()))
 
 
@@ -245,7 +246,8 @@ def jaccard_join(
     Null and wordless texts have no shingles and no links. A row without an id has no links and a null component.
     Repeated rows, and rows that share an id, are separate documents. A similarity equal to the threshold links.
     """
-    return _join(docs, shingle_words, similarity, sizes, count_links).drop("row_key")
+    joined = _join(docs, shingle_words, similarity, sizes, count_links).drop("row_key")
+    return joined.withColumn("first", F.col("first.doc_id")).withColumnRenamed("first", "component_id")
 
 
 def drop_near_duplicates(
@@ -253,7 +255,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with exactly one row, one with the smallest id, from each component of ``jaccard_join``."""
     members = _join(docs, shingle_words, similarity, sizes, count_links=False).where("n_members > 1")
-    notes = members.select("row_key", (F.col("doc_id") == F.col("component_id")).alias("note")).distinct()
+    notes = members.select("row_key", (F.col("row_key") == F.col("first.row_key")).alias("note")).distinct()
     is_first, key = spare_name(), spare_name()
     noted = with_note(docs, materialize(notes), is_first)
     firsts = noted.where(F.col(is_first)).withColumn(key, row_key()).dropDuplicates([key]).drop(key)
