@@ -51,12 +51,13 @@ def _add_parts(rows: pa.Table) -> pa.Table:
 
 
 def sum_segments(segments: DataFrame, parts: int) -> np.ndarray:
-    """The sum of the vectors of up to ``parts`` tasks. They are added in a tree, and only the total is fetched."""
+    """The sum of the vectors of about ``parts`` tasks. They are added in a tree, and only its top is fetched."""
     while parts > 1:
         bundled = segments.withColumn("bundle", F.floor(F.col("part") / _PARTS_PER_SUM))
         segments = bundled.groupBy("segment", "bundle").applyInArrow(_add_parts, SEGMENTS)
         parts = math.ceil(parts / _PARTS_PER_SUM)
-    return unpack(segments.toArrow().sort_by("segment")["numbers"], np.float32)[1]
+    rows = segments.toArrow().sort_by([("part", "ascending"), ("segment", "ascending")])
+    return unpack(rows["numbers"], np.float32)[1].reshape(len(rows["part"].unique()) or 1, -1).sum(axis=0)
 
 
 class Weights:
