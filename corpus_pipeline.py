@@ -7,7 +7,6 @@ last return the columns of ``documents``.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.llm.decontamination import decontaminate
 from tillworks.llm.jaccard import drop_near_duplicates
