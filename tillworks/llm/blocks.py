@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import pack, run_bounds, tally, unpack
-from tillworks.llm.documents import row_key, whole_text
+from tillworks.llm.documents import release_memory, row_key, whole_text
 
 BLOCK_BYTES = 3 * 2**20
 _BLOCKS_PER_COUNTER = 3
@@ -23,6 +23,7 @@ _REPORT = "counter long, block long, upper binary, lower binary, counts binary"
 
 # Fingerprints are counted by their upper 48 bits. Two that agree there are counted together, so a count is never low.
 _DROPPED_BITS = np.uint64(16)
+_FLAG_MASK = 2**22 - 1
 
 
 class Blocks:
@@ -45,6 +46,7 @@ class Blocks:
         counters = math.ceil(self.count / _BLOCKS_PER_COUNTER)
 
         def report(block: pa.Table) -> pa.Table:
+            release_memory()
             keys, counts = tally(fingerprints(block) >> _DROPPED_BITS)
             counter = ((keys >> np.uint64(16)) * np.uint64(counters) >> np.uint64(32)).astype(np.int64)
             bounds = run_bounds(counter)
@@ -64,20 +66,31 @@ class Blocks:
 
     def receive(self, messages: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], ddl: str) -> DataFrame:
         """The rows of ``kernel(block, its messages)`` for every block."""
-        return self._grouped.cogroup(messages.groupBy("block")).applyInArrow(lambda a, b: kernel(a, b), ddl)
+
+        def apply(block: pa.Table, own_messages: pa.Table) -> pa.Table:
+            release_memory()
+            return kernel(block, own_messages)
+
+        return self._grouped.cogroup(messages.groupBy("block")).applyInArrow(apply, ddl)
+
+
+def _suspects(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places of all keys that occur more than once, and of a few others. Sorting spares a large hash table."""
+    ordered, flagged = np.sort(keys), np.zeros(_FLAG_MASK + 1, bool)
+    flagged[ordered[1:][ordered[1:] == ordered[:-1]] & _FLAG_MASK] = True
+    return np.flatnonzero(flagged[np.bitwise_and(keys, _FLAG_MASK, out=ordered)] | (counts > 1))
 
 
 def _reply(reports: pa.Table) -> pa.Table:
-    bounds, upper = unpack(reports["upper"], np.uint16)
-    keys = upper.astype(np.uint64) << np.uint64(32) | unpack(reports["lower"], np.uint32)[1]
-    groups = pd.factorize(keys)[0]
-    totals = np.bincount(groups, unpack(reports["counts"], np.uint32)[1]).astype(np.float32)[groups]
-    shared = np.flatnonzero(totals > 1)
-    blocks = reports["block"].to_numpy()[np.searchsorted(bounds, shared, side="right") - 1]
+    (bounds, upper), counts = unpack(reports["upper"], np.uint16), unpack(reports["counts"], np.uint32)[1]
+    keys = upper.astype(np.int64) << 32 | unpack(reports["lower"], np.uint32)[1]
+    places = _suspects(keys, counts)
+    groups = pd.factorize(keys[places])[0]
+    totals = np.bincount(groups, counts[places]).astype(np.float32)[groups]
+    places, totals = places[totals > 1], totals[totals > 1]
+    blocks = reports["block"].to_numpy()[np.searchsorted(bounds, places, side="right") - 1]
     bounds = run_bounds(blocks)
-    return pa.table(
-        {"block": blocks[bounds[:-1]], "keys": pack(bounds, keys[shared]), "totals": pack(bounds, totals[shared])}
-    )
+    return pa.table({"block": blocks[bounds[:-1]], "keys": pack(bounds, keys[places]), "totals": pack(bounds, totals)})
 
 
 def corpus_counts(fingerprints: np.ndarray, messages: pa.Table) -> np.ndarray:

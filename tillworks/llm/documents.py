@@ -36,10 +36,15 @@ def spare_name() -> str:
     return f"_{uuid4().hex}"
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of about half a megabyte plus at most one long text."""
+def release_memory() -> None:
+    """Give back what Arrow has freed. A Python worker outlives its task and would otherwise stay at its largest."""
+    pa.default_memory_pool().release_unused()
+
+
+def chunks(texts: pa.Array | pa.ChunkedArray, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of about ``chunk_bytes`` plus at most one long text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 16
-    return (slice(*ends) for ends in pairwise(run_bounds(np.cumsum(sizes) // _CHUNK_BYTES).tolist()))
+    return (slice(*ends) for ends in pairwise(run_bounds(np.cumsum(sizes) // chunk_bytes).tolist()))
 
 
 def results_of(kernel: Kernel, ddl: str, *more: Column) -> Column:
@@ -56,6 +61,7 @@ def results_of(kernel: Kernel, ddl: str, *more: Column) -> Column:
             results = kernel(*(column[rows] for column in columns))
             arrays = [pa.array(results[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     # Declared non-deterministic so that a later filter on a result does not make Spark compute it twice.

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of, growing_hashes, owners_of, pack, ranges, scramble, tally, unpack
+from tillworks.llm.arrays import bounds_of, growing_hashes, owners_of, pack, ranges, run_bounds, scramble, tally, unpack
 from tillworks.llm.documents import chunks, results_of, spare_name, with_results
 from tillworks.llm.training import labelled_examples, minimise, sigmoid
 from tillworks.llm.words import ALPHANUMERIC, Words
@@ -28,8 +28,9 @@ _FILTER_BITS = 19
 # Among many examples even a slight difference is significant, but it says little about any one text.
 _MIN_RATIO = 1.0
 
-# A task sends on its n-gram counts whenever it holds about this many.
-_COUNTS_HELD = 1_000_000
+# A task counts all n-grams of this much text at a time, and sends on its counts when it holds about this many.
+_COUNTED_BYTES = 2**17
+_COUNTS_HELD = 700_000
 
 
 def _word_grams(words: pa.Array, known: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
@@ -99,24 +100,29 @@ class ToxicityModel:
         return {"score": sigmoid(self.bias + np.bincount(counts.text, terms, len(texts)))}
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def added_up(tables: list[pa.Table]) -> pa.Table:
-        by_gram = pa.concat_tables(tables).group_by("gram", use_threads=False)
-        sums = by_gram.aggregate([("toxic", "sum"), ("all", "sum")])
-        return sums.rename_columns({"toxic_sum": "toxic", "all_sum": "all"})
+def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Several parts of n-gram hashes and their counts as one, with each hash once."""
+    grams, *counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(grams)
+    firsts = run_bounds(grams[order])[:-1]
+    return grams[order[firsts]], *(np.add.reduceat(column[order], firsts, dtype=np.int32) for column in counts)
+
 
-    held = []
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of a task's ``toxic`` examples, and of ``all``, each ``gram`` occurs."""
+    held, columns = [], ["gram", "toxic", "all"]
     for batch in batches:
-        for rows in chunks(batch["text"]):
+        for rows in chunks(batch["text"], _COUNTED_BYTES):
             (text, gram, _, _), grams = _gram_counts(batch["text"][rows])
-            toxic = np.bincount(gram[batch["label"][rows].to_numpy()[text] == 1], minlength=len(grams))
-            held.append(pa.table({"gram": grams.view(np.int64), "toxic": toxic, "all": np.bincount(gram)}))
-            if sum(map(len, held)) > _COUNTS_HELD:
-                held = [added_up(held)]
-                if len(held[0]) > _COUNTS_HELD // 2:
-                    yield from held.pop().to_batches()
+            in_toxic = gram[batch["label"][rows].to_numpy()[text] == 1]
+            counts = (np.bincount(found, minlength=len(grams)).astype(np.int32) for found in (in_toxic, gram))
+            held.append((grams.view(np.int64), *counts))
+            if sum(len(part[0]) for part in held) > _COUNTS_HELD:
+                held = [_added_up(held)]
+                if len(held[0][0]) > _COUNTS_HELD // 2:
+                    yield pa.record_batch(list(held.pop()), columns)
     if held:
-        yield from added_up(held).to_batches()
+        yield pa.record_batch(list(_added_up(held)), columns)
 
 
 def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: float) -> tuple[pd.Index, np.ndarray]:
@@ -125,7 +131,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int, min_evidence: floa
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return pd.Index([], np.uint64), np.zeros(0)
-    counts = examples.mapInArrow(_count_grams, "gram long, toxic long, all long").groupBy("gram")
+    counts = examples.mapInArrow(_count_grams, "gram long, toxic int, all int").groupBy("gram")
     counts = counts.agg(F.sum("toxic").alias("toxic"), (F.sum("all") - F.sum("toxic")).alias("clean"))
 
     rate = (F.col("toxic") + F.col("clean")) / (toxic + clean)
