@@ -71,8 +71,16 @@ def _are_copies(passages: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     return first_ids[kinds] < doc_ids
 
 
+def _merged(texts: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
+    """The text, start and length of the spans, in order, once those that overlap or touch within a text are one."""
+    origins = bounds_of(words.counts + 1)
+    starts, ends = merge_spans(origins[texts] + starts, origins[texts] + starts + lengths)
+    texts = np.searchsorted(origins, starts, side="right") - 1
+    return texts, starts - origins[texts], ends - starts
+
+
 def _send(block: pa.Table, messages: pa.Table, min_words: int, crowded: int, references: int) -> pa.Table:
-    """The block's passages that may repeat. One that repeats within the block is settled and goes without text."""
+    """The block's passages that may repeat. Repeats within the block are settled, and go as spans without text."""
     block = _participants(block)
     cut = _Passages.cut(block["text"], min_words)
     counts = corpus_counts(cut.anchors, messages)
@@ -84,18 +92,19 @@ def _send(block: pa.Table, messages: pa.Table, min_words: int, crowded: int, ref
     anchors = np.concatenate([cut.anchors[usual], rolling_hashes(whole_windows, min_words)[::min_words]])
 
     texts = cut.words.text_of(starts)
-    rows = block.select(["block", "row", "doc_id"]).take(texts)
     passages = cut.words.phrases(bounds_of(lengths), ranges(starts, lengths))
-    settled = _are_copies(passages, rows["doc_id"].to_numpy())
+    settled = _are_copies(passages, block["doc_id"].to_numpy()[texts])
+    spans = np.array([texts, starts - cut.words.bounds[texts], lengths])
+    copied = _merged(*spans[:, settled], cut.words)
+    texts, starts, lengths = np.hstack([spans[:, ~settled], copied]).astype(np.int32)
+    rows = block.select(["block", "row", "doc_id"]).take(texts)
     return pa.table(
         {
-            "block": rows["block"],
-            "row": rows["row"],
-            "start": (starts - cut.words.bounds[texts]).astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "reference": np.where(settled, rows["block"].to_numpy(), anchors.view(np.int64) % references),
-            "doc_id": rows["doc_id"],
-            "passage": passages.take(pa.array(np.arange(len(starts)), mask=settled)),
+            **dict(zip(rows.column_names, rows.columns)),
+            "start": starts,
+            "length": lengths,
+            "reference": np.append(anchors[~settled].view(np.int64) % references, block["block"].to_numpy()[copied[0]]),
+            "passage": pa.concat_arrays([passages.filter(~settled), pa.nulls(len(copied[0]), pa.string())]),
         }
     )
 
@@ -122,19 +131,14 @@ def _parse(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
 def _remove(block: pa.Table, spans: pa.Table) -> pa.Table:
     _, firsts, numbers = np.unique(_row_numbers(block), return_index=True, return_inverse=True)
     words = Words.split(block["text"].take(firsts), NON_SPACE)
-    # One unused place after each text keeps the spans of neighbouring texts from merging.
-    origins = bounds_of(words.counts + 1)
-    starts = origins[spans["row"].to_numpy()] + spans["start"].to_numpy()
-    starts, ends = merge_spans(starts, starts + spans["length"].to_numpy())
-    bounds, texts = np.searchsorted(starts, origins), np.searchsorted(origins, starts, side="right") - 1
-    removed = pa.StructArray.from_arrays([starts - origins[texts], ends - origins[texts]], ["start", "end"])
-
-    kept = np.delete(np.arange(len(words.starts)), ranges(starts - texts, ends - starts))
+    texts, starts, lengths = _merged(*(spans[name].to_numpy() for name in ("row", "start", "length")), words)
+    removed = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "end"])
+    kept = np.delete(np.arange(len(words.starts)), ranges(words.bounds[texts] + starts, lengths))
     kept_bounds = np.searchsorted(kept, words.bounds)
     results = {
         "n_words": words.counts,
         "n_removed": words.counts - np.diff(kept_bounds),
-        "spans": to_lists(bounds, removed),
+        "spans": to_lists(np.searchsorted(texts, np.arange(len(firsts) + 1)), removed),
         "kept_text": words.phrases(kept_bounds, kept),
     }
     return pa.table(results).take(numbers).add_column(0, "doc_id", block["doc_id"])
