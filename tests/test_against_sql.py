@@ -5,6 +5,8 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.shops import messy_shop, write_parquet
 from tillworks.plans import (
+    cross_selling,
+    cross_selling_sql,
     customers,
     customers_sql,
     fulfilment,
@@ -66,6 +68,8 @@ TABLE_JOBS = {
     customers.rfm_distribution: customers_sql.RFM_DISTRIBUTION,
     customers.rfm_snapshots: customers_sql.RFM_SNAPSHOTS,
     customers.repeat_purchase_cohorts: customers_sql.REPEAT_PURCHASE_COHORTS,
+    cross_selling.bought_together: cross_selling_sql.PRODUCT_PAIRS,
+    cross_selling.product_recommendations: cross_selling_sql.RECOMMENDED_PRODUCTS,
     order_streams.stream_order_status: final_tables_sql.CURRENT_ORDER_STATUS,
     order_streams.stream_order_quality: final_tables_sql.DAILY_ORDER_QUALITY,
     order_streams.stream_monthly_revenue: final_tables_sql.MONTHLY_TOTALS,
