@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.sources import files
+from tillworks.sources.publishing import Publications
 from tillworks.sources.scratch import scratch_path
 
 _WRITE = "write"
@@ -97,25 +98,23 @@ class Store:
         for name in self.tables():
             self.read(name).createOrReplaceTempView(name)
 
-    def publish(self, name: str) -> DataFrame:
-        """Copy a table as it is now to ``<store>/<name>``, where any Parquet reader finds it, and return its rows.
+    def publish(self, name: str, to: Publications | None = None, public_name: str | None = None) -> DataFrame:
+        """Copy a table as it is now to where any Parquet reader finds it, and return its rows.
 
-        The copy takes the place of the one before, which moves to ``<store>/_published``.
+        That is by default ``<store>/<name>``. A table that has not changed since it was last put there is not copied.
         """
-        rows, path = self.read(name), f"{self.path}/{name}"
-        fresh, earlier = (f"{self.path}/_published/{name}-{uuid4().hex}" for _ in range(2))
-        rows.write.parquet(fresh)
-        if files.exists(self.spark, path):
-            files.publish(self.spark, path, earlier)
-        files.publish(self.spark, fresh, path)
+        version = self.version()
+        rows, listing = self.read(name, version), self._listing(name, version)
+        edition = " ".join([str(listing.version), *listing.folders, *listing.changes])
+        (to or Publications(self.spark, self.path)).replace(public_name or name, rows, edition)
         return rows
 
     def unused_folders(self) -> list[str]:
         """The folders that neither the latest nor a pinned version uses, for whoever tidies up the storage."""
         in_use = self._paths_in_use(1)
-        parents = [*map(self._root, self.tables()), f"{self.path}/_published"]
+        parents = map(self._root, self.tables())
         written = (f"{parent}/{name}" for parent in parents for name in files.list_names(self.spark, parent))
-        return [path for path in written if path not in in_use]
+        return [path for path in written if path not in in_use] + Publications(self.spark, self.path).superseded()
 
     def draft(self) -> "Draft":
         """Begin a change."""
