@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from tillworks.errors import DataError
 from tillworks.operators.segments import SegmentModel
 from tillworks.plans import (
+    cross_selling,
     customers,
     fulfilment,
+    incremental,
     inspection,
     loading,
+    publication,
     review_files,
     sales,
     scoring,
@@ -36,10 +39,13 @@ _JOB_MODULES = (
     inspection,
     fulfilment,
     loading,
+    incremental,
     review_files,
     upkeep,
+    publication,
     sales,
     customers,
+    cross_selling,
     segmentation,
     scoring,
     segment_reporting,
@@ -52,6 +58,9 @@ _JOB_MODULES = (
 _OPTIONS = {
     "output": ("--output", {"help": "a new folder for the job's reports"}),
     "target": ("--target", {"help": "the store of tables that the job creates or updates"}),
+    "destination": ("--to", {"help": "the folder to publish in, by default the store's own"}),
+    "retrain": ("--retrain", {"action": "store_true", "help": "fit a new segmentation model first"}),
+    "min_orders": ("--min-orders", {"type": int, "help": "the fewest orders that a pair of products must share"}),
     "model": ("--model", {"help": "the output folder of an earlier segment_customers"}),
     "pace": ("--every", {"type": lambda text: Pace(interval=text), "help": "keep running, e.g. '1 minute'"}),
     "as_of": ("--as-of", {"type": date.fromisoformat, "help": "ignore purchases after this day"}),
@@ -88,10 +97,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="a folder of Parquet tables or CSV exports, or a loaded store")
         command.add_argument("--save", help="write the result to this new .csv or Parquet folder instead of showing it")
         command.add_argument("--single-line", nargs="+", help="tables whose CSV exports hold no quoted line breaks")
-        for parameter in inspect.signature(job).parameters:
+        for parameter, declared in inspect.signature(job).parameters.items():
             if parameter in _OPTIONS:
                 flag, settings = _OPTIONS[parameter]
-                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+                required = declared.default is declared.empty
+                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, required=required, **settings)
             if parameter == "target":
                 command.add_argument("--publish", action="store_true", help="also copy its tables to plain Parquet")
             if parameter == "settings":

@@ -92,6 +92,15 @@ def _reject(rows: DataFrame, faults: Sequence[tuple[Column, str, str | None]]) -
     return judged.withColumns({"reason": verdict[0], "rejected_column": verdict[1]}).drop("_verdict")
 
 
+def _unjudged(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("string")))
+
+
+def screen_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like ``screen_rows``, for rows that have their types already."""
+    return _reject(_unjudged(rows), [(rule.broken, rule.reason, rule.column) for rule in row_rules(spec)])
+
+
 def screen_rows(text: DataFrame, spec: TableSpec, fractions: bool = False) -> DataFrame:
     """Type the text columns of ``spec`` and add ``VERDICT_COLUMNS`` for what a row can get wrong by itself.
 
@@ -99,8 +108,7 @@ def screen_rows(text: DataFrame, spec: TableSpec, fractions: bool = False) -> Da
     """
     require_columns(text, spec.columns, spec.name)
     typed = {field.name: typed_value(field, fractions) for field in spec.fields if field.type != "string"}
-    no_verdict = dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("string"))
-    rows = text.withColumns({"_raw": F.struct(*spec.columns)} | typed | no_verdict)
+    rows = _unjudged(text.withColumns({"_raw": F.struct(*spec.columns)} | typed))
 
     faults = [(F.isnotnull(MALFORMED), UNREADABLE, None)]
     faults += [(F.isnotnull(f"_raw.{f.name}") & F.isnull(f.name), UNREADABLE, f.name) for f in spec.strictly_typed]
@@ -141,6 +149,16 @@ def screen_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _reject(lookup(keyed, repeated, "_key", "left"), [later_copy]).select(*rows.columns)
 
 
+def screen_taken_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """Reject the sound rows, one per key after ``screen_duplicates``, whose key a ``stored`` row has already."""
+    if not spec.key:
+        return rows
+    taken = stored.select(*spec.key, F.lit(True).alias("_taken"))
+    clash = (F.col("_taken"), "duplicate_key", ",".join(spec.key))
+    judged = _reject(rows.where(F.isnull("reason")).join(taken, list(spec.key), "left"), [clash])
+    return rejected_rows(rows).unionByName(judged.drop("_taken"))
+
+
 def sound_rows(screened: DataFrame) -> DataFrame:
     """The screened rows that broke no rule, without the verdict columns."""
     return screened.where(F.isnull("reason")).drop(*VERDICT_COLUMNS)

@@ -6,13 +6,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.errors import require_columns
 from tillworks.functions.money import sum_money
-from tillworks.operators.conform import coerce_timestamps
+from tillworks.operators.conform import blank_missing_marks, coerce_timestamps
+from tillworks.operators.constraints import screen_orphans, screen_values
 from tillworks.operators.joins import lookup, matching, stack
 from tillworks.operators.orders import distinct_orders, items_of
 from tillworks.operators.rfm import HISTORY_VALUES
 from tillworks.operators.sales import monthly_revenue
-from tillworks.schema import ORDER_TIMES, ORDERS, PERSON, TIME
+from tillworks.schema import CUSTOMERS, ORDER_TIMES, ORDER_UPDATES, ORDERS, PERSON, TIME
 from tillworks.sources.scratch import materialize
 
 _ORDER_VALUES = ORDERS.columns[1:]
@@ -34,6 +36,17 @@ def unversioned(orders: DataFrame) -> DataFrame:
     )
 
 
+def screen_updates(updates: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each distinct update, typed like the orders and judged alone by their rules; ``sent`` keeps it as it came.
+
+    Missing marks and junk in the times become null, which is a fault only in a required column.
+    """
+    require_columns(updates, ORDER_UPDATES.columns, ORDER_UPDATES.name)
+    messages = updates.select(*ORDER_UPDATES.columns).distinct().withColumn("sent", F.struct(*ORDER_UPDATES.columns))
+    typed = coerce_timestamps(blank_missing_marks(messages), ORDER_TIMES)
+    return screen_orphans(screen_values(typed, ORDERS), ORDERS, {CUSTOMERS.name: customers})
+
+
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The newest update of each order, typed like the orders."""
     newest = updates.groupBy("order_id").agg(newest_version(*_ORDER_VALUES).alias("newest"))

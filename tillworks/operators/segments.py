@@ -61,7 +61,11 @@ class SegmentModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentModel":
         """The model that ``save`` wrote to ``folder``."""
-        saved = json.loads(files.read_text(spark, f"{folder}/{_MODEL_FILE}"))
+        return cls.from_dict(json.loads(files.read_text(spark, f"{folder}/{_MODEL_FILE}")))
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "SegmentModel":
+        """The model with the fields ``saved``, as they come back from JSON."""
         scaling = saved["scaling"]
         return cls(
             Scaling(scaling["frequency_cap"], tuple(scaling["means"]), tuple(scaling["deviations"])),

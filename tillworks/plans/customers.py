@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.operators import estimates, forecasts, rfm
 from tillworks.operators.features import feature_distribution, fit_scaling
 from tillworks.operators.orders import purchases
-from tillworks.schema import CUSTOMER_RFM
+from tillworks.schema import CUSTOMER_RFM, ORDERS
 from tillworks.sources.scratch import releasing_copies
 from tillworks.sources.shop import CURRENT_ORDERS, PURCHASE_HISTORIES, Shop
 from tillworks.sources.store import Store
@@ -28,7 +28,7 @@ def read_rfm(spark: SparkSession, source: str) -> DataFrame:
     whenever they are newer.
     """
     shop = Shop(spark, source)
-    newest = max((RFM_TABLE, PURCHASE_HISTORIES, CURRENT_ORDERS), key=shop.last_change)
+    newest = max((RFM_TABLE, PURCHASE_HISTORIES, CURRENT_ORDERS, ORDERS.name), key=shop.last_change)
     if newest == PURCHASE_HISTORIES:
         return rfm.with_recency(Store(spark, source).read(newest)).select(*rfm.RFM_COLUMNS)
     if newest == RFM_TABLE and RFM_TABLE in shop:

@@ -34,6 +34,14 @@ def load_records(store: Store) -> dict[str, dict]:
     return {spec.name: notes[f"load/{spec.name}"] for spec in SOURCE_TABLES if f"load/{spec.name}" in notes}
 
 
+def require_loaded(store: Store) -> Store:
+    """``store`` itself, or a failure that names the source tables that have not been loaded into it."""
+    loaded = load_records(store)
+    if lacking := [spec.name for spec in SOURCE_TABLES if spec.name not in loaded]:
+        raise DataError(f"{store.path} is not a fully loaded store: it lacks {', '.join(lacking)}")
+    return store
+
+
 class Load:
     """One run of loading the CSV files in ``exports``; it skips the tables that ``store`` already has.
 

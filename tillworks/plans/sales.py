@@ -17,9 +17,14 @@ _CATALOGUE_TABLES = ("products", "categories")
 Statuses = Collection[str] | None
 
 
+def with_status(orders: DataFrame, statuses: Statuses) -> DataFrame:
+    """The orders whose status is exactly one of ``statuses``, or all if that is None."""
+    return orders if statuses is None else orders.where(F.col("order_status").isin(list(statuses)))
+
+
 def _order_tables(spark: SparkSession, source: str, statuses: Statuses, *more: str) -> list[DataFrame]:
     orders, *others = Shop(spark, source).tables(*_ORDER_TABLES, *more)
-    return [orders if statuses is None else orders.where(F.col("order_status").isin(list(statuses))), *others]
+    return [with_status(orders, statuses), *others]
 
 
 def sales_kpis(spark: SparkSession, source: str) -> DataFrame:

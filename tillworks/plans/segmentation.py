@@ -103,20 +103,25 @@ def segmentable(rfm: DataFrame) -> DataFrame:
     return require_sound_rfm(rfm.where(F.isnull("monetary") | (F.col("monetary") > 0)))
 
 
-def segment_customers(
-    spark: SparkSession, source: str, output: str | None = None, settings: FitSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The whole segmentation: check the RFM values, fit, compare, name and save. Returns everyone's segment."""
-    reports = Reports(spark, output)
+def fit_and_report(rfm: DataFrame, reports: Reports, settings: FitSettings) -> tuple[SegmentModel, DataFrame]:
+    """Check and fit ``rfm`` and write every report on the fit. Returns the model and everyone's segment."""
+    spark = reports.spark
     require_free(spark, reports.path(CUSTOMER_SEGMENTS))
-    fitted = Segmentation(segmentable(read_rfm(spark, source)), settings, sweep=True, stability=True)
+    fitted = Segmentation(segmentable(rfm), settings, sweep=True, stability=True)
 
     @releasing_copies(spark)
     def write_evidence() -> None:
         comparison = fitted.compare(reports)
         in_parallel(spark, lambda write: write(reports, comparison), (fitted.write_sweep, fitted.write_stability))
 
-    return at_once(spark, lambda: fitted.write_segments(reports), write_evidence)[0]
+    return fitted.model, at_once(spark, lambda: fitted.write_segments(reports), write_evidence)[0]
+
+
+def segment_customers(
+    spark: SparkSession, source: str, output: str | None = None, settings: FitSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The whole segmentation: check the RFM values, fit, compare, name and save. Returns everyone's segment."""
+    return fit_and_report(read_rfm(spark, source), Reports(spark, output), settings)[1]
 
 
 def kmeans_clusters(spark: SparkSession, source: str, settings: FitSettings = DEFAULT_SETTINGS) -> DataFrame:
