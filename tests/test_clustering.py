@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tillworks.errors import DataError
+from tillworks.operators import distance_sums
 from tillworks.operators.cluster_scores import adjusted_rand_index, quality_scores
+from tillworks.operators.kernels import distance_blocks
 from tillworks.operators.kmeans import KMeans
 from tillworks.operators.model_selection import stability_level
 from tillworks.operators.silhouette import estimate_silhouettes, mean_silhouettes
@@ -69,6 +71,26 @@ def test_degenerate_clusterings_have_defined_scores(spark):
         mean_silhouettes(df.where("cluster = 0"), XY, "cluster")
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_distance_sums_count_every_pair_without_measuring_each(monkeypatch, blocks):
+    dice, count, measured = np.random.default_rng(2), 80_000, []
+    points = np.array([dice.integers(900, size=count) / 240, 2 * (dice.random(count) < 0.1), dice.normal(size=count)])
+    points[:, 0] = 300, 0, -40
+    weights, block = dice.integers(4, size=(count, 2)).astype(float), (points[0] > 1.8) * (blocks - 1)
+
+    def counted(left, right):
+        measured.append(left.shape[1] * right.shape[1])
+        return distance_blocks(left, right)
+
+    monkeypatch.setattr(distance_sums, "distance_blocks", counted)
+    sums = distance_sums.distance_sums(points, weights, block)
+    assert sum(measured) < count**2 / 6
+    for row in range(0, count, 800):
+        others = block == blocks - 1 - block[row]
+        distances = np.linalg.norm(points[:, others] - points[:, [row]], axis=0)
+        assert sums[row] == pytest.approx(distances @ weights[others], rel=1e-13)
+
+
 def test_sampled_silhouettes_are_close_and_repeatable(spark, blobs):
     points, labels = blobs
     # Mislabelling a quarter of the rows makes single silhouettes vary so much that the sample has to grow.

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import DataError
 from tillworks.functions.columns import constant
+from tillworks.operators.distance_sums import distance_sums
 from tillworks.operators.kernels import distance_blocks, memberships, to_matrix
 from tillworks.operators.kmeans import WEIGHT
+from tillworks.operators.numbering import number_rows
 from tillworks.operators.sampling import repeatable_sample
 from tillworks.sources.local import collect_bounded
 from tillworks.sources.scratch import materialize
 
 # The exact silhouette works on two blocks of distinct points at a time.
-_MIN_BLOCK_POINTS, _MAX_BLOCK_POINTS = 1_000, 50_000
+_MIN_BLOCK_POINTS, _MAX_BLOCK_POINTS = 1_000, 250_000
 
 # An estimate is accepted when the tolerance is at least this many standard errors.
 _STANDARD_ERRORS = 4
@@ -103,9 +105,9 @@ class _Clusterings:
 def exact_silhouettes(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Per distinct point: its ``label``, its ``silhouette`` and, as ``weight``, the rows it stands for.
 
-    Every pair of points contributes, so the arithmetic grows with the square of the distinct points; this
-    is an audit, and ``estimate_silhouettes`` is the way to score a large table. The points are dealt into
-    equal blocks of bounded size, and each pair of blocks is one unit of work that serves both.
+    Every pair of points contributes, as ``distance_sums`` describes. The sorted points are cut into equal
+    blocks of bounded size, so that most blocks lie far apart, and each pair of blocks is one unit of work
+    that serves both.
     """
     clusterings = _Clusterings(df, features, [label])
     points, slots, sums = clusterings.points, clusterings.slots, clusterings.sums
@@ -119,23 +121,17 @@ def exact_silhouettes(df: DataFrame, features: Sequence[str], label: str) -> Dat
     def tile_sums(tile: pa.Table) -> pa.Table:
         coordinates, block = to_matrix(tile, features), tile.column("block").to_numpy()
         members = memberships(to_matrix(tile, slots), tile.column(WEIGHT).to_numpy(), len(sums))
-        left, right = block == block.min(), block == block.max()
-        left_members, right_members = members[left], members[right]
-        left_sums, right_sums = np.zeros_like(left_members), np.zeros_like(right_members)
-        for rows, columns, distances in distance_blocks(coordinates[:, left], coordinates[:, right]):
-            left_sums[rows] += distances @ right_members[columns]
-            right_sums[columns] += distances.T @ left_members[rows]
-        totals = np.empty_like(members)
-        totals[left], totals[right] = left_sums, right_sums
+        totals = distance_sums(coordinates, members, block)
         return pa.table([*tile.select(point_columns).columns, *totals.T], point_columns + sums)
 
+    ordered = number_rows(points.orderBy(*features), "place", start=0)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tiles = (
-        points.withColumn("block", F.pmod(F.xxhash64(*features), F.lit(blocks)))
+        ordered.withColumn("block", F.expr(f"place * {blocks} div {clusterings.point_count}"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .select(*point_columns, "block", (F.shiftright(high * (high + 1), 1) + low).cast("int").alias("tile"))
         # Tiles are small in bytes but heavy in work, so they are dealt out evenly rather than left to coalesce.
-        .repartitionById(min(blocks * (blocks + 1) // 2, max(cores, blocks)), "tile")
+        .repartitionById(min(blocks * (blocks + 1) // 2, 8 * max(cores, blocks)), "tile")
     )
     partial_sums = tiles.groupBy("tile").applyInArrow(tile_sums, clusterings.with_sums_schema(points))
     return clusterings.silhouettes(partial_sums).select(label, F.col("silhouettes")[0].alias("silhouette"), WEIGHT)

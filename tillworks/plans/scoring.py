@@ -47,7 +47,7 @@ def cluster_quality_scores(spark: SparkSession, source: str, model: SegmentModel
 
 
 def silhouette_exact(spark: SparkSession, source: str, model: SegmentModel = DEFAULT_MODEL) -> DataFrame:
-    """The exact silhouette overall and per segment: an audit whose work is quadratic in distinct RFM values."""
+    """The exact silhouette overall and per segment: an audit in which every pair of persons counts."""
     scored = score(read_paying_customers(spark, source), model)
     return silhouette.mean_silhouettes(scored, FEATURES, "segment").fillna(EVERYONE, "segment")
 
