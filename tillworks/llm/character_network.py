@@ -89,14 +89,32 @@ def gradient(weights: Weights, rows: np.ndarray, truth: np.ndarray) -> Weights:
     return slopes
 
 
-def train(rows: np.ndarray, truth: np.ndarray, steps: int, seed: int) -> Weights:
-    """Weights after ``steps`` random batches of ``rows`` and their 0 or 1 ``truth``, at a falling rate."""
+def initial_weights(seed: int) -> Weights:
+    """The random weights that training starts from."""
     weights, random = Weights(_SHAPES), np.random.default_rng(seed)
     weights["embedding"] = random.normal(0, 0.1, _SHAPES["embedding"])
     for name in ("filters", "hidden", "output"):
         weights[name] = random.normal(0, _SHAPES[name][0] ** -0.5, _SHAPES[name])
+    return weights
+
+
+def train(
+    rows: np.ndarray,
+    truth: np.ndarray,
+    steps: int,
+    seed: int,
+    start: Weights | None = None,
+    stretch: tuple[float, float] = (0, 1),
+) -> Weights:
+    """Weights after ``steps`` shuffled batches of ``rows`` and their 0 or 1 ``truth``, or as many as show every row.
+
+    The rate falls over the whole training, of which this call covers a ``stretch``, going on from ``start`` if given.
+    """
+    weights, random = Weights(_SHAPES, (start or initial_weights(seed)).flat), np.random.default_rng(seed)
+    steps = max(steps, -(-len(rows) // _BATCH))
+    order = np.concatenate([random.permutation(len(rows)) for _ in range(-(-steps * _BATCH // len(rows)))])
     optimiser = Adam(weights)
-    for step in range(steps):
-        batch = random.integers(len(rows), size=_BATCH)
-        optimiser.step(gradient(weights, rows[batch], truth[batch]), 0.01 * (1 - step / steps))
+    for step, progress in enumerate(np.linspace(*stretch, steps, endpoint=False).tolist()):
+        batch = order[step * _BATCH : (step + 1) * _BATCH]
+        optimiser.step(gradient(weights, rows[batch], truth[batch]), 0.01 * (1 - progress))
     return weights

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.documents import with_results
 from tillworks.llm.secret_scan import MIN_CANDIDATE, Candidates, in_context, rule_findings
-from tillworks.operators.sampling import repeatable_sample
 from tillworks.sources.local import local_frame
-from tillworks.sources.scratch import materialize
 
 _FINDING = "before string, candidate string, after string, is_secret boolean"
 _BASE62 = string.ascii_letters + string.digits
@@ -120,10 +118,9 @@ def _label_by_rules(texts: pa.Array, seed: int) -> dict[str, list]:
     return {"findings": findings}
 
 
-def weak_findings(docs: DataFrame, max_documents: int = 5_000, generated: int = 6_000, seed: int = 0) -> DataFrame:
-    """Findings for ``train_scanner``: those of a repeatable sample of ``max_documents``, and ``generated`` more."""
-    keyed = docs.select("text", F.xxhash64("doc_id").alias("key"))
-    sample = materialize(repeatable_sample(keyed, "key", max_documents, seed))
-    labelled = with_results(sample, partial(_label_by_rules, seed=seed), f"findings array<struct<{_FINDING}>>")
+def weak_findings(docs: DataFrame, generated: int = 6_000, seed: int = 0) -> DataFrame:
+    """Findings for ``train_scanner``: those of every document, and ``generated`` more."""
+    texts = docs.select("text")
+    labelled = with_results(texts, partial(_label_by_rules, seed=seed), f"findings array<struct<{_FINDING}>>")
     made_up = local_frame(docs.sparkSession, generated_findings(generated, seed), _FINDING)
     return labelled.select(F.inline("findings")).union(made_up)
