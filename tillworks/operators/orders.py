@@ -79,11 +79,15 @@ def categorized_items(
 
     Items of unknown products are dropped, or with ``how="left"`` kept under ``Unknown``.
     """
+    # Translating last keeps the products a plain table, whose size Spark knows when it decides on a broadcast.
+    sold = with_product(items, products.select("product_id", "product_category_name"), *amounts, how=how)
+    return _with_category(sold, products, categories)
+
+
+def _with_category(sold: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     names = categories.withColumnsRenamed(CATEGORIES.renames).select(
         F.col("category_name_portuguese").alias("product_category_name"), "category_name_english"
     )
-    # Translating last keeps the products a plain table, whose size Spark knows when it decides on a broadcast.
-    sold = with_product(items, products.select("product_id", "product_category_name"), *amounts, how=how)
     translated = lookup(sold, names.distinct(), "product_category_name", "left", keys_from=products)
     labels = ("category_name_english", "product_category_name")
     return translated.withColumn("category", F.coalesce(*labels, F.lit(UNKNOWN))).drop(*labels)
@@ -101,3 +105,32 @@ def purchases(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Data
     Columns: ``order_id``, the person, ``purchase_date``, ``items_sold`` and ``revenue``.
     """
     return buyers_orders(orders, customers).join(order_totals(items), "order_id")
+
+
+def order_ledger(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """One row per order with all that the sales reports and ``purchases`` need, so that they can share the joins.
+
+    Columns: status, purchase time, ``has_customer``, the person, and for an order with items ``items_sold``,
+    ``revenue`` and ``baskets``, which has the same two and ``price`` per ``category`` of its known products.
+    """
+    listed = products.select("product_id", "product_category_name", F.lit(True).alias("listed"))
+    sold = _with_category(with_product(items, listed, "price", how="left"), products, categories)
+    basket = F.when(F.col("listed"), F.struct("category", "items_sold", "revenue", "price"))
+    totals = (
+        sold.groupBy("order_id", "listed", "category")
+        .agg(*item_totals(), sum_money("price").alias("price"))
+        .groupBy("order_id")
+        .agg(F.collect_list(basket).alias("baskets"), *rolled_up_totals())
+    )
+    facts = orders.select("order_id", "customer_id", "order_status", PURCHASED)
+    facts = with_customer(facts, customers, PERSON, F.lit(True).alias("has_customer"), how="left")
+    placed = distinct_orders(facts, "order_status", PURCHASED, "has_customer", PERSON)
+    return placed.join(totals, "order_id", "left").drop("order_id")
+
+
+def ledger_purchases(ledger: DataFrame) -> DataFrame:
+    """``purchases``, without their ``order_id``, from an ``order_ledger``."""
+    bought = ledger.where(is_sale() & F.col("has_customer") & F.isnotnull("items_sold"))
+    return bought.select(PERSON, date_of(PURCHASED).alias("purchase_date"), "items_sold", "revenue")

@@ -51,7 +51,7 @@ def customer_rfm(purchases: DataFrame, as_of: date | None = None) -> DataFrame:
     """``RFM_COLUMNS`` for each person, ignoring purchases after ``as_of``. Cheap to read repeatedly."""
     if as_of:
         purchases = purchases.where(F.col("purchase_date") <= as_of)
-    return with_recency(materialize(purchase_histories(purchases)), as_of).select(*RFM_COLUMNS)
+    return with_recency(materialize(purchase_histories(purchases), dense=True), as_of).select(*RFM_COLUMNS)
 
 
 def paying_customers(rfm: DataFrame) -> DataFrame:

@@ -35,7 +35,11 @@ def _average_order_value(revenue: Column, orders_with_items: Column) -> Column:
 def sales_kpis(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """One row of headline figures over the orders of known customers, whatever their status."""
     placed = distinct_orders(with_customer(orders.select("order_id", "customer_id"), customers, PERSON), PERSON)
-    return placed.join(order_totals(items), "order_id", "left").agg(
+    return _kpis(placed.join(order_totals(items), "order_id", "left"))
+
+
+def _kpis(placed: DataFrame) -> DataFrame:
+    return placed.agg(
         F.count("*").alias("total_orders"),
         F.count("items_sold").alias("revenue_orders"),
         F.count_distinct(PERSON).alias("unique_customers"),
@@ -52,7 +56,10 @@ def sale_months(orders: DataFrame) -> DataFrame:
 
 def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, items and revenue per purchase month. Only orders with items count, so both counts agree."""
-    sold = sale_months(orders).join(order_totals(items), "order_id")
+    return _monthly_revenue(sale_months(orders).join(order_totals(items), "order_id"))
+
+
+def _monthly_revenue(sold: DataFrame) -> DataFrame:
     counts = (F.count("*").alias(name) for name in ("total_orders", "revenue_orders"))
     return sold.groupBy("month").agg(*counts, *rolled_up_totals())
 
@@ -63,7 +70,10 @@ def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, c
     An order counts once in each of its categories.
     """
     baskets = categorized_items(items, products, categories).groupBy("order_id", "category").agg(*item_totals())
-    delivered = baskets.join(distinct_orders(orders.where(is_delivered())), "order_id")
+    return _category_revenue(baskets.join(distinct_orders(orders.where(is_delivered())), "order_id"))
+
+
+def _category_revenue(delivered: DataFrame) -> DataFrame:
     report = delivered.groupBy("category").agg(F.count("*").alias("orders"), *rolled_up_totals())
     share = exact_ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
     return report.withColumns(
@@ -81,14 +91,14 @@ def category_sales(
     sold = categorized_items(items, products, categories, "price")
     baskets = sold.groupBy("order_id", "category").agg(*item_totals(), sum_money("price").alias("price"))
     placed = distinct_orders(with_customer(orders.select("order_id", "customer_id"), customers))
-    return (
-        baskets.join(placed, "order_id")
-        .groupBy("category")
-        .agg(
-            F.sum("items_sold").alias("items_sold"),
-            sum_money("price").alias("product_sales"),
-            sum_money("revenue").alias("total_sales"),
-        )
+    return _category_sales(baskets.join(placed, "order_id"))
+
+
+def _category_sales(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy("category").agg(
+        F.sum("items_sold").alias("items_sold"),
+        sum_money("price").alias("product_sales"),
+        sum_money("revenue").alias("total_sales"),
     )
 
 
@@ -106,11 +116,12 @@ def dashboard_panels(orders: DataFrame, customers: DataFrame, items: DataFrame)
     """
     facts = orders.select("order_id", "customer_id", "order_status", F.year(PURCHASED).alias("year"))
     placed = distinct_orders(with_customer(facts, customers), "year", "order_status")
-    cells = materialize(
-        placed.join(order_totals(items), "order_id", "left")
-        .groupBy("year", "order_status")
-        .agg(F.count("*").alias("orders"), F.count("items_sold").alias("orders_with_items"), *rolled_up_totals())
-    )
+    return _panels(placed.join(order_totals(items), "order_id", "left"))
+
+
+def _panels(placed: DataFrame) -> dict[str, DataFrame]:
+    counts = (F.count("*").alias("orders"), F.count("items_sold").alias("orders_with_items"))
+    cells = materialize(placed.groupBy("year", "order_status").agg(*counts, *rolled_up_totals()))
     measures = (
         sum_counts("orders").alias("orders"),
         sum_counts("items_sold").alias("items_sold"),
@@ -125,6 +136,30 @@ def dashboard_panels(orders: DataFrame, customers: DataFrame, items: DataFrame)
     }
 
 
+class LedgerReports:
+    """The reports of the same names above, cut from a stored ``order_ledger`` without another join."""
+
+    def __init__(self, ledger: DataFrame):
+        self._ledger = ledger
+        self._placed = ledger.where("has_customer")
+
+    def sales_kpis(self) -> DataFrame:
+        return _kpis(self._placed)
+
+    def monthly_revenue(self) -> DataFrame:
+        sold = self._ledger.where(is_sale() & F.isnotnull("items_sold"))
+        return _monthly_revenue(sold.withColumn("month", month_of(PURCHASED)))
+
+    def category_revenue(self) -> DataFrame:
+        return _category_revenue(self._ledger.where(is_delivered()).select(F.inline("baskets")))
+
+    def category_sales(self) -> DataFrame:
+        return _category_sales(self._placed.select(F.inline("baskets")))
+
+    def dashboard_panels(self) -> dict[str, DataFrame]:
+        return _panels(self._placed.withColumn("year", F.year(PURCHASED)))
+
+
 def sales_cube(
     orders: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:

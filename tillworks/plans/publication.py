@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import sum_counts
 from tillworks.operators import rfm, sales, segment_reports
 from tillworks.operators.joins import stack_labelled
+from tillworks.operators.orders import ledger_purchases, order_ledger
 from tillworks.operators.segments import SegmentModel
-from tillworks.plans.customers import RFM_TABLE, read_purchases
+from tillworks.plans.customers import RFM_TABLE
 from tillworks.plans.loading import require_loaded
 from tillworks.plans.sales import Statuses, with_status
 from tillworks.plans.scoring import DEFAULT_MODEL, score
@@ -61,24 +62,23 @@ def _publish(store: Store, tables: dict[str, str], destination: str | None) -> D
     return stack_labelled("table_name", dict(zip(tables, in_parallel(store.spark, publish, tables))))
 
 
-def _write_sales_reports(store: Store, draft: Draft, statuses: Statuses, n: int) -> None:
-    orders, customers, items, products, categories = Shop(store.spark, store.path).tables(*_REPORTED_TABLES)
-    chosen = with_status(orders, statuses)
+def _write_sales_reports(ledger: DataFrame, draft: Draft, statuses: Statuses, n: int) -> None:
+    every, chosen = sales.LedgerReports(ledger), sales.LedgerReports(with_status(ledger, statuses))
 
     def write(report: str, rows: DataFrame) -> None:
         draft.replace(_stored_name(report), rows)
 
     def write_categories() -> None:
-        by_category = materialize(sales.category_sales(chosen, customers, items, products, categories))
+        by_category = materialize(chosen.category_sales())
         write("category_sales", by_category)
         write("top_categories", sales.top_categories(by_category, n))
 
     at_once(
-        store.spark,
-        lambda: write("sales_kpis", sales.sales_kpis(orders, customers, items)),
-        lambda: write("monthly_revenue", sales.monthly_revenue(orders, items)),
-        lambda: write("category_revenue", sales.category_revenue(orders, items, products, categories)),
-        lambda: write("sales_dashboard", stack_labelled("panel", sales.dashboard_panels(chosen, customers, items))),
+        ledger.sparkSession,
+        lambda: write("sales_kpis", every.sales_kpis()),
+        lambda: write("monthly_revenue", every.monthly_revenue()),
+        lambda: write("category_revenue", every.category_revenue()),
+        lambda: write("sales_dashboard", stack_labelled("panel", chosen.dashboard_panels())),
         write_categories,
     )
 
@@ -140,14 +140,15 @@ def refresh_reports(
     }
     draft = store.draft().note(_INPUTS_NOTE, inputs)
 
-    def segment() -> None:
-        values = rfm.customer_rfm(read_purchases(spark, source))
+    def segment(ledger: DataFrame) -> None:
+        values = rfm.customer_rfm(ledger_purchases(ledger))
         fitted = fit_and_report(values, Reports(spark, output), settings)[0] if retrain else model
         _write_segments(draft, values, fitted)
 
     if retrain or not _is_current(store, inputs, model):
         with releasing_copies(spark):
-            at_once(spark, segment, lambda: _write_sales_reports(store, draft, statuses, n))
+            ledger = materialize(order_ledger(*Shop(spark, source).tables(*_REPORTED_TABLES)), dense=True)
+            at_once(spark, lambda: segment(ledger), lambda: _write_sales_reports(ledger, draft, statuses, n))
         draft.commit()
     return _publish(store, {report: _stored_name(report) for report in REPORTS}, destination)
 

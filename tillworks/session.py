@@ -26,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dense_codec(spark: SparkSession) -> str:
+    """The session's own Parquet codec, or else Zstandard, which unlike Spark's default also shrinks random ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def task_count(df: DataFrame) -> int:
     """The number of tasks that scan ``df``."""
     return df._jdf.queryExecution().toRdd().getNumPartitions()

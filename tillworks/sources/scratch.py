@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import default_settings
+from tillworks.session import default_settings, dense_codec
 from tillworks.sources.files import OwnFolder
 
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -36,8 +36,8 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[shared]
 
 
-def _copy(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _copy(df: DataFrame, path: str, dense: bool) -> DataFrame:
+    df.write.parquet(path, compression=dense_codec(df.sparkSession) if dense else None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -46,17 +46,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, release_shuffles: bool = False) -> DataFrame:
+def materialize(df: DataFrame, release_shuffles: bool = False, dense: bool = False) -> DataFrame:
     """Compute ``df`` once and continue from a Parquet copy of it.
 
     Unlike a cache, the copy survives the loss of executors and needs no release. Unlike a checkpoint, it
     can be read column by column, and its true size decides whether Spark broadcasts it. ``release_shuffles``
     has Spark free the shuffle files behind the copy at once, instead of at some later garbage collection.
+    ``dense`` compresses harder, which pays for a copy of a whole table.
     """
     spark = df.sparkSession
     folder = spark.sparkContext.getLocalProperty(_STEP_FOLDER) or _application_folder(spark)
     with default_settings(spark, _PROMPT_CLEANUP if release_shuffles else {}):
-        return _copy(df, f"{folder}/rows-{uuid4().hex}")
+        return _copy(df, f"{folder}/rows-{uuid4().hex}", dense)
 
 
 @contextmanager
