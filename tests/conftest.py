@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tillworks.sources import scratch
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,3 +62,11 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def copies(monkeypatch):
+    """The column names of each scratch copy that is made during one test."""
+    made, copy = [], scratch._copy
+    monkeypatch.setattr(scratch, "_copy", lambda df, *more: made.append(df.columns) or copy(df, *more))
+    return made

@@ -12,7 +12,7 @@ from tillworks.errors import DataError
 from tillworks.operators.conform import conform
 from tillworks.plans import inspection, sales
 from tillworks.plans.loading import Load, load_dataset, load_summary, load_with_quarantine, quarantine_of
-from tillworks.schema import CATEGORIES, ITEMS, SOURCE_TABLES
+from tillworks.schema import CATEGORIES, CUSTOMERS, ITEMS, ORDERS, SOURCE_TABLES
 from tillworks.sources.csv_files import SINGLE_LINE_TABLES, read_export
 from tillworks.sources.local import local_frame
 from tillworks.sources.store import Store
@@ -160,3 +160,12 @@ def test_a_declared_export_is_parsed_once_and_by_many_tasks(spark, settings, as_
     Load(store, exports, quarantine=False).run()
     assert tasks["order_items"] >= 5 and store.read("order_items").count() == len(items) + 5
     assert parsed.value == len(items) + sum(map(len, FIVE_ORDERS.values()))
+
+
+def test_a_large_table_is_copied_once_on_its_way_into_the_store(spark, as_if_large, copies, tmp_path):
+    first = FIVE_ORDERS["shop_orders"][0]
+    exports = write_exports(tmp_path / "in", with_rows(shop_orders=[("o9", "ghost", *first[2:]), first]))
+    store = Load(Store(spark), exports, quarantine=True).run([CUSTOMERS, ORDERS])
+    assert sum("order_status" in columns for columns in copies) == 1
+    rejected = store.read(quarantine_of(ORDERS.name)).select("order_id", "reason")
+    assert_rows(rejected, [("o9", "orphaned"), (first[0], "duplicate_key")])

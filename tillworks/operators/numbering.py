@@ -14,14 +14,14 @@ from tillworks.sources.scratch import materialize
 _PLACE_BITS = 33
 
 
-def number_rows(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, name: str, start: int = 1, dense: bool = False) -> DataFrame:
     """Put a first column ``name`` on ``df`` that counts its rows from ``start`` without gaps.
 
     Rows are numbered within their partition and written out, so that a retried task cannot renumber them.
     Each partition is then shifted by the sizes of those before it. No row is shuffled, and only one count
-    per partition is collected.
+    per partition is collected. ``dense`` is as in ``materialize``.
     """
-    placed = materialize(df.withColumn(name, F.monotonically_increasing_id()))
+    placed = materialize(df.withColumn(name, F.monotonically_increasing_id()), dense=dense)
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
