@@ -61,18 +61,22 @@ def read_csv(
     return text.select(*values, *extra)
 
 
+def is_single_line(spark: SparkSession, table: str) -> bool:
+    """Whether ``SINGLE_LINE_TABLES`` names ``table``."""
+    return table in (name.strip() for name in spark.conf.get(SINGLE_LINE_TABLES, "").split(","))
+
+
 def read_export(spark: SparkSession, table: str, path: str, flag_malformed: bool = False) -> DataFrame:
     """``read_csv`` for the export of ``table``, split among tasks if ``SINGLE_LINE_TABLES`` names the table."""
-    declared = (name.strip() for name in spark.conf.get(SINGLE_LINE_TABLES, "").split(","))
-    return read_csv(spark, path, multi_line=table not in declared, flag_malformed=flag_malformed)
+    return read_csv(spark, path, multi_line=not is_single_line(spark, table), flag_malformed=flag_malformed)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None) -> None:
     """Write ``df`` to a new folder of CSV files with headers. An existing ``path`` is an error."""
     files.require_free(df.sparkSession, path)
     times = {name: F.col(quoted(name)).cast("string") for name, kind in df.dtypes if kind == TIME}
     writer = df.withColumns(times).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.partitionBy(*partition_by).csv(path)
+    writer.partitionBy(*partition_by).csv(path, compression=compression)
 
 
 def read_report(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,7 @@ from tillworks.functions.text import parse_as
 from tillworks.schema import ORDERS, SOURCE_TABLES, SPECS
 from tillworks.session import in_parallel
 from tillworks.sources import files
-from tillworks.sources.csv_files import list_datasets, read_csv, read_export, write_csv
+from tillworks.sources.csv_files import is_single_line, list_datasets, read_csv, read_export, write_csv
 from tillworks.sources.scratch import scratch_path
 from tillworks.sources.store import Store
 
@@ -76,17 +76,24 @@ class Shop:
         names = list(dict.fromkeys(names))
         return dict(zip(names, self.tables(*names)))
 
-    def export_csv(self, folder: str) -> str:
-        """Write the nine source tables to ``folder`` as ``<name>.csv``, and return the folder."""
-        names = [spec.name for spec in SOURCE_TABLES]
-        in_parallel(self.spark, lambda name: write_csv(self[name], f"{folder}/{name}.csv"), names)
+    def export_csv(self, folder: str, compressed: bool = False) -> str:
+        """Write the nine source tables to ``folder`` as ``<name>.csv``, and return the folder.
+
+        ``compressed`` gzips the parts, except those of single-line tables, which could then no longer be split.
+        """
+
+        def export(name: str) -> None:
+            codec = "gzip" if compressed and not is_single_line(self.spark, name) else None
+            write_csv(self[name], f"{folder}/{name}.csv", compression=codec)
+
+        in_parallel(self.spark, export, [spec.name for spec in SOURCE_TABLES])
         return folder
 
     def csv_folder(self) -> str:
         """A folder with the tables as CSV: this location if it holds CSV files, else a new scratch export."""
         if not self._database and list_datasets(self.spark, self.location):
             return self.location
-        return self.export_csv(scratch_path(self.spark, "exports"))
+        return self.export_csv(scratch_path(self.spark, "exports"), compressed=True)
 
     @cached_property
     def _exports(self) -> dict[str, str]:
