@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import dense_codec
 from tillworks.sources import files
 
 # Says which copy a published folder is. Parquet readers skip names that start with an underscore.
@@ -41,7 +42,7 @@ class Publications:
         fresh, retired = f"{self._aside}/{name}-{copy}", f"{self._aside}/{name}-{uuid4().hex}"
         own.add(fresh)
         try:
-            rows.write.parquet(fresh)
+            rows.write.parquet(fresh, compression=dense_codec(self.spark))
             files.create_text(self.spark, f"{fresh}/{_LABEL}", json.dumps({"edition": edition, "copy": copy}))
             self._swap(fresh, path, retired)
             _own_copies.add(copy)

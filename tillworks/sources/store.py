@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.session import dense_codec
 from tillworks.sources import files
 from tillworks.sources.publishing import Publications
 from tillworks.sources.scratch import scratch_path
@@ -274,6 +275,7 @@ class Draft:
 
     def _write(self, name: str, df: DataFrame, *partition_by: str) -> str:
         folder = f"{_WRITE}={self._store.version() + 1:08d}-{uuid4().hex[:12]}"
-        df.write.partitionBy(*partition_by).parquet(f"{self._store._root(name)}/{folder}")
+        writer = df.write.partitionBy(*partition_by)
+        writer.parquet(f"{self._store._root(name)}/{folder}", compression=dense_codec(self._store.spark))
         self._written.append(f"{self._store._root(name)}/{folder}")
         return folder
