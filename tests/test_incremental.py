@@ -93,3 +93,12 @@ def test_a_retrained_model_stays_in_use_and_an_unchanged_store_is_left_alone(spa
     before = store.version(), set((tmp_path / "public").rglob("*"))
     assert cli.main(refresh) == 0
     assert (store.version(), set((tmp_path / "public").rglob("*"))) == before
+
+
+def test_a_batch_of_updates_is_copied_once(spark, settings, copies, tmp_path):
+    store = loading.Load(Store(spark), write_exports(tmp_path / "in", FIVE_ORDERS), True).run()
+    batch = write_parquet(tmp_path / "batch", {"order_updates": FIRST_BATCH})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    summary = incremental.incremental_load(spark, batch, store.path)
+    assert_rows(summary.select("order_id", "outcome"), [("o9", "inserted"), ("o1", "rejected")])
+    assert sum("sent" in columns for columns in copies) == 1

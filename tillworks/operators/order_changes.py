@@ -40,6 +40,7 @@ def screen_updates(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """Each distinct update, typed like the orders and judged alone by their rules; ``sent`` keeps it as it came.
 
     Missing marks and junk in the times become null, which is a fault only in a required column.
+    Cheap to read repeatedly.
     """
     require_columns(updates, ORDER_UPDATES.columns, ORDER_UPDATES.name)
     messages = updates.select(*ORDER_UPDATES.columns).distinct().withColumn("sent", F.struct(*ORDER_UPDATES.columns))

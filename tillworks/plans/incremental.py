@@ -47,7 +47,7 @@ def _newer_versions(store: Store, screened: DataFrame) -> DataFrame:
 
     ``arrives`` says that the order is not stored yet, and ``logged`` is its entry in the log so far, if any.
     """
-    winners = materialize(order_changes.winning_updates(constraints.sound_rows(screened)))
+    winners = materialize(order_changes.winning_updates(constraints.sound_rows(screened)), dense=True)
     stored = _rows_of(store, ORDERS.name, winners).select("order_id", F.lit(False).alias("arrives"))
     versions = winners.join(stored, "order_id", "left").fillna(True, "arrives")
     if UPDATE_LOG not in store.tables():
@@ -109,7 +109,7 @@ def _log_entries(versions: DataFrame, released: list[DataFrame | None]) -> DataF
 
 
 def _store_versions(store: Store, draft: Draft, screened: DataFrame) -> None:
-    versions = materialize(_newer_versions(store, screened))
+    versions = materialize(_newer_versions(store, screened), dense=True)
     if UPDATE_LOG in store.tables() and versions.isEmpty():
         return
     spark, arrived = store.spark, materialize(versions.where("arrives").select("order_id"))
@@ -134,7 +134,7 @@ def prepare_updates(store: Store, updates: DataFrame) -> Draft:
         raise DataError(f"{store.path} takes its order updates unchecked, in the table {CURRENT_ORDERS}")
     draft = store.draft()
     with releasing_copies(store.spark):
-        screened = materialize(order_changes.screen_updates(updates, store.read(CUSTOMERS.name)))
+        screened = order_changes.screen_updates(updates, store.read(CUSTOMERS.name))
         in_parallel(store.spark, lambda step: step(store, draft, screened), (_quarantine_updates, _store_versions))
     return draft
 
