@@ -10,7 +10,7 @@ from tillworks.errors import require_columns
 from tillworks.functions.columns import as_rows, record
 from tillworks.functions.money import sum_counts
 from tillworks.operators.conform import typed_value
-from tillworks.operators.joins import annotate, lookup, stack
+from tillworks.operators.joins import annotate, matching, stack
 from tillworks.operators.keys import key_census, surplus
 from tillworks.operators.numbering import number_rows
 from tillworks.schema import Field, TableSpec
@@ -160,20 +160,24 @@ def screen_orphans(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataF
 def screen_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Of the sound screened rows with one key, keep one and reject the others.
 
-    A window over the key would send all copies to one task. Instead an aggregation finds the row to keep
-    for each key that repeats, and only that usually short list is joined back.
+    A window over the key would send all copies to one task. Instead the keys' short hashes are counted, and
+    only keys that share a hash are compared. That finds the row to keep for each key that repeats, and only
+    that usually short list is joined back.
     """
     if not spec.key:
         return rows
     sound = F.isnull("reason")
-    placed = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     # Lengths keep the parts of a composite key apart whatever characters they hold.
     parts = [F.col(name).cast("string") for name in spec.key]
-    keyed = placed.withColumn("_key", F.when(sound, F.concat_ws(":", *map(F.length, parts[:-1]), *parts)))
-    groups = keyed.where(sound).groupBy("_key").agg(F.min("_row").alias("_kept"), F.count("*").alias("rows"))
+    keyed = staged(rows).withColumn("_key", F.when(sound, F.concat_ws(":", *map(F.length, parts[:-1]), *parts)))
+    keys = keyed.where(sound).select("_key", _ROW, F.xxhash64("_key").alias("_hash"))
+    shared = materialize(keys.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
+    if shared.isEmpty():
+        return keyed.select(*rows.columns)
+    groups = matching(keys, shared, "_hash").groupBy("_key").agg(F.min(_ROW).alias("_kept"), F.count("*").alias("rows"))
     repeated = materialize(groups.where(F.col("rows") > 1).drop("rows"))
-    later_copy = (F.col("_row") != F.col("_kept"), "duplicate_key", ",".join(spec.key))
-    return _reject(lookup(keyed, repeated, "_key", "left"), [later_copy]).select(*rows.columns)
+    later_copy = (F.col(_ROW) != F.col("_kept"), "duplicate_key", ",".join(spec.key))
+    return _reject(annotate(keyed, repeated, "_key"), [later_copy]).select(*rows.columns)
 
 
 def screen_taken_keys(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
